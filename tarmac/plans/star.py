@@ -99,19 +99,17 @@ def _numbered(members: DataFrame, order: list[str], key: str, columns: list[str]
     return dense_keys(members, order, key=key).select(key, *columns)
 
 
-def build_conditions(cr: DataFrame) -> DataFrame:
-    members = cr.select(*CONDITIONS_KEY).dropna().distinct()
-    return _numbered(members, CONDITIONS_KEY, "conditions_tk", CONDITIONS_KEY)
+def conditions_members(cr: DataFrame) -> DataFrame:
+    return cr.select(*CONDITIONS_KEY).dropna().distinct()
 
 
-def build_road(cr: DataFrame) -> DataFrame:
-    members = cr.select(*ROAD_KEY).dropna().distinct()
-    return _numbered(members, ROAD_KEY, "road_tk", ROAD_KEY)
+def road_members(cr: DataFrame) -> DataFrame:
+    return cr.select(*ROAD_KEY).dropna().distinct()
 
 
-def build_time(cr: DataFrame) -> DataFrame:
+def time_members(cr: DataFrame) -> DataFrame:
     members = dedupe_by_key(cr.dropna(subset=TIME_KEY), TIME_KEY, TIME_ATTRS, priority=SOURCE_RANK)
-    return _numbered(members, TIME_KEY, "time_tk", ["time", "part_of_day", "date", "day_of_week", "season"])
+    return members.select("time", "part_of_day", "date", "day_of_week", "season")
 
 
 def with_location_key(df: DataFrame, lat: str = "latitude", lon: str = "longitude") -> DataFrame:
@@ -130,31 +128,81 @@ def country_ids(countries: DataFrame) -> DataFrame:
     return countries.select(title_case("name").alias("_cname"), F.col("country_id").cast("int").alias("country_id"))
 
 
-def build_location_members(cr: DataFrame, countries: DataFrame) -> DataFrame:
+def location_members(cr: DataFrame, countries: DataFrame) -> DataFrame:
     """Location members keyed by five-decimal coordinates, with the hidden decimal keys."""
     keyed = with_location_key(cr).dropna(subset=[LAT_KEY, LON_KEY])
     members = dedupe_by_key(keyed, [LAT_KEY, LON_KEY], LOCATION_ATTRS, priority=SOURCE_RANK)
     ids = broadcast_if_small(country_ids(countries))
     with_ids = members.join(ids, title_case(members["country"]) == ids["_cname"], "left").drop("_cname")
-    shaped = with_ids.select(
+    return with_ids.select(
         LAT_KEY, LON_KEY, F.col(LAT_KEY).cast("double").alias("latitude"),
         F.col(LON_KEY).cast("double").alias("longitude"), "urban_or_rural_area", "local_authority",
         "police_force", "country_id", "country", "population").withColumns(validity_columns())
-    return dense_keys(shaped, [LAT_KEY, LON_KEY], key="location_tk")
 
 
-def location_public(members: DataFrame) -> DataFrame:
-    return members.select(*[c.name for c in _star("dim_location").columns])
-
-
-def build_vehicle(cr: DataFrame, catalog: DataFrame) -> DataFrame:
-    listed = catalog.select(title_case("vehicle_type").alias("vehicle_type"), F.col("capacity").cast("int"),
-                            F.col("wheels").cast("int"), title_case("category").alias("category"),
-                            F.lit(0).alias("_prio"))
+def vehicle_members(cr: DataFrame, catalog: DataFrame | None) -> DataFrame:
+    """Catalogue types (preferred) and types seen in the rows, title-cased, one per type."""
     seen = cr.select("vehicle_type", "capacity", "wheels", "category", (F.col(SOURCE_RANK) + 1).alias("_prio"))
-    members = dedupe_by_key(union_sources([listed, seen]).dropna(subset=["vehicle_type"]),
+    frames = [seen]
+    if catalog is not None:
+        frames.insert(0, catalog.select(title_case("vehicle_type").alias("vehicle_type"),
+                                        F.col("capacity").cast("int"), F.col("wheels").cast("int"),
+                                        title_case("category").alias("category"), F.lit(0).alias("_prio")))
+    members = dedupe_by_key(union_sources(frames).dropna(subset=["vehicle_type"]),
                             ["vehicle_type"], VEHICLE_ATTRS, priority="_prio").drop("_prio")
-    return _numbered(members, ["vehicle_type"], "vehicle_tk", ["vehicle_type", *VEHICLE_ATTRS])
+    return members.select("vehicle_type", *VEHICLE_ATTRS)
+
+
+@dataclass(frozen=True)
+class DimSpec:
+    """How a dimension is keyed: its surrogate key, its natural key (as stored) and the
+    conformed-row columns that match it."""
+
+    name: str
+    tk: str
+    order: tuple[str, ...]
+    match: tuple[str, ...]
+
+
+DIM_SPECS = {
+    "dim_conditions": DimSpec("dim_conditions", "conditions_tk", tuple(CONDITIONS_KEY), tuple(CONDITIONS_KEY)),
+    "dim_location": DimSpec("dim_location", "location_tk", (LAT_KEY, LON_KEY), (LAT_KEY, LON_KEY)),
+    "dim_road": DimSpec("dim_road", "road_tk", tuple(ROAD_KEY), tuple(ROAD_KEY)),
+    "dim_time": DimSpec("dim_time", "time_tk", tuple(TIME_KEY), tuple(TIME_KEY)),
+    "dim_vehicle": DimSpec("dim_vehicle", "vehicle_tk", ("vehicle_type",), ("vehicle_type",)),
+}
+
+
+def dimension_members(cr: DataFrame, catalog: DataFrame | None, countries: DataFrame) -> dict[str, DataFrame]:
+    """Unnumbered members of the five dimensions (location with its hidden decimal keys)."""
+    return {
+        "dim_conditions": conditions_members(cr),
+        "dim_location": location_members(cr, countries),
+        "dim_road": road_members(cr),
+        "dim_time": time_members(cr),
+        "dim_vehicle": vehicle_members(cr, catalog),
+    }
+
+
+def number_dimension(name: str, members: DataFrame, offset: int = 0) -> DataFrame:
+    """Members numbered offset+1.. in natural-key order, surrogate key first (hidden keys kept)."""
+    spec = DIM_SPECS[name]
+    keyed = dense_keys(members, list(spec.order), key=spec.tk)
+    if offset:
+        keyed = keyed.withColumn(spec.tk, F.col(spec.tk) + F.lit(offset))
+    return keyed.select(spec.tk, *members.columns)
+
+
+def public(name: str, numbered: DataFrame) -> DataFrame:
+    """A dimension with exactly its declared columns."""
+    return numbered.select(*_star(name).names)
+
+
+def with_match_keys(name: str, dim: DataFrame) -> DataFrame:
+    """A stored dimension with the columns conformed rows match on (location gets decimal keys)."""
+    if name == "dim_location" and LAT_KEY not in dim.columns:
+        return with_location_key(dim)
+    return dim
 
 
 def _star(name: str):
@@ -175,15 +223,13 @@ class Star:
         return {name: df.count() for name, df in self.tables.items()}
 
 
-def keymaps_of(dims: dict[str, DataFrame], location_members: DataFrame) -> dict[str, tuple[list[str], DataFrame]]:
+def keymaps_of(numbered: dict[str, DataFrame]) -> dict[str, tuple[list[str], DataFrame]]:
     """For each dimension: the conformed-row columns to match and a (natural key, tk) frame."""
-    return {
-        "time_tk": (TIME_KEY, dims["dim_time"].select(*TIME_KEY, "time_tk")),
-        "location_tk": ([LAT_KEY, LON_KEY], location_members.select(LAT_KEY, LON_KEY, "location_tk")),
-        "conditions_tk": (CONDITIONS_KEY, dims["dim_conditions"].select(*CONDITIONS_KEY, "conditions_tk")),
-        "vehicle_tk": (["vehicle_type"], dims["dim_vehicle"].select("vehicle_type", "vehicle_tk")),
-        "road_tk": (ROAD_KEY, dims["dim_road"].select(*ROAD_KEY, "road_tk")),
-    }
+    out = {}
+    for name, spec in DIM_SPECS.items():
+        dim = with_match_keys(name, numbered[name])
+        out[spec.tk] = (list(spec.match), dim.select(*spec.match, spec.tk))
+    return out
 
 
 def resolve_keys(cr: DataFrame, keymaps: dict[str, tuple[list[str], DataFrame]]) -> DataFrame:
@@ -211,16 +257,11 @@ def build_fact(resolved: DataFrame, offset: int = 0) -> DataFrame:
 
 def build_star(cr: DataFrame, catalog: DataFrame, countries: DataFrame) -> Star:
     """All six star tables from one conformed frame (which should be materialised)."""
-    location_members = build_location_members(cr, countries)
-    dims = {
-        "dim_conditions": build_conditions(cr),
-        "dim_location": location_public(location_members),
-        "dim_road": build_road(cr),
-        "dim_time": build_time(cr),
-        "dim_vehicle": build_vehicle(cr, catalog),
-    }
-    keymaps = keymaps_of(dims, location_members)
+    members = dimension_members(cr, catalog, countries)
+    numbered = {name: number_dimension(name, m) for name, m in members.items()}
+    keymaps = keymaps_of(numbered)
     fact = build_fact(resolve_keys(cr, keymaps))
+    dims = {name: public(name, df) for name, df in numbered.items()}
     return Star({**dims, "fact_accident": fact}, keymaps)
 
 
