@@ -36,11 +36,9 @@ def parse_time_of_day(c: Column | str) -> Column:
     hour = F.regexp_extract(col, _HM, 1)
     minute = F.regexp_extract(col, _HM, 2)
     second = F.regexp_extract(col, _HM, 4)
-    h = hour.try_cast("int")
-    m = minute.try_cast("int")
-    s = F.when(second == "", F.lit(0)).otherwise(second.try_cast("int"))
-    valid = col.rlike(_HM) & (h <= 23) & (m <= 59) & (s <= 59)
-    return F.when(valid, F.format_string("%02d:%02d:%02d", h, m, s))
+    sec = F.when(second == "", F.lit("00")).otherwise(second)
+    valid = (hour != "") & (hour.try_cast("int") <= 23) & (minute.try_cast("int") <= 59) & (sec.try_cast("int") <= 59)
+    return F.when(valid, F.concat(F.lpad(hour, 2, "0"), F.lit(":"), minute, F.lit(":"), sec))
 
 
 def hour_of(time_text: Column | str) -> Column:

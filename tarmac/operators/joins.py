@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+import weakref
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -13,14 +14,34 @@ from pyspark.sql import functions as F
 BROADCAST_ROW_LIMIT = 1_000_000
 
 
+# Known upper bounds on the rows of materialised frames, so size checks need no extra job.
+_ROW_BOUNDS: "weakref.WeakKeyDictionary[DataFrame, int]" = weakref.WeakKeyDictionary()
+
+
+def note_row_bound(df: DataFrame, rows: int) -> DataFrame:
+    """Record that ``df`` holds at most ``rows`` rows (for example a counted checkpoint)."""
+    _ROW_BOUNDS[df] = int(rows)
+    return df
+
+
+def derive_row_bound(derived: DataFrame, source: DataFrame) -> DataFrame:
+    """A filter or projection of ``source`` holds no more rows than it."""
+    if source in _ROW_BOUNDS:
+        _ROW_BOUNDS[derived] = _ROW_BOUNDS[source]
+    return derived
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only when the table is checked to hold at most ``max_rows`` rows.
 
-    The check reads at most ``max_rows + 1`` rows; above the bound the table is returned
-    unhinted, so the planner shuffles it (or adaptive execution broadcasts it if it measures
-    small at run time).
+    A recorded bound answers the check at once; otherwise it reads at most ``max_rows + 1``
+    rows. Above the bound the table is returned unhinted, so the planner shuffles it (or
+    adaptive execution broadcasts it if it measures small at run time).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
+    bound = _ROW_BOUNDS.get(df)
+    if bound is None:
+        bound = df.limit(max_rows + 1).count()
+    if bound <= max_rows:
         return F.broadcast(df)
     return df
 
@@ -63,7 +84,7 @@ def flatten_snowflake(root: DataFrame, edges: Sequence[Edge], how: str = "left")
         pk = f"_pk{i}"
         cols = [F.col(e.key).alias(pk)] + [F.col(src).alias(dst) for src, dst in e.take.items()]
         extra = [F.col(pc).alias(f"_ek{i}_{j}") for j, (_, pc) in enumerate(e.extra_keys)]
-        parent = broadcast_if_small(e.parent.select(*cols, *extra), e.max_rows)
+        parent = broadcast_if_small(derive_row_bound(e.parent.select(*cols, *extra), e.parent), e.max_rows)
         cond = [out[e.fk] == parent[pk]] + [out[cc] == parent[f"_ek{i}_{j}"]
                                              for j, (cc, _) in enumerate(e.extra_keys)]
         out = out.join(parent, cond, how).drop(pk, *[f"_ek{i}_{j}" for j in range(len(e.extra_keys))])

@@ -6,12 +6,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
-from tarmac.operators.joins import broadcast_if_small
-from tarmac.session import checkpoint_dir
+from tarmac.operators.joins import broadcast_if_small, note_row_bound
+from tarmac.session import checkpoint_dir, materialise
 
-# monotonically_increasing_id() keeps the partition index in the upper 31 bits and the
-# record's index within its partition in the lower 33 bits.
+# Most (partition, group) size rows turned into a literal offset map; beyond it, a join.
+OFFSET_LIMIT = 20_000
+
+# monotonically_increasing_id() keeps the record's index within its partition in the lower
+# 33 bits (and the partition index above them).
 _ROW_BITS = 33
 _ROW_MASK = (1 << _ROW_BITS) - 1
 
@@ -45,11 +49,11 @@ def dense_keys(df: DataFrame, order_by: Sequence[Column | str], key: str = "key"
                within: Sequence[str] = (), partitions: int | None = None) -> DataFrame:
     """Number rows 1..N in ascending ``order_by`` order (restarting per ``within`` group).
 
-    Rows are range-partitioned and sorted, so no single task ever holds all rows; the sorted
-    result is checkpointed to the session's shared checkpoint folder, which fixes the
-    partition boundaries and survives the loss of an executor. Each row's key is its index in
-    its partition plus the sizes of the earlier partitions (of the same group), taken from a
-    table with one row per partition and group. Ties are numbered in an arbitrary but fixed
+    Rows are range-partitioned and sorted, so no single task ever holds all rows; each row
+    is written, with its partition and its index in the sorted partition, to a table in the
+    session's shared checkpoint folder, which fixes the partition boundaries and survives the
+    loss of an executor. Each row's key is its index plus the sizes of the earlier partitions
+    (of the same group), taken from a table with one row per partition and group. Ties are numbered in an arbitrary but fixed
     order; add a unique column to ``order_by`` to make keys reproducible across runs.
     """
     spark = df.sparkSession
@@ -57,30 +61,55 @@ def dense_keys(df: DataFrame, order_by: Sequence[Column | str], key: str = "key"
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     group_cols = [F.col(c) for c in within]
     order_cols = group_cols + _cols(order_by)
-    stable = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols).checkpoint(eager=True)
+    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    # Each row's partition and index within it are taken in the task that sorted it and are
+    # stored with the row, so the written table needs no order to be read back.
     rid = F.monotonically_increasing_id()
-    tagged = (stable.withColumn("_rid", rid)
-              .withColumn("_part", F.shiftright("_rid", _ROW_BITS))
-              .withColumn("_idx", F.col("_rid").bitwiseAND(F.lit(_ROW_MASK))))
-    if not within:
-        sizes = tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_start"))
-        earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = sizes.select("_part", "_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-        # At most one row per partition.
-        joined = tagged.join(broadcast_if_small(offsets, n), "_part")
-    else:
-        gkeys = ["_part", *within]
-        sizes = tagged.groupBy(*gkeys).agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_start"))
-        earlier = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-        offsets = sizes.select(*[F.col(c).alias(f"_g_{c}") if c in within else F.col(c) for c in gkeys],
-                               "_start", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
-        # Range partitions hold contiguous groups, so this has at most partitions + groups rows.
-        cond = [tagged["_part"] == offsets["_part"]] + [
-            tagged[c].eqNullSafe(offsets[f"_g_{c}"]) for c in within]
-        joined = tagged.join(broadcast_if_small(offsets, 1_000_000), cond).drop(offsets["_part"])
-        joined = joined.drop(*[f"_g_{c}" for c in within])
+    tagged = materialise(ranged.withColumn("_part", F.spark_partition_id().cast("bigint"))
+                         .withColumn("_idx", rid.bitwiseAND(F.lit(_ROW_MASK))), "numbered")
+    gkeys = ["_part", *within]
+    sizes = tagged.groupBy(*gkeys).agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_start"))
+    # Range partitions hold contiguous groups, so there are at most partitions + groups
+    # size rows; up to OFFSET_LIMIT of them the offsets become a literal map.
+    listed = sizes.limit(OFFSET_LIMIT + 1).collect()
+    if len(listed) <= OFFSET_LIMIT:
+        running: dict[tuple, int] = {}
+        offsets = {}
+        for row in sorted(listed, key=lambda r: r["_part"]):
+            group = tuple(row[c] for c in within)
+            before = running.get(group, 0)
+            offsets[(row["_part"], *group)] = (before, row["_start"])
+            running[group] = before + row["_n"]
+        key_expr = _offset_lookup(offsets, within, [tagged.schema[c].dataType for c in within])
+        keyed = tagged.withColumn(key, (key_expr + F.col("_idx") + 1).cast("bigint"))
+        out = keyed.drop("_part", "_idx")
+        return note_row_bound(out, sum(running.values()))
+    earlier = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets_df = sizes.select(*[F.col(c).alias(f"_g_{c}") for c in gkeys], "_start",
+                              F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    cond = [tagged["_part"] == offsets_df["_g__part"]] + [
+        tagged[c].eqNullSafe(offsets_df[f"_g_{c}"]) for c in within]
+    joined = tagged.join(offsets_df, cond).drop(*[f"_g_{c}" for c in gkeys])
     keyed = joined.withColumn(key, (F.col("_off") + F.col("_idx") - F.col("_start") + 1).cast("bigint"))
-    return keyed.drop("_rid", "_part", "_idx", "_n", "_start", "_off")
+    return keyed.drop("_part", "_idx", "_start", "_off")
+
+
+def _offset_lookup(offsets: dict[tuple, tuple[int, int]], within: Sequence[str],
+                   types: Sequence[DataType] = ()) -> Column:
+    """offset - start for a row's (partition, group), as a lookup in a literal map."""
+    if not within:
+        pairs = []
+        for (part,), (before, start) in offsets.items():
+            pairs += [F.lit(part).cast("bigint"), F.lit(before - start).cast("bigint")]
+        return F.element_at(F.create_map(*pairs), F.col("_part"))
+    pairs = []
+    for (part, *group), (before, start) in offsets.items():
+        key = F.struct(F.lit(part).cast("bigint").alias("p"),
+                       *[F.lit(g).cast(t).alias(f"g{i}") for i, (g, t) in enumerate(zip(group, types))])
+        pairs += [key, F.lit(before - start).cast("bigint")]
+    probe = F.struct(F.col("_part").alias("p"), *[F.col(c).cast(t).alias(f"g{i}")
+                                                  for i, (c, t) in enumerate(zip(within, types))])
+    return F.element_at(F.create_map(*pairs), probe)
 
 
 def first_seen_ids(df: DataFrame, value: str, position: str, id_col: str = "id",

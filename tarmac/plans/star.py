@@ -23,6 +23,7 @@ from tarmac.operators.keys import dense_keys
 from tarmac.operators.sets import union_sources
 from tarmac.plans.cleaning import POSITION
 from tarmac.plans.model import STAR
+from tarmac.session import materialise, run_concurrently
 
 SOURCE = "source"
 SOURCE_RANK = "_src"
@@ -258,20 +259,13 @@ def build_fact(resolved: DataFrame, offset: int = 0) -> DataFrame:
 def build_star(cr: DataFrame, catalog: DataFrame, countries: DataFrame) -> Star:
     """All six star tables from one conformed frame (which should be materialised)."""
     members = dimension_members(cr, catalog, countries)
-    numbered = {name: number_dimension(name, m) for name, m in members.items()}
+    numbered = run_concurrently({name: (lambda n=name, m=m: number_dimension(n, m)) for name, m in members.items()})
     keymaps = keymaps_of(numbered)
     fact = build_fact(resolve_keys(cr, keymaps))
     dims = {name: public(name, df) for name, df in numbered.items()}
     return Star({**dims, "fact_accident": fact}, keymaps)
 
 
-def materialise(df: DataFrame) -> DataFrame:
-    """Cut lineage by checkpointing to the session's shared checkpoint folder."""
-    from tarmac.session import checkpoint_dir
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
-
-
 def dimension_hits(cr: DataFrame, keymaps: dict[str, tuple[list[str], DataFrame]], spark: SparkSession) -> DataFrame:
     """Per dimension: conformed rows whose natural key finds a member, and rows that miss."""
     resolved = resolve_keys(cr, keymaps)

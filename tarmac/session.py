@@ -4,8 +4,13 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
+from typing import TypeVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+T = TypeVar("T")
 
 # Settings that matter for every job in the library: AQE re-plans joins and partition counts
 # from measured sizes, splits skewed join partitions, and the session time zone is pinned so
@@ -59,3 +64,28 @@ def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run's written tables."""
     base = checkpoint_dir(spark).rstrip("/")
     return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialise(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` as a Parquet table in the shared checkpoint folder and read it back.
+
+    This cuts the lineage in one job: later plans start from the written table (with column
+    pruning and filter pushdown) instead of repeating the work, and the table survives the
+    loss of an executor.
+    """
+    path = scratch_path(df.sparkSession, name)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def run_concurrently(tasks: dict[str, Callable[[], T]], threads: int = 8) -> dict[str, T]:
+    """Run independent driver-side steps (each submitting its own Spark jobs) side by side.
+
+    Small jobs leave most task slots idle; submitting independent ones together lets the
+    scheduler fill them. Results come back under the same names.
+    """
+    if len(tasks) <= 1:
+        return {name: fn() for name, fn in tasks.items()}
+    with ThreadPoolExecutor(max_workers=min(threads, len(tasks))) as pool:
+        futures = {name: pool.submit(fn) for name, fn in tasks.items()}
+        return {name: f.result() for name, f in futures.items()}

@@ -17,5 +17,17 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def read_positioned(spark: SparkSession, folder: str, name: str, position: str) -> DataFrame:
-    """A table with each row's 1-based stored position as an extra column."""
-    return with_stored_position(read_table(spark, folder, name), position)
+    """A table with each row's 1-based stored position as an extra column, spread over the cores."""
+    return spread(with_stored_position(read_table(spark, folder, name), position), position)
+
+
+def spread(df: DataFrame, key: str) -> DataFrame:
+    """Hash-partition a scan that yields fewer tasks than the session's parallelism.
+
+    A small file (one row group) is read by one task; spreading it on a unique key lets the
+    row-local work that follows use every core. A large input is returned unchanged.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target, key)
+    return df
