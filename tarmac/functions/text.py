@@ -6,6 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, FloatType
 
 
 def _col(c: Column | str) -> Column:
@@ -38,6 +39,16 @@ def replace_values(c: Column | str, mapping: Mapping[str, str]) -> Column:
     return expr.otherwise(col)
 
 
-def as_text(c: Column | str) -> Column:
-    """A value as its plain text form (numbers as Spark prints them, null stays null)."""
-    return _col(c).cast("string")
+def as_text(c: Column | str, data_type: DataType | None = None) -> Column:
+    """A value as its plain text form; null stays null.
+
+    Doubles are written without an exponent ('-0.000512', not '-5.12E-4'; '10000000.0', not
+    '1.0E7'): the shortest decimal text of the value, with at least one digit after the point.
+    """
+    col = _col(c)
+    text = col.cast("string")
+    if not isinstance(data_type, (DoubleType, FloatType)):
+        return text
+    exact = col.try_cast("decimal(38,18)").cast("string")
+    plain = F.regexp_replace(F.regexp_replace(exact, "0+$", ""), "[.]$", ".0")
+    return F.when(text.contains("E") & exact.isNotNull(), plain).otherwise(text)

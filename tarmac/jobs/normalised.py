@@ -147,3 +147,13 @@ def order_snowflake_flatten(spark: SparkSession, folder: str) -> DataFrame:
     flat = flatten_snowflake(orders, edges, "left")
     return flat.select(F.col("o_orderkey").cast("bigint"), F.col("o_custkey").cast("bigint"),
                        "c_name", "n_name", "r_name")
+
+
+# DuckDB reference SQL for the checks that SQL can state, over views named after the source tables.
+REFERENCE_SQL = {
+    "order_snowflake_flatten": """
+SELECT CAST(o.o_orderkey AS BIGINT) AS o_orderkey, CAST(o.o_custkey AS BIGINT) AS o_custkey, c.c_name, n.n_name, r.r_name
+FROM orders o LEFT JOIN customer c ON o.o_custkey = c.c_custkey
+LEFT JOIN nation n ON c.c_nationkey = n.n_nationkey
+LEFT JOIN region r ON n.n_regionkey = r.r_regionkey""",
+}

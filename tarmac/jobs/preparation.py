@@ -9,6 +9,8 @@ from tarmac import domain
 from tarmac.functions import (country_of_force, parse_date_mdy, parse_time_of_day, part_of_day,
                               population_of_country, season_of)
 from tarmac.jobs import common
+from tarmac.jobs.oracle import (PREPARED_ROWS_SQL, duck_country, duck_date_mdy, duck_part_of_day,
+                                duck_population, duck_season, duck_time)
 from tarmac.operators import profiling
 from tarmac.operators.columns import drop_incomplete
 from tarmac.operators.dedupe import distinct_rows
@@ -184,3 +186,80 @@ def null_enrichment_rows(spark: SparkSession, folder: str) -> DataFrame:
     shown = ["accident_date", "police_force", "vehicle_type", "latitude", "longitude", "time",
              "wheels", "capacity", "category"]
     return profiling.null_rows(rows, domain.ENRICHED_COLUMNS, shown)
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _q(c: str) -> str:
+    return f'"{c}"'
+
+
+_REPAIRED_AUTHORITY = ("CASE local_authority_district " + " ".join(
+    f"WHEN '{w}' THEN '{r}'" for w, r in domain.AUTHORITY_REPAIRS.items()) + " ELSE local_authority_district END")
+_REPAIRED_SEVERITY = "CASE accident_severity WHEN 'Fetal' THEN 'Fatal' ELSE accident_severity END"
+_SHOWN = ["accident_date", "police_force", "vehicle_type", "latitude", "longitude", "time", "wheels", "capacity",
+          "category"]
+
+# DuckDB reference SQL for the preparation jobs, over views named after the source tables.
+REFERENCE_SQL = {
+    "exclude_other_vehicle": "SELECT * FROM accident_reports WHERE vehicle_type IS DISTINCT FROM 'Other vehicle'",
+    "drop_incomplete_reports": f"SELECT {', '.join(map(_q, PRUNED))} FROM accident_reports WHERE "
+                               + " AND ".join(f"{_q(c)} IS NOT NULL" for c in PRUNED),
+    "distinct_reports": f"SELECT DISTINCT {', '.join(map(_q, PRUNED))} FROM accident_reports",
+    "repair_spellings": "SELECT " + ", ".join(
+        f"{_REPAIRED_SEVERITY} AS accident_severity" if c == "accident_severity" else
+        f"{_REPAIRED_AUTHORITY} AS local_authority_district" if c == "local_authority_district" else _q(c)
+        for c in domain.RAW_COLUMNS) + " FROM accident_reports",
+    "parse_accident_dates": f"SELECT raw_date, {duck_date_mdy('raw_date')} AS accident_date FROM "
+                            "(SELECT DISTINCT accident_date AS raw_date FROM accident_reports WHERE accident_date IS NOT NULL)",
+    "parse_accident_times": f"SELECT raw_time, {duck_time('raw_time')} AS time_of_day FROM "
+                            '(SELECT DISTINCT "time" AS raw_time FROM accident_reports WHERE "time" IS NOT NULL)',
+    "season_of_date": f"SELECT d AS accident_date, {duck_season('d')} AS season FROM "
+                      f"(SELECT DISTINCT {duck_date_mdy('accident_date')} AS d FROM accident_reports) WHERE d IS NOT NULL",
+    "part_of_day_of_time": f"SELECT t AS time_of_day, {duck_part_of_day('t')} AS part_of_day FROM "
+                           f"(SELECT DISTINCT {duck_time(_q('time'))} AS t FROM accident_reports) WHERE t IS NOT NULL",
+    "country_of_force": f"SELECT police_force, {duck_country('police_force')} AS country FROM "
+                        "(SELECT DISTINCT police_force FROM accident_reports)",
+    "population_of_country": f"SELECT country, CAST({duck_population('country')} AS INTEGER) AS population FROM "
+                             f"(SELECT DISTINCT {duck_country('police_force')} AS country FROM accident_reports)",
+    "enrich_vehicle_attributes": "SELECT r.*, v.wheels, v.capacity, v.category FROM accident_reports r "
+                                 "LEFT JOIN vehicle_catalog v ON r.vehicle_type = v.vehicle_type",
+    "location_attribute_counts": f"""
+SELECT latitude, longitude, CAST(count(DISTINCT urban_or_rural_area) AS BIGINT) AS n_area,
+       CAST(count(DISTINCT {_REPAIRED_AUTHORITY}) AS BIGINT) AS n_authority,
+       CAST(count(DISTINCT police_force) AS BIGINT) AS n_force
+FROM accident_reports WHERE latitude IS NOT NULL AND longitude IS NOT NULL GROUP BY latitude, longitude""",
+    "location_conflicts": PREPARED_ROWS_SQL + """
+SELECT latitude, longitude, CAST(count(DISTINCT urban_or_rural_area) AS BIGINT) AS n_area,
+       CAST(count(DISTINCT local_authority) AS BIGINT) AS n_authority,
+       CAST(count(DISTINCT police_force) AS BIGINT) AS n_force
+FROM repaired GROUP BY latitude, longitude
+HAVING count(DISTINCT urban_or_rural_area) > 1 OR count(DISTINCT local_authority) > 1
+    OR count(DISTINCT police_force) > 1""",
+    "conflict_details": PREPARED_ROWS_SQL + """
+SELECT DISTINCT r.latitude, r.longitude, r.urban_or_rural_area, r.local_authority, r.police_force
+FROM repaired r SEMI JOIN conflicts c ON r.latitude = c.latitude AND r.longitude = c.longitude""",
+    "drop_location_conflicts": PREPARED_ROWS_SQL + "SELECT * FROM cleaned",
+    "clean_accidents": PREPARED_ROWS_SQL + "SELECT * FROM cleaned",
+    "enrich_accidents": PREPARED_ROWS_SQL + "SELECT * FROM prepared",
+    "duplicate_count": PREPARED_ROWS_SQL + """
+SELECT (SELECT CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM (SELECT *, count(*) AS n FROM complete GROUP BY ALL)) AS surplus,
+       (SELECT CAST(coalesce(sum(n - 1), 0) AS BIGINT) FROM (SELECT *, count(*) AS n FROM deduplicated GROUP BY ALL)) AS after_dedup""",
+    "table_shape": PREPARED_ROWS_SQL + """
+SELECT 1 AS stage_order, 'raw' AS stage, (SELECT CAST(count(*) AS BIGINT) FROM accident_reports) AS rows, 21 AS columns
+UNION ALL SELECT 2, 'pruned', (SELECT count(*) FROM pruned), 18
+UNION ALL SELECT 3, 'vehicles_excluded', (SELECT count(*) FROM excluded), 18
+UNION ALL SELECT 4, 'incomplete_removed', (SELECT count(*) FROM complete), 18
+UNION ALL SELECT 5, 'deduplicated', (SELECT count(*) FROM deduplicated), 18
+UNION ALL SELECT 6, 'conflicts_removed', (SELECT count(*) FROM cleaned), 18
+UNION ALL SELECT 7, 'enriched', (SELECT count(*) FROM prepared), 25""",
+    "value_counts": PREPARED_ROWS_SQL + _union([
+        f"SELECT '{c}' AS column_name, CAST({_q(c)} AS VARCHAR) AS value, CAST(count(*) AS BIGINT) AS rows "
+        f"FROM prepared WHERE {_q(c)} IS NOT NULL GROUP BY 1, 2" for c in ["country", "season", "part_of_day", "category"]]),
+    "null_enrichment_rows": PREPARED_ROWS_SQL + "SELECT CASE " + " ".join(
+        f"WHEN {_q(c)} IS NULL THEN '{c}'" for c in domain.ENRICHED_COLUMNS) + " END AS empty_column, "
+        + ", ".join(map(_q, _SHOWN)) + " FROM prepared WHERE " + " OR ".join(
+        f"{_q(c)} IS NULL" for c in domain.ENRICHED_COLUMNS),
+}

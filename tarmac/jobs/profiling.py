@@ -85,3 +85,53 @@ def first_seen_ids(spark: SparkSession, folder: str) -> DataFrame:
     ids = number_first_seen(rows, "weather_conditions", POSITION)
     return ids.select(F.col("weather_conditions").alias("value"), F.col("first_position").cast("bigint"),
                       F.col("id").cast("bigint"))
+
+
+_STRINGS = [c for c in domain.RAW_COLUMNS if c not in ("latitude", "longitude", "number_of_casualties",
+                                                       "number_of_vehicles", "speed_limit")]
+_DUCK_TYPE = "CASE typeof({c}) WHEN 'VARCHAR' THEN 'string' WHEN 'INTEGER' THEN 'int' WHEN 'DOUBLE' THEN 'double' " \
+             "WHEN 'BIGINT' THEN 'bigint' ELSE lower(typeof({c})) END"
+
+
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+# DuckDB reference SQL for the profiling jobs, over a view named accident_reports.
+REFERENCE_SQL = {
+    "null_counts": _union([
+        f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) AS null_cells "
+        f"FROM accident_reports" for c in domain.RAW_COLUMNS]),
+    "distinct_counts": _union([
+        f"SELECT '{c}' AS column_name, CAST(count(DISTINCT \"{c}\") AS BIGINT) AS distinct_values "
+        f"FROM accident_reports" for c in domain.RAW_COLUMNS]),
+    "distinct_coordinate_count":
+        "SELECT CAST(count(*) AS BIGINT) AS pairs FROM (SELECT DISTINCT latitude, longitude FROM accident_reports)",
+    "distinct_values": _union([
+        f"SELECT DISTINCT '{c}' AS column_name, \"{c}\" AS value FROM accident_reports"
+        for c in _STRINGS if c != "accident_index"]),
+    "sentinel_counts": "SELECT * FROM (" + _union([
+        f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE contains(CAST(\"{c}\" AS VARCHAR), "
+        f"'{domain.MISSING_SENTINEL}')) AS BIGINT) AS sentinel_cells FROM accident_reports"
+        for c in domain.RAW_COLUMNS]) + ") WHERE sentinel_cells > 0",
+    "top_values": """
+SELECT column_name, CAST(rank AS INTEGER) AS rank, value, rows FROM (
+    SELECT column_name, value, rows,
+           row_number() OVER (PARTITION BY column_name ORDER BY rows DESC, value) AS rank
+    FROM (SELECT column_name, value, CAST(count(*) AS BIGINT) AS rows FROM (""" + _union([
+        f"SELECT '{c}' AS column_name, CAST(\"{c}\" AS VARCHAR) AS value FROM accident_reports"
+        for c in domain.RAW_COLUMNS]) + """) WHERE value IS NOT NULL GROUP BY 1, 2))
+WHERE rank <= 1000
+""",
+    "preview_reports":
+        "SELECT CAST(row_number() OVER () AS INTEGER) AS position, * FROM (SELECT * FROM accident_reports LIMIT 5)",
+    "describe_schema": _union([
+        f"SELECT {i + 1} AS position, '{c}' AS column_name, {_DUCK_TYPE.format(c=chr(34) + c + chr(34))} AS data_type "
+        f"FROM (SELECT * FROM accident_reports LIMIT 1)" for i, c in enumerate(domain.RAW_COLUMNS)]),
+    "profile_raw_reports": _union([
+        f"SELECT '{c}' AS column_name, (SELECT {_DUCK_TYPE.format(c=chr(34) + c + chr(34))} FROM accident_reports LIMIT 1) AS data_type, "
+        f"CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) AS null_cells, "
+        f"CAST(count(DISTINCT \"{c}\") AS BIGINT) AS distinct_values, "
+        f"CAST(count(*) FILTER (WHERE contains(CAST(\"{c}\" AS VARCHAR), '{domain.MISSING_SENTINEL}')) AS BIGINT) AS sentinel_cells, "
+        f"CAST(count(*) AS BIGINT) AS rows FROM accident_reports" for c in domain.RAW_COLUMNS]),
+}

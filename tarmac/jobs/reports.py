@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import title_case
 from tarmac.jobs import common
+from tarmac.jobs.oracle import PREPARED_ROWS_SQL, STAR_TABLES_SQL, duck_title
 from tarmac.jobs.star import star_of
 from tarmac.operators.joins import broadcast_if_small
 
@@ -52,3 +53,32 @@ def severity_by_vehicle_category(spark: SparkSession, folder: str) -> DataFrame:
     # The window runs over the aggregated (category, severity) pairs, not over rows.
     total = F.sum("accidents").over(Window.partitionBy("category"))
     return counts.withColumn("share", (F.col("accidents") / total).cast("double"))
+
+
+# DuckDB reference SQL for the reports above, over views named after the source tables.
+REFERENCE_SQL = {
+    "accidents_by_country_season_severity": STAR_TABLES_SQL + """
+SELECT l.country, t.season, f.accident_severity, CAST(count(*) AS BIGINT) AS accidents,
+       CAST(sum(f.number_of_casualties) AS BIGINT) AS casualties
+FROM fact_accident f
+LEFT JOIN dim_location l ON f.location_tk = l.location_tk
+LEFT JOIN dim_time t ON f.time_tk = t.time_tk
+GROUP BY l.country, t.season, f.accident_severity
+""",
+    "casualties_by_part_of_day_and_light": PREPARED_ROWS_SQL + f"""
+SELECT {duck_title("part_of_day")} AS part_of_day, {duck_title("light_conditions")} AS light,
+       CAST(count(*) AS BIGINT) AS accidents, CAST(sum(number_of_casualties) AS BIGINT) AS casualties
+FROM prepared GROUP BY 1, 2
+""",
+    "monthly_accidents_by_force": PREPARED_ROWS_SQL + """
+SELECT police_force, CAST(date_trunc('month', accident_date) AS DATE) AS month,
+       CAST(count(*) AS BIGINT) AS accidents, CAST(sum(number_of_casualties) AS BIGINT) AS casualties,
+       CAST(count(*) FILTER (WHERE accident_severity = 'Fatal') AS BIGINT) AS fatal
+FROM prepared GROUP BY 1, 2
+""",
+    "severity_by_vehicle_category": PREPARED_ROWS_SQL + """
+SELECT category, accident_severity, CAST(count(*) AS BIGINT) AS accidents,
+       count(*) / sum(count(*)) OVER (PARTITION BY category) AS share
+FROM prepared GROUP BY 1, 2
+""",
+}

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from tarmac import domain
 from tarmac.functions import quantize, title_case, trim_spaces
 from tarmac.jobs import common
+from tarmac.jobs.oracle import (ALIGNED_EXTRACT_SELECT, BOTH_FEEDS_STAR_SQL, CONFORMED_CTES, PREPARED_ROWS_SQL,
+                                STAR_COUNTS_SELECT, STAR_TABLES_SQL, duck_round5, duck_title)
 from tarmac.operators.dedupe import dedupe_by_key
 from tarmac.operators.joins import broadcast_if_small
 from tarmac.operators.sets import merge_members as merge_member_sources
@@ -174,3 +176,91 @@ def facts_per_location(spark: SparkSession, folder: str) -> DataFrame:
 
 def union_of(frames):
     return union_frames(frames)
+
+
+def _q(c: str) -> str:
+    return f'"{c}"'
+
+
+_EXTRACT_TEXT = ["accident_date", "day_of_week", "junction_detail", "accident_severity", "light_conditions",
+                 "local_authority", "police_force", "road_surface_conditions", "road_type", "time",
+                 "urban_or_rural_area", "weather_conditions", "vehicle_type", "country", "season", "part_of_day",
+                 "category"]
+_CONFORMED = [plan.SOURCE] + plan.CONFORMED_COLUMNS
+_LOCATION = ["location_tk", "latitude", "longitude", "urban_or_rural_area", "local_authority", "police_force",
+             "country_id", "country", "population", "date_from", "date_to", "is_current"]
+
+
+def _location_keys_sql(rows: str) -> str:
+    return f"""
+SELECT CAST(lat5 AS DECIMAL(10, 5)) AS latitude, CAST(lon5 AS DECIMAL(10, 5)) AS longitude,
+       urban_or_rural_area, local_authority, police_force, country, population FROM (
+    SELECT *, row_number() OVER (PARTITION BY lat5, lon5 ORDER BY urban_or_rural_area, local_authority,
+                                 police_force, country, population) AS rn
+    FROM (SELECT *, {duck_round5('latitude')} AS lat5, {duck_round5('longitude')} AS lon5 FROM {rows})
+    WHERE lat5 IS NOT NULL AND lon5 IS NOT NULL) WHERE rn = 1"""
+
+
+def _text_pairs(fn, skip=()) -> str:
+    return "\nUNION ALL\n".join(
+        f"SELECT DISTINCT '{c}' AS column_name, {_q(c)} AS raw, {fn(_q(c))} AS out FROM accident_extract "
+        f"WHERE {_q(c)} IS NOT NULL" for c in _EXTRACT_TEXT if c not in skip)
+
+
+# DuckDB reference SQL for the star jobs, over views named after the source tables.
+REFERENCE_SQL = {
+    "dim_conditions": STAR_TABLES_SQL + "SELECT * FROM dim_conditions",
+    "dim_road": STAR_TABLES_SQL + "SELECT * FROM dim_road",
+    "dim_time": STAR_TABLES_SQL + "SELECT * FROM dim_time",
+    "dim_vehicle": STAR_TABLES_SQL + "SELECT * FROM dim_vehicle",
+    "dim_location": STAR_TABLES_SQL + f"SELECT {', '.join(_LOCATION)} FROM dim_location",
+    "fact_accident": STAR_TABLES_SQL + "SELECT * FROM fact_accident",
+    "build_star": STAR_TABLES_SQL + STAR_COUNTS_SELECT,
+    "integrate_extract_feed": BOTH_FEEDS_STAR_SQL + STAR_COUNTS_SELECT,
+    "resolve_dimension_keys": BOTH_FEEDS_STAR_SQL + """
+SELECT 'time' AS dimension, CAST(count(time_tk) AS BIGINT) AS matched, CAST(count(*) - count(time_tk) AS BIGINT) AS missed FROM keyed
+UNION ALL SELECT 'location', count(location_tk), count(*) - count(location_tk) FROM keyed
+UNION ALL SELECT 'conditions', count(conditions_tk), count(*) - count(conditions_tk) FROM keyed
+UNION ALL SELECT 'vehicle', count(vehicle_tk), count(*) - count(vehicle_tk) FROM keyed
+UNION ALL SELECT 'road', count(road_tk), count(*) - count(road_tk) FROM keyed""",
+    "facts_per_location": STAR_TABLES_SQL + """
+SELECT f.location_tk, l.latitude, l.longitude, l.local_authority, f.facts,
+       CAST(dense_rank() OVER (ORDER BY f.facts DESC) AS INTEGER) AS rank
+FROM (SELECT location_tk, CAST(count(*) AS BIGINT) AS facts FROM fact_accident GROUP BY location_tk) f
+LEFT JOIN dim_location l ON f.location_tk = l.location_tk""",
+    "conform_sources": STAR_TABLES_SQL + f"""
+SELECT {', '.join(map(_q, _CONFORMED))} FROM cr_reports
+UNION ALL SELECT {', '.join(map(_q, _CONFORMED))} FROM cr_extract""",
+    "align_source_types": ALIGNED_EXTRACT_SELECT,
+    "union_sources": PREPARED_ROWS_SQL + CONFORMED_CTES + f"""
+SELECT {', '.join(map(_q, domain.PREPARED_COLUMNS))} FROM prepared
+UNION ALL SELECT {', '.join(map(_q, domain.PREPARED_COLUMNS))} FROM aligned_extract""",
+    "round_coordinates": f"""
+SELECT latitude, longitude, CAST({duck_round5('latitude')} AS DOUBLE) AS lat5,
+       CAST({duck_round5('longitude')} AS DOUBLE) AS lon5
+FROM (SELECT DISTINCT latitude, longitude FROM accident_reports WHERE latitude IS NOT NULL AND longitude IS NOT NULL)""",
+    "quantize_coordinates": f"""
+SELECT latitude, longitude, TRY_CAST({duck_round5('latitude')} AS DECIMAL(10, 5)) AS lat_key,
+       TRY_CAST({duck_round5('longitude')} AS DECIMAL(10, 5)) AS lon_key
+FROM (SELECT DISTINCT latitude, longitude FROM accident_reports WHERE latitude IS NOT NULL AND longitude IS NOT NULL)""",
+    "trim_labels": "SELECT column_name, raw, out AS trimmed FROM (" + _text_pairs(lambda c: f"trim({c}, ' ')") + ")",
+    "title_case_labels": "SELECT column_name, raw, out AS titled FROM ("
+                         + _text_pairs(duck_title, skip=("accident_date", "time")) + ")",
+    "backfill_country_id": f"""
+SELECT e.country, CAST(s.country_id AS BIGINT) AS country_id
+FROM (SELECT DISTINCT country FROM accident_extract) e
+LEFT JOIN country_seed s ON {duck_title('s.name')} = {duck_title('e.country')}""",
+    "dedupe_locations_by_key": PREPARED_ROWS_SQL + _location_keys_sql("prepared"),
+    "stamp_location_validity": PREPARED_ROWS_SQL + "SELECT latitude, longitude, TIMESTAMP '2000-01-01 00:00:00' AS "
+                               "date_from, CAST(NULL AS TIMESTAMP) AS date_to, TRUE AS is_current FROM ("
+                               + _location_keys_sql("prepared") + ")",
+    "merge_members": STAR_TABLES_SQL + """
+SELECT CAST(lat5 AS DECIMAL(10, 5)) AS latitude, CAST(lon5 AS DECIMAL(10, 5)) AS longitude,
+       urban_or_rural_area, local_authority, police_force, source FROM (
+    SELECT *, row_number() OVER (PARTITION BY lat5, lon5 ORDER BY prio, urban_or_rural_area NULLS FIRST,
+                                 local_authority NULLS FIRST, police_force NULLS FIRST) AS rn
+    FROM (SELECT lat5, lon5, urban_or_rural_area, local_authority, police_force, source, prio FROM cr_reports
+          UNION ALL
+          SELECT lat5, lon5, urban_or_rural_area, local_authority, police_force, source, prio FROM cr_extract)
+    WHERE lat5 IS NOT NULL AND lon5 IS NOT NULL) WHERE rn = 1""",
+}

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.functions.text import as_text
+
 # Hash buckets per column for the first round of the top-k search.
 TOP_K_BUCKETS = 64
 
@@ -57,7 +59,7 @@ def sentinel_counts(df: DataFrame, sentinel: str) -> DataFrame:
 def unpivot_text(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """(column_name, value) rows, one per cell, values as their plain text."""
     cols = list(columns or df.columns)
-    return df.select(*[F.col(c).cast("string").alias(c) for c in cols]).unpivot(
+    return df.select(*[as_text(c, df.schema[c].dataType).alias(c) for c in cols]).unpivot(
         [], cols, "column_name", "value")
 
 
