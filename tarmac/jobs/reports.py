@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from tarmac.functions import title_case
 from tarmac.jobs import common
-from tarmac.jobs.oracle import PREPARED_ROWS_SQL, STAR_TABLES_SQL, duck_title
+from tarmac.functions import parse_date_mdy
+from tarmac.jobs.oracle import PREPARED_ROWS_SQL, STAR_TABLES_SQL, duck_date_mdy, duck_title
+from tarmac.sources.tables import read_table
 from tarmac.jobs.star import star_of
 from tarmac.operators.joins import broadcast_if_small
 
@@ -55,6 +57,29 @@ def severity_by_vehicle_category(spark: SparkSession, folder: str) -> DataFrame:
     return counts.withColumn("share", (F.col("accidents") / total).cast("double"))
 
 
+def casualties_by_speed_limit(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents, casualties and casualties per accident per speed limit and area type."""
+    rows = common.prepared(spark, folder)
+    return (rows.groupBy("speed_limit", "urban_or_rural_area")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("accidents"),
+                 F.sum("number_of_casualties").cast("bigint").alias("casualties"))
+            .withColumn("casualties_per_accident", (F.col("casualties") / F.col("accidents")).cast("double")))
+
+
+def weekday_label_mismatches(spark: SparkSession, folder: str) -> DataFrame:
+    """Raw reports whose filed weekday label differs from their date's calendar weekday.
+
+    One row per (filed label, calendar weekday) pair that disagrees, with its number of
+    reports; reports with no label or no parseable date are left out. Labels compare exactly.
+    """
+    raw = read_table(spark, folder, "accident_reports")
+    dated = raw.select("day_of_week", parse_date_mdy("accident_date").alias("_d")).dropna()
+    calendar = F.date_format("_d", "EEEE")
+    return (dated.withColumn("calendar_day", calendar).filter(F.col("day_of_week") != F.col("calendar_day"))
+            .groupBy(F.col("day_of_week").alias("filed_day"), "calendar_day")
+            .agg(F.count(F.lit(1)).cast("bigint").alias("reports")))
+
+
 # DuckDB reference SQL for the reports above, over views named after the source tables.
 REFERENCE_SQL = {
     "accidents_by_country_season_severity": STAR_TABLES_SQL + """
@@ -75,6 +100,18 @@ SELECT police_force, CAST(date_trunc('month', accident_date) AS DATE) AS month,
        CAST(count(*) AS BIGINT) AS accidents, CAST(sum(number_of_casualties) AS BIGINT) AS casualties,
        CAST(count(*) FILTER (WHERE accident_severity = 'Fatal') AS BIGINT) AS fatal
 FROM prepared GROUP BY 1, 2
+""",
+    "casualties_by_speed_limit": PREPARED_ROWS_SQL + """
+SELECT speed_limit, urban_or_rural_area, CAST(count(*) AS BIGINT) AS accidents,
+       CAST(sum(number_of_casualties) AS BIGINT) AS casualties,
+       sum(number_of_casualties) / count(*) AS casualties_per_accident
+FROM prepared GROUP BY 1, 2
+""",
+    "weekday_label_mismatches": f"""
+SELECT day_of_week AS filed_day, dayname(d) AS calendar_day, CAST(count(*) AS BIGINT) AS reports
+FROM (SELECT day_of_week, {duck_date_mdy("accident_date")} AS d FROM accident_reports)
+WHERE day_of_week IS NOT NULL AND d IS NOT NULL AND day_of_week <> dayname(d)
+GROUP BY 1, 2
 """,
     "severity_by_vehicle_category": PREPARED_ROWS_SQL + """
 SELECT category, accident_severity, CAST(count(*) AS BIGINT) AS accidents,

@@ -13,6 +13,8 @@ JOBS = {
     "casualties_by_part_of_day_and_light": reports.casualties_by_part_of_day_and_light,
     "monthly_accidents_by_force": reports.monthly_accidents_by_force,
     "severity_by_vehicle_category": reports.severity_by_vehicle_category,
+    "casualties_by_speed_limit": reports.casualties_by_speed_limit,
+    "weekday_label_mismatches": reports.weekday_label_mismatches,
     "null_counts": profiling.null_counts,
     "distinct_counts": profiling.distinct_counts,
     "distinct_coordinate_count": profiling.distinct_coordinate_count,
