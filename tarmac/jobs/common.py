@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from tarmac import domain
 from tarmac.plans import cleaning
 from tarmac.plans.cleaning import POSITION
-from tarmac.plans.star import conform_sources, materialise
+from tarmac.plans.star import conform_sources
+from tarmac.session import materialise
 from tarmac.sources.tables import read_positioned, read_table
 
 _MEMO: dict[tuple[str, str, str], DataFrame] = {}

@@ -11,7 +11,9 @@ from tarmac.jobs.star import star_of
 from tarmac.operators import validation
 from tarmac.operators.joins import Edge, flatten_snowflake
 from tarmac.plans import normalised as plan
-from tarmac.plans.model import NORMALISED, STAR
+from tarmac.plans.model import NORMALISED, STAR, load_order
+from tarmac.session import scratch_path
+from tarmac.sources import warehouse as store
 from tarmac.plans.star import DIMENSIONS
 from tarmac.sources.tables import read_table
 
@@ -38,10 +40,20 @@ def encode_foreign_keys(spark: SparkSession, folder: str) -> DataFrame:
     return plan.encode_accidents(common.portion(spark, folder, 80), m.flat, m.children)
 
 
-def normalize_accidents(spark: SparkSession, folder: str) -> DataFrame:
-    """Row counts of the sixteen normalised tables."""
-    tables = model_of(spark, folder).tables
-    rows = [(name, int(df.count())) for name, df in tables.items()]
+def normalize_accidents(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
+    """The sixteen normalised tables, written parents first, with their row counts.
+
+    The tables are (re)created in ``target`` (a new folder under the checkpoint folder by
+    default), replacing earlier ones, and lookup members recorded under two parents (an
+    authority under two forces, a date under two weekday labels) are written beside them as
+    ``_violations``.
+    """
+    m = model_of(spark, folder)
+    root = target or scratch_path(spark, "normalised")
+    written = store.load_tables(spark, root, m.tables, load_order(NORMALISED), overwrite=True)
+    plan.members_with_two_parents(m.children).write.mode("overwrite").parquet(f"{root}/_violations")
+    order = {name: rows for _, name, rows in written}
+    rows = [(t.name, int(order[t.name])) for t in NORMALISED]
     return spark.createDataFrame(rows, "table_name string, row_count bigint")
 
 
@@ -149,8 +161,8 @@ def order_snowflake_flatten(spark: SparkSession, folder: str) -> DataFrame:
                        "c_name", "n_name", "r_name")
 
 
-# DuckDB reference SQL for the checks that SQL can state, over views named after the source tables.
-REFERENCE_SQL = {
+# DuckDB SQL stating the expected result for the checks that SQL can state, over views named after the source tables.
+EXPECTED_SQL = {
     "order_snowflake_flatten": """
 SELECT CAST(o.o_orderkey AS BIGINT) AS o_orderkey, CAST(o.o_custkey AS BIGINT) AS o_custkey, c.c_name, n.n_name, r.r_name
 FROM orders o LEFT JOIN customer c ON o.o_custkey = c.c_custkey

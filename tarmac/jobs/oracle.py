@@ -1,4 +1,4 @@
-"""DuckDB reference SQL: the shared row definitions and the registry of per-query SQL.
+"""DuckDB SQL stating the expected result: the shared row definitions and the registry of per-query SQL.
 
 Each query's SQL is a constant beside its job; this module collects them. All SQL runs over
 views named after the source tables.
@@ -193,10 +193,10 @@ STAR_COUNTS_SELECT = " UNION ALL ".join(
     for t in ["dim_conditions", "dim_location", "dim_road", "dim_time", "dim_vehicle", "fact_accident"])
 
 
-def reference_sql() -> dict[str, str]:
+def expected_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query whose result SQL can state."""
     from tarmac.jobs import normalised, preparation, profiling, reports, star
     out: dict[str, str] = {}
     for module in (profiling, preparation, reports, star, normalised):
-        out.update(getattr(module, "REFERENCE_SQL", {}))
+        out.update(getattr(module, "EXPECTED_SQL", {}))
     return out

@@ -18,7 +18,7 @@ from tarmac.operators.joins import conflict_details as conflict_rows
 from tarmac.operators.joins import enrich_lookup
 from tarmac.operators.profiling import duplicate_count as count_surplus
 from tarmac.plans import cleaning
-from tarmac.plans.cleaning import LOCATION_DEPENDENTS, LOCATION_KEYS, POSITION
+from tarmac.plans.cleaning import LOCATION_DEPENDENTS, LOCATION_KEYS
 from tarmac.session import scratch_path
 from tarmac.sources.delimited import write_csv
 from tarmac.sources.tables import read_table
@@ -202,8 +202,8 @@ _REPAIRED_SEVERITY = "CASE accident_severity WHEN 'Fetal' THEN 'Fatal' ELSE acci
 _SHOWN = ["accident_date", "police_force", "vehicle_type", "latitude", "longitude", "time", "wheels", "capacity",
           "category"]
 
-# DuckDB reference SQL for the preparation jobs, over views named after the source tables.
-REFERENCE_SQL = {
+# DuckDB SQL stating the expected result for the preparation jobs, over views named after the source tables.
+EXPECTED_SQL = {
     "exclude_other_vehicle": "SELECT * FROM accident_reports WHERE vehicle_type IS DISTINCT FROM 'Other vehicle'",
     "drop_incomplete_reports": f"SELECT {', '.join(map(_q, PRUNED))} FROM accident_reports WHERE "
                                + " AND ".join(f"{_q(c)} IS NOT NULL" for c in PRUNED),

@@ -97,8 +97,8 @@ def _union(parts: list[str]) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
-# DuckDB reference SQL for the profiling jobs, over a view named accident_reports.
-REFERENCE_SQL = {
+# DuckDB SQL stating the expected result for the profiling jobs, over a view named accident_reports.
+EXPECTED_SQL = {
     "null_counts": _union([
         f"SELECT '{c}' AS column_name, CAST(count(*) FILTER (WHERE \"{c}\" IS NULL) AS BIGINT) AS null_cells "
         f"FROM accident_reports" for c in domain.RAW_COLUMNS]),

@@ -80,8 +80,8 @@ def weekday_label_mismatches(spark: SparkSession, folder: str) -> DataFrame:
             .agg(F.count(F.lit(1)).cast("bigint").alias("reports")))
 
 
-# DuckDB reference SQL for the reports above, over views named after the source tables.
-REFERENCE_SQL = {
+# DuckDB SQL stating the expected result for the reports above, over views named after the source tables.
+EXPECTED_SQL = {
     "accidents_by_country_season_severity": STAR_TABLES_SQL + """
 SELECT l.country, t.season, f.accident_severity, CAST(count(*) AS BIGINT) AS accidents,
        CAST(sum(f.number_of_casualties) AS BIGINT) AS casualties

@@ -174,10 +174,6 @@ def facts_per_location(spark: SparkSession, folder: str) -> DataFrame:
             .select("location_tk", "latitude", "longitude", "local_authority", F.col("facts").cast("bigint"), "rank"))
 
 
-def union_of(frames):
-    return union_frames(frames)
-
-
 def _q(c: str) -> str:
     return f'"{c}"'
 
@@ -207,8 +203,8 @@ def _text_pairs(fn, skip=()) -> str:
         f"WHERE {_q(c)} IS NOT NULL" for c in _EXTRACT_TEXT if c not in skip)
 
 
-# DuckDB reference SQL for the star jobs, over views named after the source tables.
-REFERENCE_SQL = {
+# DuckDB SQL stating the expected result for the star jobs, over views named after the source tables.
+EXPECTED_SQL = {
     "dim_conditions": STAR_TABLES_SQL + "SELECT * FROM dim_conditions",
     "dim_road": STAR_TABLES_SQL + "SELECT * FROM dim_road",
     "dim_time": STAR_TABLES_SQL + "SELECT * FROM dim_time",

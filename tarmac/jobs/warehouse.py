@@ -13,7 +13,7 @@ from tarmac.jobs.star import star_of
 from tarmac.plans import star as plan
 from tarmac.plans.cleaning import POSITION
 from tarmac.plans.model import NORMALISED, load_order
-from tarmac.session import scratch_path
+from tarmac.session import materialise, scratch_path
 from tarmac.sources import warehouse as store
 from tarmac.sources.delimited import read_csv, write_csv
 
@@ -54,7 +54,7 @@ def run_etl(spark: SparkSession, folder: str, target: str | None = None, overwri
     write_csv(common.portion(spark, folder, 20).select(*domain.PREPARED_COLUMNS), portion_file)
 
     rows = extract_sources(spark, staging, portion_file)
-    cr = plan.materialise(plan.conform(rows, "reports", 0))
+    cr = materialise(plan.conform(rows, "reports", 0))
     star = plan.build_star(cr, common.catalog(spark, folder), common.countries(spark, folder))
     vehicles = star.tables["dim_vehicle"].count()
     if vehicles < expected_vehicles:
@@ -114,7 +114,7 @@ def append_extract_to_star(spark: SparkSession, folder: str, root: str | None =
     target = root or scratch_path(spark, "star")
     if not store.existing_tables(spark, target, plan.STAR_TABLES):
         load_star(spark, target, star_of(spark, folder))
-    batch = plan.materialise(plan.conform(plan.align_types(common.extract(spark, folder)), "extract", 1))
+    batch = materialise(plan.conform(plan.align_types(common.extract(spark, folder)), "extract", 1))
     report = append_batch(spark, target, batch, common.countries(spark, folder), batch_id)
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows_before", T.LongType()),
                            T.StructField("rows_added", T.LongType()), T.StructField("rows_after", T.LongType())])

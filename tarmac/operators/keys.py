@@ -118,9 +118,3 @@ def first_seen_ids(df: DataFrame, value: str, position: str, id_col: str = "id",
     src = df if keep_nulls else df.filter(F.col(value).isNotNull())
     firsts = src.groupBy(value).agg(F.min(position).alias(first_col))
     return dense_keys(firsts, [first_col], key=id_col)
-
-
-def number_members(df: DataFrame, order_by: Sequence[str], key: str) -> DataFrame:
-    """Dimension members numbered 1..N by natural key, key column first."""
-    keyed = dense_keys(df, order_by, key=key)
-    return keyed.select(key, *[c for c in df.columns])

@@ -11,7 +11,6 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tarmac.functions.text import as_text
 
@@ -178,8 +177,3 @@ def profile_columns(df: DataFrame, sentinel: str) -> DataFrame:
     return (types.join(F.broadcast(per_col), "column_name").join(F.broadcast(distinct), "column_name")
             .orderBy("_pos")
             .select("column_name", "data_type", "null_cells", "distinct_values", "sentinel_cells", "rows"))
-
-
-def schema_of(fields: Sequence[tuple[str, T.DataType]]) -> T.StructType:
-    """A struct type from (name, type) pairs."""
-    return T.StructType([T.StructField(n, t) for n, t in fields])

@@ -23,7 +23,7 @@ from tarmac.operators.keys import dense_keys
 from tarmac.operators.sets import union_sources
 from tarmac.plans.cleaning import POSITION
 from tarmac.plans.model import STAR
-from tarmac.session import materialise, run_concurrently
+from tarmac.session import run_concurrently
 
 SOURCE = "source"
 SOURCE_RANK = "_src"
@@ -96,10 +96,6 @@ def conform_sources(prepared: DataFrame, extract: DataFrame | None = None) -> Da
     return union_sources(frames)
 
 
-def _numbered(members: DataFrame, order: list[str], key: str, columns: list[str]) -> DataFrame:
-    return dense_keys(members, order, key=key).select(key, *columns)
-
-
 def conditions_members(cr: DataFrame) -> DataFrame:
     return cr.select(*CONDITIONS_KEY).dropna().distinct()
 

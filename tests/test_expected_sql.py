@@ -1,4 +1,4 @@
-"""Each job with reference SQL returns exactly what DuckDB computes from the same tables."""
+"""Each job with expected-result SQL returns exactly what DuckDB computes from the same tables."""
 
 from __future__ import annotations
 
@@ -6,7 +6,7 @@ import pytest
 
 from compare import assert_same_rows, duck_rows
 from tarmac.jobs import normalised, preparation, profiling, reports, star
-from tarmac.jobs.oracle import reference_sql
+from tarmac.jobs.oracle import expected_sql
 
 JOBS = {
     "accidents_by_country_season_severity": reports.accidents_by_country_season_severity,
@@ -69,15 +69,15 @@ JOBS = {
     "order_snowflake_flatten": normalised.order_snowflake_flatten,
 }
 
-SQL = reference_sql()
+SQL = expected_sql()
 
 
-def test_every_reference_sql_has_a_job():
+def test_every_expected_sql_has_a_job():
     assert set(SQL) <= set(JOBS), sorted(set(SQL) - set(JOBS))
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL))
-def test_job_matches_reference_sql(spark, data_dir, folder, name):
+def test_job_matches_expected_sql(spark, data_dir, folder, name):
     names, expected = duck_rows(data_dir / folder, SQL[name])
     assert_same_rows(JOBS[name](spark, str(data_dir / folder)), names, expected)
