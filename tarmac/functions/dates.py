@@ -20,6 +20,11 @@ def parse_date_mdy(c: Column | str) -> Column:
     return F.when(col.rlike(_MDY), F.try_to_date(col, "M/d/yyyy"))
 
 
+def parse_date_strict(c: Column | str, pattern: str = "M/d/yyyy") -> Column:
+    """Parse with one pattern; with ANSI mode on, text that does not parse fails the query."""
+    return F.to_date(_col(c), pattern)
+
+
 def parse_date_any(c: Column | str) -> Column:
     """Month/day/year, then year-month-day (ISO or one or two digit parts); null when none fits.
 

@@ -11,7 +11,7 @@ from tarmac.jobs import common
 from tarmac.jobs.oracle import (ALIGNED_EXTRACT_SELECT, BOTH_FEEDS_STAR_SQL, CONFORMED_CTES, PREPARED_ROWS_SQL,
                                 STAR_COUNTS_SELECT, STAR_TABLES_SQL, duck_round5, duck_title)
 from tarmac.operators.dedupe import dedupe_by_key
-from tarmac.operators.joins import broadcast_if_small
+from tarmac.operators.joins import backfill_id, broadcast_if_small
 from tarmac.operators.sets import merge_members as merge_member_sources
 from tarmac.operators.sets import union_sources as union_frames
 from tarmac.plans import star as plan
@@ -125,9 +125,8 @@ def stamp_location_validity(spark: SparkSession, folder: str) -> DataFrame:
 def backfill_country_id(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct extract country text with the seeded id of its title-cased name."""
     texts = common.extract(spark, folder).select("country").distinct()
-    ids = broadcast_if_small(plan.country_ids(common.countries(spark, folder)))
-    return (texts.join(ids, title_case(texts["country"]) == ids["_cname"], "left")
-            .select("country", F.col("country_id").cast("bigint").alias("country_id")))
+    filled = backfill_id(texts, common.countries(spark, folder), "country", "name", "country_id", title_case)
+    return filled.select("country", F.col("country_id").cast("bigint").alias("country_id"))
 
 
 def _extract_strings(spark: SparkSession, folder: str, skip: tuple[str, ...] = ()) -> tuple[DataFrame, list[str]]:

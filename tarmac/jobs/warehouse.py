@@ -16,19 +16,39 @@ from tarmac.plans.model import NORMALISED, load_order
 from tarmac.session import materialise, scratch_path
 from tarmac.sources import warehouse as store
 from tarmac.sources.delimited import read_csv, write_csv
+from tarmac.sources.jdbc import declared_column_types, read_jdbc_table, read_query, write_jdbc_table
 
 LOAD_BATCH = "load_batch"
 
 
-def extract_sources(spark: SparkSession, source_root: str, portion_file: str) -> DataFrame:
-    """The normalised tables (read with their declared schemas) flattened, plus the portion file.
+def parquet_reader(spark: SparkSession, root: str):
+    """Read a model table from a Parquet warehouse folder with its declared schema."""
+    return lambda t: spark.read.schema(t.ddl).parquet(store.table_location(root, t.name))
+
+
+def jdbc_reader(spark: SparkSession, url: str, properties: dict[str, str] | None = None, partitions: int = 8):
+    """Read a model table from a database, cast to its declared schema; the accident table is
+    read in ``partitions`` parallel ranges of its id."""
+    def read(t):
+        if t.name == "accident":
+            low, high = read_query(spark, url, 'SELECT MIN("id") AS "low", MAX("id") AS "high" FROM accident',
+                                   properties).first()
+            df = read_jdbc_table(spark, url, t.name, properties, "id", int(low or 0), int(high or 0), partitions)
+        else:
+            df = read_jdbc_table(spark, url, t.name, properties)
+        return df.select(*[F.col(c.name).cast(c.type) for c in t.columns])
+    return read
+
+
+def extract_sources(spark: SparkSession, read_table, portion_file: str) -> DataFrame:
+    """The normalised tables (from ``read_table``, with declared schemas) flattened, plus the file.
 
     Both are brought to the prepared shape and united with repeats. Accident ids give the
     table's rows their identity; the file's rows get negative ids of their own.
     """
     from tarmac.plans.normalised import snowflake_edges
     from tarmac.operators.joins import flatten_snowflake
-    tables = {t.name: spark.read.schema(t.ddl).parquet(store.table_location(source_root, t.name)) for t in NORMALISED}
+    tables = {t.name: read_table(t) for t in NORMALISED}
     flat = flatten_snowflake(tables["accident"], snowflake_edges(tables), "left")
     from_tables = flat.select(*domain.PREPARED_COLUMNS, F.col("id").cast("bigint").alias(POSITION))
     from_file = read_csv(spark, portion_file, domain.PREPARED_DDL, domain.NULL_TOKENS).withColumn(
@@ -37,23 +57,30 @@ def extract_sources(spark: SparkSession, source_root: str, portion_file: str) ->
 
 
 def run_etl(spark: SparkSession, folder: str, target: str | None = None, overwrite: bool = False,
-            expected_vehicles: int = domain.EXPECTED_VEHICLE_TYPES) -> DataFrame:
+            expected_vehicles: int = domain.EXPECTED_VEHICLE_TYPES, source_url: str | None = None,
+            source_properties: dict[str, str] | None = None) -> DataFrame:
     """Extract the normalised tables and the 20 percent file, build the star, load it parents first.
 
     The sources are first staged from the prepared rows: the sixteen tables of the 80
-    percent portion as Parquet and the 20 percent portion as a headed CSV file set. The
-    load checks that the vehicle dimension holds at least ``expected_vehicles`` members and
+    percent portion as Parquet (or, with ``source_url``, in that database) and the 20 percent
+    portion as a headed CSV file set. The load checks that the vehicle dimension holds at least ``expected_vehicles`` members and
     that the fact has one row per conformed row, and refuses a non-empty target unless
     ``overwrite`` is set.
     """
     staging = scratch_path(spark, "etl-source")
     tables = model_of(spark, folder).tables
+    model = {t.name: t for t in NORMALISED}
     for name in load_order(NORMALISED):
-        tables[name].write.mode("errorifexists").parquet(store.table_location(staging, name))
+        if source_url:
+            write_jdbc_table(tables[name], source_url, name, mode="overwrite", properties=source_properties,
+                             column_types=declared_column_types(model[name].columns, tables[name]))
+        else:
+            tables[name].write.mode("errorifexists").parquet(store.table_location(staging, name))
     portion_file = f"{staging}/portion20"
     write_csv(common.portion(spark, folder, 20).select(*domain.PREPARED_COLUMNS), portion_file)
 
-    rows = extract_sources(spark, staging, portion_file)
+    reader = (jdbc_reader(spark, source_url, source_properties) if source_url else parquet_reader(spark, staging))
+    rows = extract_sources(spark, reader, portion_file)
     cr = materialise(plan.conform(rows, "reports", 0))
     star = plan.build_star(cr, common.catalog(spark, folder), common.countries(spark, folder))
     vehicles = star.tables["dim_vehicle"].count()

@@ -119,3 +119,17 @@ def conflict_details(df: DataFrame, keys: Sequence[str], dependents: Sequence[st
     bad = conflicting_keys(df, keys, dependents)
     return (df.select(*keys, *dependents).join(bad, list(keys), "left_semi").distinct()
             .orderBy(*keys, *dependents))
+
+
+def backfill_id(df: DataFrame, lookup: DataFrame, name: str, lookup_name: str, lookup_id: str,
+                normalise=None, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Give rows the id of the lookup row whose name matches theirs after ``normalise``.
+
+    ``normalise`` maps a column to its comparable form (for example title case); a row with
+    no match, or a null name, gets a null id. The lookup must hold one id per normalised name.
+    """
+    norm = normalise or (lambda c: c)
+    ids = broadcast_if_small(lookup.select(norm(F.col(lookup_name)).alias("_bk"), F.col(lookup_id).alias("_bid")),
+                             max_rows)
+    joined = df.join(ids, norm(df[name]) == ids["_bk"], "left")
+    return joined.drop("_bk").withColumnRenamed("_bid", lookup_id)

@@ -168,3 +168,31 @@ def test_dropping_unknown_columns_is_an_error(spark):
     df = spark.createDataFrame([(1,)], "a int")
     with pytest.raises(ValueError):
         drop_columns(df, ["b"])
+
+
+def test_uniqueness_with_a_case_insensitive_key(spark):
+    df = spark.createDataFrame([("Gwent",), ("gwent",), ("Fife",)], "name string")
+    assert check_unique("t", df, ["name"]).count() == 0
+    got = [tuple(r) for r in check_unique("t", df, [F.lower("name")]).collect()]
+    assert got == [("t", "gwent", 2)]
+
+
+def test_backfill_and_sorting(spark):
+    from tarmac.functions import title_case
+    from tarmac.operators.columns import sort_rows
+    from tarmac.operators.joins import backfill_id
+    from tarmac.sources.inline import seeded_countries
+    rows = spark.createDataFrame([(" wales ",), ("ENGLAND",), (None,), ("Atlantis",)], "country string")
+    got = dict(tuple(r) for r in backfill_id(rows, seeded_countries(spark), "country", "name", "country_id",
+                                             title_case).collect())
+    assert got == {" wales ": 2, "ENGLAND": 3, None: None, "Atlantis": None}
+    ordered = [r.country for r in sort_rows(rows, ["country"]).collect()]
+    assert ordered == [" wales ", "Atlantis", "ENGLAND", None]
+
+
+def test_strict_date_parsing_raises_on_bad_text(spark):
+    from tarmac.functions import parse_date_strict
+    df = spark.createDataFrame([("1/5/2021",), ("soon",)], "d string")
+    with pytest.raises(Exception):
+        df.select(parse_date_strict("d")).collect()
+    assert df.limit(1).select(parse_date_strict("d")).first()[0].isoformat() == "2021-01-05"

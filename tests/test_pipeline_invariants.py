@@ -208,3 +208,15 @@ def test_prepare_writes_both_portions(spark, data_dir):
     p20 = read_csv(spark, f"{out}/portion20", domain.PREPARED_DDL, domain.NULL_TOKENS)
     assert _multiset(p80, domain.PREPARED_COLUMNS) == _multiset(rows.filter("portion = 80"), domain.PREPARED_COLUMNS)
     assert _multiset(p20, domain.PREPARED_COLUMNS) == _multiset(rows.filter("portion = 20"), domain.PREPARED_COLUMNS)
+
+
+def test_etl_can_extract_from_a_database(spark, data_dir):
+    path = str(data_dir / "sf0.001")
+    target = scratch_path(spark, "etl-jdbc")
+    url = "jdbc:derby:memory:etl_extract_test;create=true"
+    warehouse.run_etl(spark, path, target=target, source_url=url,
+                      source_properties={"driver": io.DERBY_DRIVER}).collect()
+    built = star.star_of(spark, path)
+    for name in ["dim_location", "dim_time", "fact_accident"]:
+        loaded = spark.read.parquet(f"{target}/{name}")
+        assert _multiset(loaded, loaded.columns) == _multiset(built.tables[name], loaded.columns), name
