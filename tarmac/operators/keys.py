@@ -56,12 +56,13 @@ def dense_keys(df: DataFrame, order_by: Sequence[Column | str], key: str = "key"
     (of the same group), taken from a table with one row per partition and group. Ties are numbered in an arbitrary but fixed
     order; add a unique column to ``order_by`` to make keys reproducible across runs.
     """
-    spark = df.sparkSession
-    checkpoint_dir(spark)
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    checkpoint_dir(df.sparkSession)
     group_cols = [F.col(c) for c in within]
     order_cols = group_cols + _cols(order_by)
-    ranged = df.repartitionByRange(n, *order_cols).sortWithinPartitions(*order_cols)
+    # Without a fixed count, adaptive execution merges neighbouring ranges by measured size, so
+    # a small dimension is not spread over every shuffle partition; merged ranges stay in order.
+    ranged = (df.repartitionByRange(partitions, *order_cols) if partitions else df.repartitionByRange(*order_cols))
+    ranged = ranged.sortWithinPartitions(*order_cols)
     # Each row's partition and index within it are taken in the task that sorted it and are
     # stored with the row, so the written table needs no order to be read back.
     rid = F.monotonically_increasing_id()

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from tarmac.functions.text import as_text
 
-# Hash buckets per column for the first round of the top-k search.
+# Fewest hash buckets per column for the first round of the top-k search (the default is
+# at least the shuffle partition count, so the first round spreads over every task).
 TOP_K_BUCKETS = 64
 
 
@@ -134,13 +135,15 @@ def dependency_violations(counts: DataFrame, count_columns: Sequence[str]) -> Da
 
 
 def top_values(df: DataFrame, k: int = 1000, columns: Sequence[str] | None = None,
-               buckets: int = TOP_K_BUCKETS) -> DataFrame:
+               buckets: int | None = None) -> DataFrame:
     """The k most frequent values per column (as text, nulls left out), ties by value.
 
     Ranked in two rounds: first within (column, hash bucket of the value), keeping each
     bucket's top k, then per column over at most ``buckets`` x k survivors, so a column with
     many distinct values is never sorted in one task.
     """
+    if buckets is None:
+        buckets = max(TOP_K_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     freq = value_frequencies(df, columns).withColumn("_b", F.pmod(F.xxhash64("value"), F.lit(buckets)))
     order = [F.desc("rows"), F.asc("value")]
     first = freq.withColumn("_r", F.row_number().over(Window.partitionBy("column_name", "_b").orderBy(*order)))
