@@ -6,10 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac import domain
-from tarmac.functions import quantize, title_case, trim_spaces
+from tarmac.functions import parse_date_any, quantize, title_case, trim_spaces
 from tarmac.jobs import common
 from tarmac.jobs.oracle import (ALIGNED_EXTRACT_SELECT, BOTH_FEEDS_STAR_SQL, CONFORMED_CTES, PREPARED_ROWS_SQL,
-                                STAR_COUNTS_SELECT, STAR_TABLES_SQL, duck_round5, duck_title)
+                                STAR_COUNTS_SELECT, STAR_TABLES_SQL, duck_date_any, duck_round5, duck_title)
 from tarmac.operators.dedupe import dedupe_by_key
 from tarmac.operators.joins import backfill_id, broadcast_if_small
 from tarmac.operators.sets import merge_members as merge_member_sources
@@ -149,6 +149,12 @@ def title_case_labels(spark: SparkSession, folder: str) -> DataFrame:
     return pairs.withColumn("titled", title_case("raw"))
 
 
+def parse_dates_any_format(spark: SparkSession, folder: str) -> DataFrame:
+    """Each distinct extract date text parsed month/day/year, else year-month-day; null if neither."""
+    texts = common.extract(spark, folder).select(F.col("accident_date").alias("raw_date")).dropna().distinct()
+    return texts.withColumn("parsed", parse_date_any("raw_date"))
+
+
 def round_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct raw coordinate pair with both values rounded half-up to five decimals."""
     pairs = common.reports(spark, folder).select("latitude", "longitude").dropna().distinct()
@@ -227,6 +233,8 @@ LEFT JOIN dim_location l ON f.location_tk = l.location_tk""",
 SELECT {', '.join(map(_q, _CONFORMED))} FROM cr_reports
 UNION ALL SELECT {', '.join(map(_q, _CONFORMED))} FROM cr_extract""",
     "align_source_types": ALIGNED_EXTRACT_SELECT,
+    "parse_dates_any_format": f"SELECT raw_date, {duck_date_any('raw_date')} AS parsed FROM "
+                              "(SELECT DISTINCT accident_date AS raw_date FROM accident_extract WHERE accident_date IS NOT NULL)",
     "union_sources": PREPARED_ROWS_SQL + CONFORMED_CTES + f"""
 SELECT {', '.join(map(_q, domain.PREPARED_COLUMNS))} FROM prepared
 UNION ALL SELECT {', '.join(map(_q, domain.PREPARED_COLUMNS))} FROM aligned_extract""",

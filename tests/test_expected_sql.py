@@ -57,6 +57,7 @@ JOBS = {
     "facts_per_location": star.facts_per_location,
     "conform_sources": star.conform_sources,
     "align_source_types": star.align_source_types,
+    "parse_dates_any_format": star.parse_dates_any_format,
     "union_sources": star.union_sources,
     "round_coordinates": star.round_coordinates,
     "quantize_coordinates": star.quantize_coordinates,
