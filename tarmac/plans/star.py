@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 from tarmac import domain
 from tarmac.functions import parse_date_any, parse_time_of_day, quantize, title_case
 from tarmac.operators.dedupe import dedupe_by_key
-from tarmac.operators.joins import broadcast_if_small
+from tarmac.operators.joins import broadcast_if_small, derive_row_bound
 from tarmac.operators.keys import dense_keys
 from tarmac.operators.sets import union_sources
 from tarmac.plans.cleaning import POSITION
@@ -185,14 +185,13 @@ def number_dimension(name: str, members: DataFrame, offset: int = 0) -> DataFram
     """Members numbered offset+1.. in natural-key order, surrogate key first (hidden keys kept)."""
     spec = DIM_SPECS[name]
     keyed = dense_keys(members, list(spec.order), key=spec.tk)
-    if offset:
-        keyed = keyed.withColumn(spec.tk, F.col(spec.tk) + F.lit(offset))
-    return keyed.select(spec.tk, *members.columns)
+    shifted = keyed.withColumn(spec.tk, F.col(spec.tk) + F.lit(offset)) if offset else keyed
+    return derive_row_bound(shifted.select(spec.tk, *members.columns), keyed)
 
 
 def public(name: str, numbered: DataFrame) -> DataFrame:
     """A dimension with exactly its declared columns."""
-    return numbered.select(*_star(name).names)
+    return derive_row_bound(numbered.select(*_star(name).names), numbered)
 
 
 def with_match_keys(name: str, dim: DataFrame) -> DataFrame:
@@ -224,8 +223,8 @@ def keymaps_of(numbered: dict[str, DataFrame]) -> dict[str, tuple[list[str], Dat
     """For each dimension: the conformed-row columns to match and a (natural key, tk) frame."""
     out = {}
     for name, spec in DIM_SPECS.items():
-        dim = with_match_keys(name, numbered[name])
-        out[spec.tk] = (list(spec.match), dim.select(*spec.match, spec.tk))
+        dim = derive_row_bound(with_match_keys(name, numbered[name]), numbered[name])
+        out[spec.tk] = (list(spec.match), derive_row_bound(dim.select(*spec.match, spec.tk), dim))
     return out
 
 
@@ -237,7 +236,7 @@ def resolve_keys(cr: DataFrame, keymaps: dict[str, tuple[list[str], DataFrame]])
     """
     out = with_location_key(cr)
     for tk, (cols, km) in keymaps.items():
-        renamed = km.select(*[F.col(c).alias(f"_k_{c}") for c in cols], F.col(tk))
+        renamed = derive_row_bound(km.select(*[F.col(c).alias(f"_k_{c}") for c in cols], F.col(tk)), km)
         small = broadcast_if_small(renamed)
         cond = [out[c] == small[f"_k_{c}"] for c in cols]
         out = out.join(small, cond, "left").drop(*[f"_k_{c}" for c in cols])
