@@ -82,8 +82,17 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.02) -> DataFrame:
-    """Estimated distinct non-null values per column from one pass of HyperLogLog++ sketches."""
-    return _per_column(df, {c: F.approx_count_distinct(c, rsd) for c in df.columns}, "estimate")
+    """Estimated distinct non-null values per column from HyperLogLog++ sketches.
+
+    Cells are unpivoted to (column, text) pairs and sketched per column, so each task keeps
+    one small sketch per column and only sketches are shuffled; values compare as their exact
+    text, as in ``distinct_counts``. All-null columns give 0.
+    """
+    cols = list(df.columns)
+    sketched = (unpivot_text(df, cols).groupBy("column_name")
+                .agg(F.approx_count_distinct("value", rsd).alias("estimate")))
+    return (_all_columns(df, cols).join(F.broadcast(sketched), "column_name", "left")
+            .select("column_name", F.coalesce("estimate", F.lit(0)).cast("bigint").alias("estimate")))
 
 
 def distinct_key_count(df: DataFrame, keys: Sequence[str], name: str = "pairs") -> DataFrame:
