@@ -3,14 +3,13 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tarmac import domain
 from tarmac.jobs import common
 from tarmac.plans import cleaning
 from tarmac.session import scratch_path
 from tarmac.sources.tables import read_table, table_path
-from tarmac.streaming.reports import cleaned_from_state, run_to_end
+from tarmac.streaming.reports import cleaned_from_state, run_to_end, running_totals
 
 
 def _consume(spark: SparkSession, folder: str, state: str | None) -> str:
@@ -28,8 +27,7 @@ def stream_clean_reports(spark: SparkSession, folder: str, state: str | None = N
 
 
 def stream_casualties_by_force(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
-    """Running accident and casualty totals per police force over the cleaned report stream."""
+    """Running accident and casualty totals per police force over the cleaned report stream,
+    as of the last micro-batch (kept up to date batch by batch)."""
     root = _consume(spark, folder, state)
-    return (cleaned_from_state(spark, root).groupBy("police_force")
-            .agg(F.count(F.lit(1)).cast("bigint").alias("accidents"),
-                 F.sum("number_of_casualties").cast("bigint").alias("casualties")))
+    return running_totals(spark, root)

@@ -1,39 +1,41 @@
-"""Cleaning report files as they arrive, with restartable progress.
-
-Each micro-batch applies the row-local cleaning steps (pruning, vehicle exclusion, severity
-repair, parsing, incomplete-row removal), drops repeats within the batch and writes the
-survivors as that batch's partition of a state table; rewriting a partition by batch id
-makes a replayed batch harmless, and the stream's checkpoint records which files were done.
-Steps that need the whole input (repeats across batches, authority repairs, conflicting
-coordinates) run over the state table, so a row removed because of a later conflict is gone
-from the result, and late rows are never dropped.
+"""Cleaning report files as they arrive, with restartable progress and running totals.
+
+The stream applies the row-local cleaning steps (pruning, vehicle exclusion, severity repair,
+parsing, incomplete-row removal) and drops repeats with Spark's streaming deduplication, whose
+state store remembers every distinct row, so each micro-batch carries only rows never seen
+before, however late they arrive. Each micro-batch then:
+
+- writes its new rows, authority spellings repaired, as its own partition of the row table;
+- merges a fixed-size summary per coordinate: the smallest and largest area, authority and
+  force seen there, and the coordinate's rows and casualties. Min and max merge exactly and a
+  coordinate whose min and max differ stays in conflict, so the summary never needs the rows;
+- derives the running accident and casualty totals per force from the summary's coordinates
+  that are not in conflict.
+
+Every write is keyed by the batch id (a partition or a version), so a batch replayed after a
+failure rewrites the same output instead of adding to it, and the stream's checkpoint records
+which files were consumed. A row removed because of a later conflict leaves the result as soon
+as the conflict is seen.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tarmac import domain
 from tarmac.functions import parse_date_mdy, parse_time_of_day, replace_values
-from tarmac.operators.dedupe import distinct_rows
 from tarmac.plans import cleaning
-from tarmac.plans.cleaning import POSITION
 
 BATCH = "batch_id"
+VERSION = "version"
+_KEYS = cleaning.LOCATION_KEYS
+_DEPS = cleaning.LOCATION_DEPENDENTS
 
 
-def row_local_cleaning(batch: DataFrame) -> DataFrame:
-    """The cleaning steps that look at one row at a time, then repeats within the batch dropped.
-
-    A row's identity is a 64-bit hash of its file and row index; the smallest identity of a
-    group of repeats is kept.
-    """
-    ident = F.xxhash64(F.col("_file"), F.col("_row"))
-    rows = batch.withColumn(POSITION, ident).drop("_file", "_row")
+def row_local_cleaning(rows: DataFrame) -> DataFrame:
+    """The cleaning steps that look at one row at a time, ending in the 18 cleaned columns."""
     rows = rows.drop(*domain.UNUSED_COLUMNS)
     rows = rows.filter(~F.col("vehicle_type").eqNullSafe(F.lit(domain.OTHER_VEHICLE)))
     rows = rows.withColumns({
@@ -41,8 +43,7 @@ def row_local_cleaning(batch: DataFrame) -> DataFrame:
         "accident_date": parse_date_mdy("accident_date"),
         "time": parse_time_of_day("time"),
     }).withColumnsRenamed(domain.HEADER_RENAMES)
-    rows = rows.dropna(subset=domain.CLEAN_COLUMNS)
-    return distinct_rows(rows, domain.CLEAN_COLUMNS, keep_first=POSITION)
+    return rows.dropna(subset=domain.CLEAN_COLUMNS).select(*domain.CLEAN_COLUMNS)
 
 
 def stream_location(spark: SparkSession, source: str) -> tuple[str, str | None]:
@@ -55,6 +56,69 @@ def stream_location(spark: SparkSession, source: str) -> tuple[str, str | None]:
     return path.getParent().toString(), path.getName()
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def coordinate_summary(rows: DataFrame) -> DataFrame:
+    """Per coordinate: min and max of each dependent column, rows and casualties."""
+    aggs = []
+    for d in _DEPS:
+        aggs += [F.min(d).alias(f"min_{d}"), F.max(d).alias(f"max_{d}")]
+    return rows.groupBy(*_KEYS).agg(*aggs, F.count(F.lit(1)).alias("rows"),
+                                    F.sum("number_of_casualties").cast("bigint").alias("casualties"))
+
+
+def merge_summaries(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Two coordinate summaries merged: mins of mins, maxes of maxes, sums of counts."""
+    aggs = []
+    for d in _DEPS:
+        aggs += [F.min(f"min_{d}").alias(f"min_{d}"), F.max(f"max_{d}").alias(f"max_{d}")]
+    return old.unionByName(new).groupBy(*_KEYS).agg(*aggs, F.sum("rows").alias("rows"),
+                                                     F.sum("casualties").alias("casualties"))
+
+
+def in_conflict() -> F.Column:
+    cond = None
+    for d in _DEPS:
+        c = F.col(f"min_{d}") != F.col(f"max_{d}")
+        cond = c if cond is None else (cond | c)
+    return cond
+
+
+def totals_from_summary(summary: DataFrame) -> DataFrame:
+    """Accidents and casualties per force over the coordinates that are not in conflict."""
+    clean = summary.filter(~in_conflict())
+    return (clean.groupBy(F.col("min_police_force").alias("police_force"))
+            .agg(F.sum("rows").cast("bigint").alias("accidents"), F.sum("casualties").cast("bigint").alias("casualties")))
+
+
+def _latest_version(spark: SparkSession, path: str, before: int | None = None) -> int | None:
+    if not _exists(spark, path):
+        return None
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    versions = []
+    for st in fs.listStatus(hpath):
+        name = st.getPath().getName()
+        if name.startswith(f"{VERSION}="):
+            v = int(name.split("=", 1)[1])
+            if before is None or v < before:
+                versions.append(v)
+    return max(versions) if versions else None
+
+
+def read_summary(spark: SparkSession, state: str, before: int | None = None) -> DataFrame | None:
+    """The coordinate summary as of the latest batch (or the latest one before ``before``)."""
+    v = _latest_version(spark, f"{state}/summary", before)
+    if v is None:
+        return None
+    return spark.read.parquet(f"{state}/summary/{VERSION}={v}")
+
+
 def start_report_stream(spark: SparkSession, source: str, schema: T.StructType, state: str,
                         files_per_batch: int = 1, until_available: bool = True):
     """Start (or resume) the stream from ``source`` into the state folder; returns the query."""
@@ -62,34 +126,49 @@ def start_report_stream(spark: SparkSession, source: str, schema: T.StructType,
     folder, pattern = stream_location(spark, source)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
-    stream = (reader.parquet(folder)
-              .withColumn("_file", F.col("_metadata.file_path")).withColumn("_row", F.col("_metadata.row_index")))
+    else:
+        # Arrivals may be folders of part files (as Spark writes them), so look inside them.
+        reader = reader.option("recursiveFileLookup", "true")
+    new_rows = row_local_cleaning(reader.parquet(folder)).dropDuplicates(domain.CLEAN_COLUMNS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        (row_local_cleaning(batch).withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
+        session = batch.sparkSession
+        rows = batch.withColumn("local_authority", replace_values("local_authority", domain.AUTHORITY_REPAIRS))
+        (rows.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
          .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(f"{state}/rows"))
-
-    writer = stream.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{state}/progress")
+        added = coordinate_summary(session.read.parquet(f"{state}/rows/{BATCH}={batch_id}"))
+        previous = read_summary(session, state, before=batch_id)
+        merged = added if previous is None else merge_summaries(previous, added)
+        merged.write.mode("overwrite").parquet(f"{state}/summary/{VERSION}={batch_id}")
+        summary = session.read.parquet(f"{state}/summary/{VERSION}={batch_id}")
+        totals_from_summary(summary).write.mode("overwrite").parquet(f"{state}/totals/{VERSION}={batch_id}")
+
+    writer = new_rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{state}/progress")
     writer = writer.trigger(availableNow=True) if until_available else writer.trigger(processingTime="1 second")
     return writer.start()
 
 
-def cleaned_from_state(spark: SparkSession, state: str) -> DataFrame:
-    """The 18 cleaned columns over everything the stream has written so far."""
-    rows = spark.read.parquet(f"{state}/rows").drop(BATCH)
-    deduped = distinct_rows(rows, domain.CLEAN_COLUMNS, keep_first=POSITION)
-    repaired = deduped.withColumn("local_authority", replace_values("local_authority", domain.AUTHORITY_REPAIRS))
-    from tarmac.operators.joins import drop_conflicts
-    return drop_conflicts(repaired, cleaning.LOCATION_KEYS, cleaning.LOCATION_DEPENDENTS).select(
-        *domain.CLEAN_COLUMNS, POSITION)
-
-
-def run_to_end(spark: SparkSession, source: str, schema: T.StructType, state: str,
-               files_per_batch: int = 1, on_progress: Callable[[], None] | None = None) -> None:
-    """Consume everything available at ``source`` (resuming from the state's progress)."""
+def run_to_end(spark: SparkSession, source: str, schema: T.StructType, state: str, files_per_batch: int = 1) -> None:
+    """Consume everything available at ``source``, resuming from the state's saved progress."""
     query = start_report_stream(spark, source, schema, state, files_per_batch, until_available=True)
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
-    if on_progress:
-        on_progress()
+
+
+def cleaned_from_state(spark: SparkSession, state: str) -> DataFrame:
+    """The 18 cleaned columns as of the latest batch: every new row, minus conflicting coordinates."""
+    rows = spark.read.parquet(f"{state}/rows").drop(BATCH)
+    summary = read_summary(spark, state)
+    if summary is None:
+        return rows.select(*domain.CLEAN_COLUMNS)
+    conflicts = summary.filter(in_conflict()).select(*_KEYS)
+    return rows.join(conflicts, _KEYS, "left_anti").select(*domain.CLEAN_COLUMNS)
+
+
+def running_totals(spark: SparkSession, state: str) -> DataFrame:
+    """Accidents and casualties per force as of the latest batch."""
+    v = _latest_version(spark, f"{state}/totals")
+    if v is None:
+        return spark.createDataFrame([], "police_force string, accidents bigint, casualties bigint")
+    return spark.read.parquet(f"{state}/totals/{VERSION}={v}")

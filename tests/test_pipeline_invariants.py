@@ -140,14 +140,32 @@ def test_stream_restarts_without_losing_or_repeating_rows(spark, data_dir):
     state = scratch_path(spark, "stream-state")
     # The reports arrive as three files; the stream is run after each arrives, resuming each time.
     parts = raw.withColumn("_part", F.col("_metadata.row_index") % 3)
+    from tarmac.streaming.reports import run_to_end, running_totals
+    batch = common.cleaned(spark, path)
     for i in range(3):
         parts.filter(F.col("_part") == i).drop("_part").coalesce(1).write.parquet(f"{source}/part{i}.parquet")
-        from tarmac.streaming.reports import run_to_end
         run_to_end(spark, source, raw.schema, state)
-    got = streams.stream_clean_reports(spark, path, state=state)
+        # After each arrival the running totals equal the batch totals over the files so far.
+        so_far = common.cleaning.clean_stages(
+            spark.read.parquet(*[f"{source}/part{j}.parquet" for j in range(i + 1)]).withColumn(
+                "_pos", F.monotonically_increasing_id())).conflicts_removed
+        want = {r.police_force: (r.a, r.c) for r in so_far.groupBy("police_force").agg(
+            F.count(F.lit(1)).alias("a"), F.sum("number_of_casualties").alias("c")).collect()}
+        assert {r.police_force: (r.accidents, r.casualties) for r in running_totals(spark, state).collect()} == want
+    from tarmac.plans.cleaning import enrich
+    from tarmac.streaming.reports import cleaned_from_state
+    got = enrich(cleaned_from_state(spark, state), common.catalog(spark, path))
     assert _multiset(got, domain.PREPARED_COLUMNS) == _multiset(common.prepared(spark, path), domain.PREPARED_COLUMNS)
-    totals = {r.police_force: (r.accidents, r.casualties)
-              for r in streams.stream_casualties_by_force(spark, path, state=state).collect()}
+    totals = {r.police_force: (r.accidents, r.casualties) for r in running_totals(spark, state).collect()}
+    assert totals == {r.police_force: (r.a, r.c) for r in batch.groupBy("police_force").agg(
+        F.count(F.lit(1)).alias("a"), F.sum("number_of_casualties").alias("c")).collect()}
+
+
+def test_stream_jobs_equal_the_batch_results(spark, data_dir):
+    path = str(data_dir / "odd")
+    got = streams.stream_clean_reports(spark, path)
+    assert _multiset(got, domain.PREPARED_COLUMNS) == _multiset(common.prepared(spark, path), domain.PREPARED_COLUMNS)
+    totals = {r.police_force: (r.accidents, r.casualties) for r in streams.stream_casualties_by_force(spark, path).collect()}
     batch = common.cleaned(spark, path).groupBy("police_force").agg(F.count(F.lit(1)).alias("a"),
                                                                    F.sum("number_of_casualties").alias("c"))
     assert totals == {r.police_force: (r.a, r.c) for r in batch.collect()}
