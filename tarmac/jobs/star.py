@@ -16,6 +16,7 @@ from tarmac.operators.sets import merge_members as merge_member_sources
 from tarmac.operators.sets import union_sources as union_frames
 from tarmac.plans import star as plan
 from tarmac.plans.cleaning import POSITION
+from tarmac.sources.tables import read_table
 
 
 def star_of(spark: SparkSession, folder: str, with_extract: bool = False) -> plan.Star:
@@ -157,14 +158,14 @@ def parse_dates_any_format(spark: SparkSession, folder: str) -> DataFrame:
 
 def round_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct raw coordinate pair with both values rounded half-up to five decimals."""
-    pairs = common.reports(spark, folder).select("latitude", "longitude").dropna().distinct()
+    pairs = read_table(spark, folder, "accident_reports").select("latitude", "longitude").dropna().distinct()
     return pairs.select("latitude", "longitude", F.round("latitude", 5).alias("lat5"),
                         F.round("longitude", 5).alias("lon5"))
 
 
 def quantize_coordinates(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct raw coordinate pair with exact decimal(10,5) keys."""
-    pairs = common.reports(spark, folder).select("latitude", "longitude").dropna().distinct()
+    pairs = read_table(spark, folder, "accident_reports").select("latitude", "longitude").dropna().distinct()
     return pairs.select("latitude", "longitude", quantize("latitude").alias("lat_key"),
                         quantize("longitude").alias("lon_key"))
 
