@@ -15,16 +15,23 @@ from tarmac import domain
 from tarmac.plans import cleaning
 from tarmac.plans.cleaning import POSITION
 from tarmac.plans.star import conform_sources
-from tarmac.session import materialise
+from tarmac.session import materialise, release_scratch
 from tarmac.sources.tables import read_positioned, read_table
 
 _MEMO: dict[tuple[str, str, str], DataFrame] = {}
 
 
 def forget() -> None:
+    """Drop the memoised frames (they read from scratch folders that may be released)."""
     _MEMO.clear()
 
 
+def release(spark: SparkSession) -> list[str]:
+    """Forget memoised frames and delete the scratch folders this process wrote for the session."""
+    forget()
+    return release_scratch(spark)
+
+
 def _memo(spark: SparkSession, folder: str, what: str, build) -> DataFrame:
     key = (spark.sparkContext.applicationId, os.path.abspath(folder), what)
     if key not in _MEMO:

@@ -60,10 +60,33 @@ def checkpoint_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir()
 
 
+# Scratch folders this process created, per application, so they can be released later.
+_CREATED: dict[str, list[str]] = {}
+
+
 def scratch_path(spark: SparkSession, name: str) -> str:
     """A new, unique folder path under the checkpoint folder for one run's written tables."""
     base = checkpoint_dir(spark).rstrip("/")
-    return f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+    path = f"{base}/{name}-{uuid.uuid4().hex[:12]}"
+    _CREATED.setdefault(spark.sparkContext.applicationId, []).append(path)
+    return path
+
+
+def release_scratch(spark: SparkSession) -> list[str]:
+    """Delete the scratch folders this process created for the session; nothing else.
+
+    Frames read from them (for example memoised prepared rows) must not be used afterwards.
+    """
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    removed = []
+    for path in _CREATED.pop(spark.sparkContext.applicationId, []):
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        fs = hpath.getFileSystem(conf)
+        if fs.exists(hpath):
+            fs.delete(hpath, True)
+            removed.append(path)
+    return removed
 
 
 def materialise(df: DataFrame, name: str = "stage") -> DataFrame:

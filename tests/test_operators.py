@@ -196,3 +196,17 @@ def test_strict_date_parsing_raises_on_bad_text(spark):
     with pytest.raises(Exception):
         df.select(parse_date_strict("d")).collect()
     assert df.limit(1).select(parse_date_strict("d")).first()[0].isoformat() == "2021-01-05"
+
+
+def test_release_removes_only_the_runs_own_folders(spark, tmp_path):
+    from tarmac.jobs.common import release
+    from tarmac.session import materialise, release_scratch, scratch_path
+    keep = tmp_path / "keep"
+    keep.mkdir()
+    made = materialise(spark.range(3), "release-test")
+    path = made.inputFiles()[0].rsplit("/", 1)[0]
+    removed = release(spark)
+    assert any(path.endswith(p.rsplit("/", 1)[-1]) for p in removed)
+    assert keep.exists()
+    assert release_scratch(spark) == []
+    assert scratch_path(spark, "x")
