@@ -11,7 +11,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tarmac import domain
 from tarmac.plans import cleaning
 from tarmac.plans.cleaning import POSITION
 from tarmac.plans.star import conform_sources
@@ -86,7 +85,3 @@ def conformed(spark: SparkSession, folder: str, with_extract: bool = False) -> D
         rows = prepared(spark, folder).drop("portion")
         return materialise(conform_sources(rows, extract(spark, folder) if with_extract else None))
     return _memo(spark, folder, what, build)
-
-
-def prepared_columns(df: DataFrame) -> DataFrame:
-    return df.select(*domain.PREPARED_COLUMNS)

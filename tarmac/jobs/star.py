@@ -74,7 +74,7 @@ def integrate_extract_feed(spark: SparkSession, folder: str) -> DataFrame:
 def resolve_dimension_keys(spark: SparkSession, folder: str) -> DataFrame:
     """How many conformed rows of both feeds find each dimension's member."""
     star = star_of(spark, folder, with_extract=True)
-    return plan.dimension_hits(common.conformed(spark, folder, True), star.keymaps, spark)
+    return plan.dimension_hits(common.conformed(spark, folder, True), star.keymaps)
 
 
 def conform_sources(spark: SparkSession, folder: str) -> DataFrame:

@@ -74,11 +74,6 @@ def cast_columns(df: DataFrame, types: Mapping[str, str], strict: bool = False)
     return df.select(*out)
 
 
-def with_columns_in_order(df: DataFrame, exprs: Mapping[str, Column], order: Sequence[str]) -> DataFrame:
-    """Build a frame whose columns are ``order``, taking each from ``exprs`` or the input."""
-    return df.select(*[(exprs[c] if c in exprs else F.col(c)).alias(c) for c in order])
-
-
 def sort_rows(df: DataFrame, columns: Sequence[str], nulls_last: bool = True) -> DataFrame:
     """Sort ascending on the columns; nulls go last by default (Spark alone puts them first)."""
     return df.orderBy(*[F.col(c).asc_nulls_last() if nulls_last else F.col(c).asc_nulls_first() for c in columns])

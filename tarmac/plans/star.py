@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -261,7 +261,7 @@ def build_star(cr: DataFrame, catalog: DataFrame, countries: DataFrame) -> Star:
     return Star({**dims, "fact_accident": fact}, keymaps)
 
 
-def dimension_hits(cr: DataFrame, keymaps: dict[str, tuple[list[str], DataFrame]], spark: SparkSession) -> DataFrame:
+def dimension_hits(cr: DataFrame, keymaps: dict[str, tuple[list[str], DataFrame]]) -> DataFrame:
     """Per dimension: conformed rows whose natural key finds a member, and rows that miss."""
     resolved = resolve_keys(cr, keymaps)
     names = {"time_tk": "time", "location_tk": "location", "conditions_tk": "conditions",

@@ -210,3 +210,30 @@ def test_release_removes_only_the_runs_own_folders(spark, tmp_path):
     assert keep.exists()
     assert release_scratch(spark) == []
     assert scratch_path(spark, "x")
+
+
+def test_projection_casts_and_dependency_violations(spark):
+    from tarmac.operators.columns import cast_columns, project_columns
+    from tarmac.operators.profiling import dependency_violations, grouped_distinct_counts
+    df = spark.createDataFrame([("1", "a"), ("x", "b"), (None, "c")], "n string, s string")
+    assert [r.n for r in cast_columns(df, {"n": "int"}).collect()] == [1, None, None]
+    assert project_columns(df, {"s": "label", "n": "number"}).columns == ["label", "number"]
+    rows = spark.createDataFrame([(1, "Urban", "A"), (1, "Rural", "A"), (2, "Urban", "B"), (2, None, "B"),
+                                  (None, "Urban", "C")], "k int, area string, force string")
+    counts = grouped_distinct_counts(rows, ["k"], ["area", "force"])
+    assert sorted(tuple(r) for r in counts.collect()) == [(1, 2, 1), (2, 1, 1)]
+    assert [r.k for r in dependency_violations(counts, ["n_area", "n_force"]).collect()] == [1]
+
+
+def test_catalog_tables_follow_the_declared_model(spark):
+    from tarmac.plans.model import STAR, load_order
+    from tarmac.sources.warehouse import create_catalog_tables, drop_catalog_tables
+    spark.sql("CREATE DATABASE IF NOT EXISTS model_test")
+    created = create_catalog_tables(spark, STAR, "model_test")
+    assert sorted(created) == sorted(t.name for t in STAR)
+    fact = spark.table("model_test.fact_accident")
+    assert fact.columns == [c.name for c in STAR[-1].columns] and fact.count() == 0
+    assert create_catalog_tables(spark, STAR, "model_test") == []
+    assert load_order(STAR)[-1] == "fact_accident"
+    drop_catalog_tables(spark, STAR, "model_test")
+    assert not spark.catalog.tableExists("model_test.dim_time")
