@@ -8,10 +8,13 @@ from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-# Largest lookup, in rows, that is broadcast to every task; beyond it the join shuffles both
-# sides and adaptive execution handles skewed keys.
+# Largest lookup that is broadcast to every task, in rows and in estimated bytes (rows times
+# the schema's default row width); beyond it the join shuffles both sides and adaptive
+# execution handles skewed keys.
 BROADCAST_ROW_LIMIT = 1_000_000
+BROADCAST_BYTE_LIMIT = 256 * 1024 * 1024
 
 
 # Known upper bounds on the rows of materialised frames, so size checks need no extra job.
@@ -31,13 +34,34 @@ def derive_row_bound(derived: DataFrame, source: DataFrame) -> DataFrame:
     return derived
 
 
+def _value_width(t: T.DataType) -> int:
+    """Estimated bytes of one value (Spark's own estimates: 20 for text, 8 for longs)."""
+    if isinstance(t, (T.StringType, T.BinaryType)):
+        return 20
+    if isinstance(t, (T.ByteType, T.BooleanType)):
+        return 1
+    if isinstance(t, T.ShortType):
+        return 2
+    if isinstance(t, (T.IntegerType, T.FloatType, T.DateType)):
+        return 4
+    if isinstance(t, T.DecimalType):
+        return 8 if t.precision <= 18 else 16
+    if isinstance(t, T.StructType):
+        return sum(_value_width(f.dataType) for f in t.fields)
+    if isinstance(t, (T.ArrayType, T.MapType)):
+        return 100
+    return 8
+
+
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only when the table is checked to hold at most ``max_rows`` rows.
 
-    A recorded bound answers the check at once; otherwise it reads at most ``max_rows + 1``
-    rows. Above the bound the table is returned unhinted, so the planner shuffles it (or
+    The row bound is lowered so the estimated size stays under ``BROADCAST_BYTE_LIMIT``. A
+    recorded bound answers the check at once; otherwise it reads at most ``max_rows + 1`` rows. Above the bound the table is returned unhinted, so the planner shuffles it (or
     adaptive execution broadcasts it if it measures small at run time).
     """
+    width = max(1, sum(_value_width(f.dataType) for f in df.schema.fields))
+    max_rows = min(max_rows, BROADCAST_BYTE_LIMIT // width)
     bound = _ROW_BOUNDS.get(df)
     if bound is None:
         bound = df.limit(max_rows + 1).count()
