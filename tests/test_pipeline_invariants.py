@@ -238,3 +238,46 @@ def test_etl_can_extract_from_a_database(spark, data_dir):
     for name in ["dim_location", "dim_time", "fact_accident"]:
         loaded = spark.read.parquet(f"{target}/{name}")
         assert _multiset(loaded, loaded.columns) == _multiset(built.tables[name], loaded.columns), name
+
+
+def test_header_names_are_normalised(spark, data_dir):
+    got = {r.raw_name: r.clean_name for r in profiling.normalize_headers(spark, str(data_dir / "sf0.001")).collect()}
+    assert got["local_authority_district"] == "local_authority"
+    assert all(v == k for k, v in got.items() if k != "local_authority_district")
+    assert len(got) == 21
+
+
+@pytest.mark.parametrize("folder", FOLDERS)
+def test_column_rules_match_a_brute_force_count(spark, data_dir, folder):
+    path = str(data_dir / folder)
+    rules = {(r.table_name, r.column_name): (r.nulls, r.too_long)
+             for r in normalised.check_column_rules(spark, path).collect()}
+    tables = normalised.model_of(spark, path).tables
+    authorities = tables["local_authority"].toPandas()
+    assert rules[("local_authority", "name")] == (0, int((authorities["name"].str.len() > 75).sum()))
+    vehicles = tables["vehicle_type"].toPandas()
+    assert rules[("vehicle_type", "wheels")][0] == int(vehicles["wheels"].isna().sum())
+    assert rules[("vehicle_type", "category_fk")] == (0, 0)
+    location = star.star_of(spark, path).tables["dim_location"].toPandas()
+    assert rules[("dim_location", "local_authority")] == (0, int((location["local_authority"].str.len() > 75).sum()))
+    assert rules[("dim_location", "date_to")] == (0, 0)
+
+
+def test_encoded_ids_decode_to_the_portion(spark, data_dir):
+    path = str(data_dir / "odd")
+    m = normalised.model_of(spark, path)
+    encoded = normalised.encode_foreign_keys(spark, path)
+    t = m.tables
+    decoded = (encoded
+               .join(t["accident_date"].withColumnRenamed("id", "accident_date_fk"), "accident_date_fk", "left")
+               .join(t["day_of_week"].withColumnRenamed("id", "day_of_week_fk"), "day_of_week_fk", "left")
+               .join(t["local_authority"].withColumnRenamed("id", "local_authority_fk")
+                     .withColumnRenamed("name", "local_authority"), "local_authority_fk", "left")
+               .join(t["light_conditions"].withColumnRenamed("id", "light_conditions_fk")
+                     .withColumnRenamed("name", "light_conditions"), "light_conditions_fk", "left")
+               .join(t["vehicle_type"].withColumnRenamed("id", "vehicle_type_fk")
+                     .withColumnRenamed("name", "vehicle_type"), "vehicle_type_fk", "left"))
+    cols = ["date", "day_of_week", "local_authority", "light_conditions", "vehicle_type", "latitude",
+            "number_of_casualties"]
+    p80 = common.portion(spark, path, 80).withColumnRenamed("accident_date", "date")
+    assert _multiset(decoded, cols) == _multiset(p80, cols)
