@@ -10,6 +10,8 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tarmac.session import run_concurrently
+
 
 def _exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
@@ -32,16 +34,15 @@ def load_tables(spark: SparkSession, root: str, tables: Mapping[str, DataFrame],
     present = existing_tables(spark, root, order)
     if present and not overwrite:
         raise RuntimeError(f"target already holds {present}; pass overwrite=True to replace them")
-    written = []
-    for i, name in enumerate(order, start=1):
-        df = tables[name]
-        writer = df.write.mode("overwrite")
+    for name in order:
+        writer = tables[name].write.mode("overwrite")
         if partition_by and name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(table_location(root, name))
-        rows = spark.read.parquet(table_location(root, name)).count()
-        written.append((i, name, rows))
-    return written
+    # Rows are counted from what landed, all tables at once, once every write has finished.
+    counts = run_concurrently({name: (lambda n=name: spark.read.parquet(table_location(root, n)).count())
+                               for name in order})
+    return [(i, name, counts[name]) for i, name in enumerate(order, start=1)]
 
 
 def read_warehouse_table(spark: SparkSession, root: str, name: str) -> DataFrame:
