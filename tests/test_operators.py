@@ -237,3 +237,21 @@ def test_catalog_tables_follow_the_declared_model(spark):
     assert load_order(STAR)[-1] == "fact_accident"
     drop_catalog_tables(spark, STAR, "model_test")
     assert not spark.catalog.tableExists("model_test.dim_time")
+
+
+def test_reconcile_counts_copies_without_expanding_them_first(spark):
+    left = spark.createDataFrame([(1, 1.0)] * 5 + [(1, 2.0)] * 2 + [(2, 5.0)], "k int, x double")
+    right = spark.createDataFrame([(1, 1.000001)] * 3 + [(1, 2.0)] + [(1, 9.0)] + [(3, 5.0)], "k int, x double")
+    got = collections.Counter(tuple(r) for r in reconcile_tables(left, right, 1e-5).collect())
+    # One (1, 2.0) pair cancels exactly. Left copies left in order: 1.0 x5, 2.0; right: 1.000001 x3,
+    # 9.0. Copies 1-3 pair within the tolerance, copy 4 (1.0 against 9.0) does not, and copies 5
+    # and 6 have no partner.
+    assert got == collections.Counter({("left_only", 1, 1.0): 2, ("left_only", 1, 2.0): 1, ("left_only", 2, 5.0): 1,
+                                       ("right_only", 1, 9.0): 1, ("right_only", 3, 5.0): 1})
+
+
+def test_replicate_spreads_large_counts(spark):
+    from tarmac.operators.sets import replicate
+    df = spark.createDataFrame([("a", 7), ("b", 0), ("c", 2)], "v string, n long")
+    got = collections.Counter(r.v for r in replicate(df, "n", chunk=3).collect())
+    assert got == collections.Counter({"a": 7, "c": 2})
