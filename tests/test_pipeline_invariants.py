@@ -281,3 +281,29 @@ def test_encoded_ids_decode_to_the_portion(spark, data_dir):
             "number_of_casualties"]
     p80 = common.portion(spark, path, 80).withColumnRenamed("accident_date", "date")
     assert _multiset(decoded, cols) == _multiset(p80, cols)
+
+
+def test_a_stopped_append_resumes_without_duplicate_facts(spark, data_dir, monkeypatch):
+    from tarmac.plans import star as star_plan
+    path = str(data_dir / "odd")
+    root = scratch_path(spark, "append-stop")
+    real = star_plan.build_fact
+    stopped = {"done": False}
+
+    def failing_once(resolved, offset=0):
+        if offset and not stopped["done"]:
+            stopped["done"] = True
+            raise RuntimeError("stopped while adding facts")
+        return real(resolved, offset)
+
+    monkeypatch.setattr(star_plan, "build_fact", failing_once)
+    with pytest.raises(RuntimeError):
+        warehouse.append_extract_to_star(spark, path, root=root)
+    report = {r.table_name: r for r in warehouse.append_extract_to_star(spark, path, root=root).collect()}
+    facts = spark.read.parquet(f"{root}/fact_accident")
+    assert facts.count() == common.prepared(spark, path).count() + common.extract(spark, path).count()
+    assert report["fact_accident"].rows_added == common.extract(spark, path).count()
+    keys = sorted(r[0] for r in facts.select("accidents_tk").collect())
+    assert keys == list(range(1, len(keys) + 1))
+    integrated = {r.table_name: r.row_count for r in star.integrate_extract_feed(spark, path).collect()}
+    assert {t: r.rows_after for t, r in report.items()} == integrated
