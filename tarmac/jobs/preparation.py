@@ -153,13 +153,13 @@ def enrich_accidents(spark: SparkSession, folder: str) -> DataFrame:
 def prepare_accidents(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
     """Prepared rows with their portion; the 80 and 20 portions are written as headed CSV files.
 
-    The files go to ``out`` (a new folder under the checkpoint folder by default) as
-    ``<out>/portion80`` and ``<out>/portion20``, dates as yyyy-MM-dd and times as HH:mm:ss.
+    Both portions are written in one pass to ``out`` (a new folder under the checkpoint folder
+    by default), as ``<out>/portion=80`` and ``<out>/portion=20``, dates as yyyy-MM-dd and times
+    as HH:mm:ss.
     """
     rows = common.prepared(spark, folder)
     target = out or scratch_path(spark, "prepared")
-    write_csv(rows.filter(F.col("portion") == 80).select(*domain.PREPARED_COLUMNS), f"{target}/portion80")
-    write_csv(rows.filter(F.col("portion") == 20).select(*domain.PREPARED_COLUMNS), f"{target}/portion20")
+    write_csv(rows.select(*domain.PREPARED_COLUMNS, "portion"), target, partition_by=["portion"])
     return rows.select(*domain.PREPARED_COLUMNS, F.col("portion").cast("int"))
 
 

@@ -17,9 +17,15 @@ _COMMON = {"header": "true", "quote": '"', "escape": '"', "sep": ",",
            "dateFormat": "yyyy-MM-dd", "multiLine": "true"}
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Write a headed file set; nulls become empty cells and empty strings a quoted ""."""
-    df.write.mode(mode).options(**_COMMON).csv(path)
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
+    """Write a headed file set (one folder per value of ``partition_by``, if given).
+
+    Nulls become empty cells and empty strings a quoted "".
+    """
+    writer = df.write.mode(mode).options(**_COMMON)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str,

@@ -222,8 +222,8 @@ def test_prepare_writes_both_portions(spark, data_dir):
     out = scratch_path(spark, "prepared-test")
     rows = preparation.prepare_accidents(spark, path, out=out)
     from tarmac.sources.delimited import read_csv
-    p80 = read_csv(spark, f"{out}/portion80", domain.PREPARED_DDL, domain.NULL_TOKENS)
-    p20 = read_csv(spark, f"{out}/portion20", domain.PREPARED_DDL, domain.NULL_TOKENS)
+    p80 = read_csv(spark, f"{out}/portion=80", domain.PREPARED_DDL, domain.NULL_TOKENS)
+    p20 = read_csv(spark, f"{out}/portion=20", domain.PREPARED_DDL, domain.NULL_TOKENS)
     assert _multiset(p80, domain.PREPARED_COLUMNS) == _multiset(rows.filter("portion = 80"), domain.PREPARED_COLUMNS)
     assert _multiset(p20, domain.PREPARED_COLUMNS) == _multiset(rows.filter("portion = 20"), domain.PREPARED_COLUMNS)
 
