@@ -255,3 +255,18 @@ def test_replicate_spreads_large_counts(spark):
     df = spark.createDataFrame([("a", 7), ("b", 0), ("c", 2)], "v string, n long")
     got = collections.Counter(r.v for r in replicate(df, "n", chunk=3).collect())
     assert got == collections.Counter({"a": 7, "c": 2})
+
+
+def test_stored_positions_span_several_files(spark):
+    from tarmac.operators.keys import with_stored_position
+    from tarmac.session import scratch_path
+    target = scratch_path(spark, "positions")
+    spark.range(0, 10, 1, 3).withColumn("v", F.col("id") * 10).write.parquet(target)
+    df = spark.read.parquet(target)
+    assert len(df.inputFiles()) == 3
+    where = spark.read.parquet(target).select("v", F.col("_metadata.file_path").alias("f"),
+                                              F.col("_metadata.row_index").alias("r"))
+    rows = with_stored_position(df, "pos").join(where, "v").collect()
+    assert sorted(r.pos for r in rows) == list(range(1, 11))
+    by_file = sorted(rows, key=lambda r: (r.f, r.r))
+    assert [r.pos for r in by_file] == list(range(1, 11))
