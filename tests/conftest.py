@@ -17,6 +17,8 @@ from tarmac.session import local_session
 def spark():
     session = local_session("*", shuffle_partitions=8)
     yield session
+    from tarmac.jobs.common import release
+    release(session)
     session.stop()
 
 
