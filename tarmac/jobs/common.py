@@ -31,7 +31,8 @@ def release(spark: SparkSession) -> list[str]:
     return release_scratch(spark)
 
 
-def _memo(spark: SparkSession, folder: str, what: str, build) -> DataFrame:
+def memo(spark: SparkSession, folder: str, what: str, build) -> DataFrame:
+    """``build()`` once per session, folder and name; later calls get the same (materialised) result."""
     key = (spark.sparkContext.applicationId, os.path.abspath(folder), what)
     if key not in _MEMO:
         _MEMO[key] = build()
@@ -62,7 +63,7 @@ def stages(spark: SparkSession, folder: str) -> cleaning.CleaningStages:
 
 def cleaned(spark: SparkSession, folder: str) -> DataFrame:
     """The 18 cleaned columns plus position, materialised."""
-    return _memo(spark, folder, "cleaned", lambda: materialise(stages(spark, folder).conflicts_removed))
+    return memo(spark, folder, "cleaned", lambda: materialise(stages(spark, folder).conflicts_removed))
 
 
 def prepared(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,7 +71,7 @@ def prepared(spark: SparkSession, folder: str) -> DataFrame:
     def build():
         enriched = materialise(cleaning.enrich(cleaned(spark, folder), catalog(spark, folder)))
         return materialise(cleaning.split_portions(enriched))
-    return _memo(spark, folder, "prepared", build)
+    return memo(spark, folder, "prepared", build)
 
 
 def portion(spark: SparkSession, folder: str, which: int) -> DataFrame:
@@ -84,4 +85,4 @@ def conformed(spark: SparkSession, folder: str, with_extract: bool = False) -> D
     def build():
         rows = prepared(spark, folder).drop("portion")
         return materialise(conform_sources(rows, extract(spark, folder) if with_extract else None))
-    return _memo(spark, folder, what, build)
+    return memo(spark, folder, what, build)

@@ -20,7 +20,7 @@ from tarmac.sources.tables import read_table
 
 def model_of(spark: SparkSession, folder: str) -> plan.Normalised:
     """The sixteen tables of the 80 percent portion, memoised per session and folder."""
-    return common._memo(spark, folder, "normalised", lambda: plan.normalise(
+    return common.memo(spark, folder, "normalised", lambda: plan.normalise(
         spark, common.portion(spark, folder, 80), common.countries(spark, folder)))
 
 

@@ -22,7 +22,7 @@ from tarmac.sources.tables import read_table
 def star_of(spark: SparkSession, folder: str, with_extract: bool = False) -> plan.Star:
     """The star built from the conformed rows (of the reports, or of both feeds), memoised."""
     what = "star+extract" if with_extract else "star"
-    return common._memo(spark, folder, what, lambda: plan.build_star(
+    return common.memo(spark, folder, what, lambda: plan.build_star(
         common.conformed(spark, folder, with_extract), common.catalog(spark, folder), common.countries(spark, folder)))
 
 
