@@ -270,3 +270,19 @@ def test_stored_positions_span_several_files(spark):
     assert sorted(r.pos for r in rows) == list(range(1, 11))
     by_file = sorted(rows, key=lambda r: (r.f, r.r))
     assert [r.pos for r in by_file] == list(range(1, 11))
+
+
+def test_broadcasts_only_under_both_bounds(spark, monkeypatch):
+    from tarmac.operators import joins
+    small = spark.range(10).selectExpr("id", "cast(id as string) s")
+
+    def hinted(df):
+        return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
+
+    assert hinted(joins.broadcast_if_small(small))
+    assert not hinted(joins.broadcast_if_small(small, max_rows=5))
+    monkeypatch.setattr(joins, "BROADCAST_BYTE_LIMIT", 100)
+    assert not hinted(joins.broadcast_if_small(small))
+    bounded = joins.note_row_bound(spark.range(3), 3)
+    monkeypatch.setattr(joins, "BROADCAST_BYTE_LIMIT", 256 * 1024 * 1024)
+    assert hinted(joins.broadcast_if_small(bounded))
