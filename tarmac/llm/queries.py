@@ -6,7 +6,10 @@ Every job is a function ``(spark, folder) -> DataFrame`` and reads ``<folder>/do
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tarmac.llm.common_lines import kept_text, text_lines, with_keep_bitmaps
+from tarmac.llm.fingerprints import fingerprint, fingerprint_text, likeness, with_next_text
 from tarmac.llm.near_duplicates import near_duplicate_groups
 from tarmac.sources.tables import read_table
 
@@ -14,3 +17,30 @@ from tarmac.sources.tables import read_table
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share at least 75 percent of their five-word shingles."""
     return near_duplicate_groups(read_table(spark, folder, "documents"))
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of every document and of an edited version that ends like the next document begins.
+
+    The edit replaces the last quarter of the text; the likeness of both versions, and that of the
+    document and its successor, show how far a fingerprint tells edits from other texts.
+    """
+    length = F.length("text")
+    quarter = F.floor(length / 4).cast("int")
+    edited = F.concat(F.expr("substring(text, 1, length(text) - cast(floor(length(text) / 4) as int))"),
+                      F.substring("next_text", F.lit(1), quarter))
+    rows = (with_next_text(read_table(spark, folder, "documents")).withColumn("edited", edited)
+            .withColumn("edited_sums", fingerprint(F.col("edited"))))
+    return rows.select(
+        "doc_id", length.cast("bigint").alias("n_chars"), F.sha2("edited", 256).alias("edited_sha256"),
+        fingerprint_text(F.col("sums")).alias("fingerprint"),
+        fingerprint_text(F.col("edited_sums")).alias("edited_fingerprint"),
+        likeness(F.col("sums"), F.col("edited_sums")).alias("near_edited"),
+        likeness(F.col("sums"), F.col("next_sums")).alias("near_next"))
+
+
+def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how many lines it has, how many go because ten documents share them, and a digest of the rest."""
+    docs = with_keep_bitmaps(read_table(spark, folder, "documents").select("doc_id", "text"))
+    return docs.select("doc_id", F.size(text_lines(F.col("text"))).cast("bigint").alias("n_lines"), "n_dropped",
+                       F.sha2(kept_text(F.col("text"), F.col("keep_bitmap")), 256).alias("kept_sha256"))
