@@ -5,12 +5,18 @@ Every job is a function ``(spark, folder) -> DataFrame`` and reads ``<folder>/do
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.common_lines import kept_text, text_lines, with_keep_bitmaps
 from tarmac.llm.fingerprints import fingerprint, fingerprint_text, likeness, with_next_text
 from tarmac.llm.near_duplicates import near_duplicate_groups
+from tarmac.llm.secrets import scan_secrets
+from tarmac.llm.token_files import read_token_files, write_token_files
+from tarmac.session import scratch_path
 from tarmac.sources.tables import read_table
 
 
@@ -44,3 +50,21 @@ def common_line_removal(spark: SparkSession, folder: str) -> DataFrame:
     docs = with_keep_bitmaps(read_table(spark, folder, "documents").select("doc_id", "text"))
     return docs.select("doc_id", F.size(text_lines(F.col("text"))).cast("bigint").alias("n_lines"), "n_dropped",
                        F.sha2(kept_text(F.col("text"), F.col("keep_bitmap")), 256).alias("kept_sha256"))
+
+
+def secret_scan(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Credentials in every document; ``tokenizers`` is the folder of vocabularies, by default TOKENIZER_DIR."""
+    ranks = vocabulary_file("byte_bpe_50k.tiktoken", tokenizers)
+    return scan_secrets(read_table(spark, folder, "documents"), ranks)
+
+
+def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each document's token ids lie in the corpus, read back from the files written for it."""
+    path = scratch_path(spark, "token-files")
+    write_token_files(read_table(spark, folder, "documents"), vocabulary_file("byte_bpe_50k.json", tokenizers).decode(), path)
+    return read_token_files(spark, path)
+
+
+def vocabulary_file(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file, read by the driver and sent along with the tasks."""
+    return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_bytes()
