@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.common_lines import kept_text, text_lines, with_keep_bitmaps
+from tarmac.llm.decontamination import find_benchmark_passages
 from tarmac.llm.fingerprints import fingerprint, fingerprint_text, likeness, with_next_text
 from tarmac.llm.near_duplicates import near_duplicate_groups
 from tarmac.llm.secrets import scan_secrets
@@ -68,3 +69,8 @@ def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None)
 def vocabulary_file(name: str, folder: str | None = None) -> bytes:
     """A tokenizer's file, read by the driver and sent along with the tasks."""
     return (Path(folder or os.environ["TOKENIZER_DIR"]) / name).read_bytes()
+
+
+def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold items of the ``benchmark`` table, whole or cut up, with the share found."""
+    return find_benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))

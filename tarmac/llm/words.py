@@ -39,7 +39,7 @@ _VALUES, _INSIDE = _byte_tables()
 _POWERS = np.ones((2, 1), dtype=np.uint64)
 
 
-def _powers(n: int) -> np.ndarray:
+def base_powers(n: int) -> np.ndarray:
     """Powers 0..n of the base and of its inverse, kept for the next call."""
     global _POWERS
     if _POWERS.shape[1] <= n:
@@ -80,7 +80,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     stop[edges] = True
     stops = np.append(np.flatnonzero(stop), len(data))
     ends = stops[np.searchsorted(stops, starts, side="right")]
-    powers = _powers(len(data))
+    powers = base_powers(len(data))
     sums = np.zeros(len(data) + 1, dtype=np.uint64)
     np.cumsum(_VALUES[data] * powers[0, :len(data)], out=sums[1:])
     hashes = (sums[ends] - sums[starts]) * powers[1, starts]
