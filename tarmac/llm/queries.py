@@ -15,6 +15,7 @@ from tarmac.llm.common_lines import kept_text, text_lines, with_keep_bitmaps
 from tarmac.llm.decontamination import find_benchmark_passages
 from tarmac.llm.fingerprints import fingerprint, fingerprint_text, likeness, with_next_text
 from tarmac.llm.near_duplicates import near_duplicate_groups
+from tarmac.llm.passages import repeated_passages
 from tarmac.llm.secrets import scan_secrets
 from tarmac.llm.token_files import read_token_files, write_token_files
 from tarmac.session import scratch_path
@@ -74,3 +75,8 @@ def vocabulary_file(name: str, folder: str | None = None) -> bytes:
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold items of the ``benchmark`` table, whole or cut up, with the share found."""
     return find_benchmark_passages(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"))
+
+
+def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words and more that different documents have in common, exactly or nearly."""
+    return repeated_passages(read_table(spark, folder, "documents"))
