@@ -8,12 +8,13 @@ from __future__ import annotations
 import os
 from pathlib import Path
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.common_lines import kept_text, text_lines, with_keep_bitmaps
 from tarmac.llm.decontamination import find_benchmark_passages
 from tarmac.llm.fingerprints import fingerprint, fingerprint_text, likeness, with_next_text
+from tarmac.llm.language_id import LanguageModel, identify_languages, train_language_model
 from tarmac.llm.near_duplicates import near_duplicate_groups
 from tarmac.llm.passages import repeated_passages
 from tarmac.llm.secrets import scan_secrets
@@ -80,3 +81,20 @@ def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
 def shared_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Passages of 50 words and more that different documents have in common, exactly or nearly."""
     return repeated_passages(read_table(spark, folder, "documents"))
+
+
+def document_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a model that has seen two thirds of them at most."""
+    docs = read_table(spark, folder, "documents")
+    return identify_languages(docs.select("doc_id", "text"), language_model(docs)).select(
+        "doc_id", is_held_out(F.col("doc_id")).alias("held_out"), "lang_pred", "score", "rejected")
+
+
+def language_model(docs: DataFrame) -> LanguageModel | None:
+    """A model trained on the labelled documents that aren't held out."""
+    return train_language_model(docs.select("doc_id", "text", "lang").where(~is_held_out(F.col("doc_id"))))
+
+
+def is_held_out(doc_id: Column) -> Column:
+    """The third of the documents, by a checksum of the id, that models never learn from."""
+    return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
