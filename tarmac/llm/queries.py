@@ -18,8 +18,9 @@ from tarmac.llm.language_id import LanguageModel, identify_languages, train_lang
 from tarmac.llm.near_duplicates import near_duplicate_groups
 from tarmac.llm.passages import repeated_passages
 from tarmac.llm.secrets import scan_secrets
+from tarmac.llm.source_mix import draw_mix, plan_mix, planned_documents, word_count
 from tarmac.llm.token_files import read_token_files, write_token_files
-from tarmac.session import scratch_path
+from tarmac.session import materialise, scratch_path
 from tarmac.sources.tables import read_table
 
 
@@ -98,3 +99,14 @@ def language_model(docs: DataFrame) -> LanguageModel | None:
 def is_held_out(doc_id: Column) -> Column:
     """The third of the documents, by a checksum of the id, that models never learn from."""
     return F.coalesce(F.crc32(doc_id.cast("string").cast("binary")) % 3 == 1, F.lit(False))
+
+
+def source_mix(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of each document go into a mix of all sources by weight."""
+    docs = materialise(read_table(spark, folder, "documents").select("doc_id", "source", word_count(F.col("text")).alias("size")), "sized")
+    plan = plan_mix(docs)
+    taken = draw_mix(docs, plan).groupBy(F.col("doc_id").alias("_id"), F.col("size").alias("_size"), F.col("source").alias("_from")).agg(
+        F.count_distinct("run").alias("runs"))
+    same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("size") == F.col("_size")) & F.col("source").eqNullSafe(F.col("_from"))
+    return planned_documents(docs, plan).drop("_source").join(taken, same, "left").select(
+        "doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("runs", F.lit(0))).alias("taken"))
