@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tarmac.llm.common_lines import kept_text, text_lines, with_keep_bitmaps
+from tarmac.llm.cross_entropy import score_documents, train_bigram_models
 from tarmac.llm.decontamination import find_benchmark_passages
 from tarmac.llm.fingerprints import fingerprint, fingerprint_text, likeness, with_next_text
 from tarmac.llm.language_id import LanguageModel, identify_languages, train_language_model
@@ -64,9 +65,14 @@ def secret_scan(spark: SparkSession, folder: str, tokenizers: str | None = None)
 
 def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Where each document's token ids lie in the corpus, read back from the files written for it."""
-    path = scratch_path(spark, "token-files")
-    write_token_files(read_table(spark, folder, "documents"), vocabulary_file("byte_bpe_50k.json", tokenizers).decode(), path)
-    return read_token_files(spark, path)
+    return encoded_documents(read_table(spark, folder, "documents"), tokenizers)
+
+
+def encoded_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """Write token files for ``docs`` to the shared folder and list the documents found in them."""
+    path = scratch_path(docs.sparkSession, "token-files")
+    write_token_files(docs, vocabulary_file("byte_bpe_50k.json", tokenizers).decode(), path)
+    return read_token_files(docs.sparkSession, path)
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> bytes:
@@ -110,3 +116,10 @@ def source_mix(spark: SparkSession, folder: str) -> DataFrame:
     same = F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("size") == F.col("_size")) & F.col("source").eqNullSafe(F.col("_from"))
     return planned_documents(docs, plan).drop("_source").join(taken, same, "left").select(
         "doc_id", "size", "source_size", "target", (F.col("size") * F.coalesce("runs", F.lit(0))).alias("taken"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much more every document reads like those labelled as good than like the whole corpus."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct().withColumn("is_target", F.lit(True))
+    return score_documents(docs, train_bigram_models(docs.join(good, "doc_id", "left")))
