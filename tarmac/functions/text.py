@@ -43,12 +43,18 @@ def as_text(c: Column | str, data_type: DataType | None = None) -> Column:
     """A value as its plain text form; null stays null.
 
     Doubles are written without an exponent ('-0.000512', not '-5.12E-4'; '10000000.0', not
-    '1.0E7'): the shortest decimal text of the value, with at least one digit after the point.
+    '1.0E7'): the shortest decimal text that gives the value again, with at least one digit after
+    the point. So two texts are equal exactly when the values are; -0.0 is 0.0.
     """
     col = _col(c)
-    text = col.cast("string")
     if not isinstance(data_type, (DoubleType, FloatType)):
-        return text
-    exact = col.try_cast("decimal(38,18)").cast("string")
-    plain = F.regexp_replace(F.regexp_replace(exact, "0+$", ""), "[.]$", ".0")
-    return F.when(text.contains("E") & exact.isNotNull(), plain).otherwise(text)
+        return col.cast("string")
+    text = (col + F.lit(0.0).cast(data_type)).cast("string")
+    digits = F.regexp_replace(F.regexp_replace(F.regexp_extract(text, "^-?([0-9.]+)E", 1), "[.]0$", ""), "[.]", "")
+    exponent = F.regexp_extract(text, "E(-?[0-9]+)$", 1).try_cast("int")
+    size = F.length(digits)
+    small = F.concat(F.lit("0."), F.repeat(F.lit("0"), -exponent - 1), digits)
+    large = F.when(size <= exponent + 1, F.concat(digits, F.repeat(F.lit("0"), exponent + 1 - size), F.lit(".0"))).otherwise(
+        F.concat(F.substring(digits, F.lit(1), exponent + 1), F.lit("."), F.substring(digits, exponent + 2, size)))
+    plain = F.concat(F.when(text.startswith("-"), "-").otherwise(""), F.when(exponent < 0, small).otherwise(large))
+    return F.when(exponent.isNotNull(), plain).otherwise(text)

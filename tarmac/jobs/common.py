@@ -1,13 +1,11 @@
 """Shared inputs of the jobs: the source tables and the materialised prepared rows.
 
-Prepared rows are checkpointed once per session and folder, because most jobs start from
+Prepared rows are checkpointed once per session and state of the source files, because most jobs start from
 them; ``forget`` drops that memo (for example between timed runs).
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,8 +13,9 @@ from tarmac.plans import cleaning
 from tarmac.plans.cleaning import POSITION
 from tarmac.plans.star import conform_sources
 from tarmac.session import materialise, release_scratch
-from tarmac.sources.tables import read_positioned, read_table
+from tarmac.sources.tables import read_positioned, read_table, table_path
 
+SOURCES = ("accident_reports", "accident_extract", "vehicle_catalog", "country_seed")
 _MEMO: dict[tuple[str, str, str], DataFrame] = {}
 
 
@@ -31,9 +30,24 @@ def release(spark: SparkSession) -> list[str]:
     return release_scratch(spark)
 
 
+def source_state(spark: SparkSession, folder: str) -> str:
+    """Path, size and modification time of every file of the source tables, so a change gives another text."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    found = [folder]
+    for name in SOURCES:
+        path = jvm.org.apache.hadoop.fs.Path(table_path(folder, name))
+        files = fs.listFiles(path, True) if fs.exists(path) else None
+        while files is not None and files.hasNext():
+            file = files.next()
+            found.append(f"{file.getPath()}:{file.getLen()}:{file.getModificationTime()}")
+    return "\n".join(sorted(found))
+
+
 def memo(spark: SparkSession, folder: str, what: str, build) -> DataFrame:
-    """``build()`` once per session, folder and name; later calls get the same (materialised) result."""
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder), what)
+    """``build()`` once per session, name and state of the source files; later calls get the same (materialised) result."""
+    key = (spark.sparkContext.applicationId, source_state(spark, folder), what)
     if key not in _MEMO:
         _MEMO[key] = build()
     return _MEMO[key]

@@ -14,6 +14,7 @@ from tarmac.plans import normalised as plan
 from tarmac.plans.model import NORMALISED, STAR, load_order
 from tarmac.session import scratch_path
 from tarmac.sources import warehouse as store
+from tarmac.sources.inline import seeded_countries
 from tarmac.plans.star import DIMENSIONS
 from tarmac.sources.tables import read_table
 
@@ -21,7 +22,7 @@ from tarmac.sources.tables import read_table
 def model_of(spark: SparkSession, folder: str) -> plan.Normalised:
     """The sixteen tables of the 80 percent portion, memoised per session and folder."""
     return common.memo(spark, folder, "normalised", lambda: plan.normalise(
-        spark, common.portion(spark, folder, 80), common.countries(spark, folder)))
+        spark, common.portion(spark, folder, 80), seeded_countries(spark)))
 
 
 def extract_flat_lookups(spark: SparkSession, folder: str) -> DataFrame:
@@ -64,7 +65,7 @@ def flatten_snowflake_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def reconstruct_flat(spark: SparkSession, folder: str) -> DataFrame:
     """The 22-column flat table rebuilt by inner joins, in accident id order."""
-    return plan.reconstruct(model_of(spark, folder).tables)
+    return plan.reconstruct(model_of(spark, folder).tables, ordered=True)
 
 
 def roundtrip_check(spark: SparkSession, folder: str) -> DataFrame:

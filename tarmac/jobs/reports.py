@@ -17,18 +17,16 @@ from tarmac.operators.joins import broadcast_if_small
 def accidents_by_country_season_severity(spark: SparkSession, folder: str) -> DataFrame:
     """Accidents and casualties per country, season and severity, read from the star.
 
-    The fact is aggregated on its two keys and severity first, so only one row per
-    (location, time, severity) meets the dimension joins; then it is rolled up.
+    A location and time seldom repeat, so the fact meets its dimensions row by row and is then
+    aggregated to the few groups within each task.
     """
     star = star_of(spark, folder)
-    fact = star.tables["fact_accident"]
-    partial = fact.groupBy("location_tk", "time_tk", "accident_severity").agg(
-        F.count(F.lit(1)).alias("_n"), F.sum("number_of_casualties").alias("_c"))
+    fact = star.tables["fact_accident"].select("location_tk", "time_tk", "accident_severity", "number_of_casualties")
     loc = broadcast_if_small(star.tables["dim_location"].select("location_tk", "country"))
     tim = broadcast_if_small(star.tables["dim_time"].select("time_tk", "season"))
-    joined = partial.join(loc, "location_tk", "left").join(tim, "time_tk", "left")
+    joined = fact.join(loc, "location_tk", "left").join(tim, "time_tk", "left")
     return (joined.groupBy("country", "season", "accident_severity")
-            .agg(F.sum("_n").cast("bigint").alias("accidents"), F.sum("_c").cast("bigint").alias("casualties")))
+            .agg(F.count(F.lit(1)).cast("bigint").alias("accidents"), F.sum("number_of_casualties").cast("bigint").alias("casualties")))
 
 
 def casualties_by_part_of_day_and_light(spark: SparkSession, folder: str) -> DataFrame:

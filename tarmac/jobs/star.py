@@ -20,10 +20,16 @@ from tarmac.sources.tables import read_table
 
 
 def star_of(spark: SparkSession, folder: str, with_extract: bool = False) -> plan.Star:
-    """The star built from the conformed rows (of the reports, or of both feeds), memoised."""
+    """The star built from the conformed rows (of the reports, or of both feeds) and checked, memoised."""
     what = "star+extract" if with_extract else "star"
-    return common.memo(spark, folder, what, lambda: plan.build_star(
-        common.conformed(spark, folder, with_extract), common.catalog(spark, folder), common.countries(spark, folder)))
+
+    def build() -> plan.Star:
+        rows = common.conformed(spark, folder, with_extract)
+        star = plan.build_star(rows, common.catalog(spark, folder), common.countries(spark, folder))
+        plan.verify_star(star, rows)
+        return star
+
+    return common.memo(spark, folder, what, build)
 
 
 def _counts(spark: SparkSession, star: plan.Star) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import hashlib
+from collections.abc import Callable
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -12,13 +16,16 @@ from tarmac.jobs.normalised import model_of
 from tarmac.jobs.star import star_of
 from tarmac.plans import star as plan
 from tarmac.plans.cleaning import POSITION
-from tarmac.plans.model import NORMALISED, load_order
+from tarmac.plans.model import NORMALISED, STAR, load_order
 from tarmac.session import materialise, scratch_path
 from tarmac.sources import warehouse as store
 from tarmac.sources.delimited import read_csv, write_csv
 from tarmac.sources.jdbc import declared_column_types, read_jdbc_table, read_query, write_jdbc_table
 
 LOAD_BATCH = "load_batch"
+# Stands for null in files that a run writes for itself, where labels such as 'NA' are values.
+STAGED_NULL = "\x01"
+STARTED, FINISHED = "_load_started", "_load_finished"
 
 
 def parquet_reader(spark: SparkSession, root: str):
@@ -40,32 +47,34 @@ def jdbc_reader(spark: SparkSession, url: str, properties: dict[str, str] | None
     return read
 
 
-def extract_sources(spark: SparkSession, read_table, portion_file: str) -> DataFrame:
+def extract_sources(spark: SparkSession, read_table, portion_file: str, null_value: str | None = None) -> DataFrame:
     """The normalised tables (from ``read_table``, with declared schemas) flattened, plus the file.
 
     Both are brought to the prepared shape and united with repeats. Accident ids give the
-    table's rows their identity; the file's rows get negative ids of their own.
+    table's rows their identity; the file's rows get negative ids of their own. The file's empty cells and
+    null tokens are null, unless it was written with a ``null_value``.
     """
     from tarmac.plans.normalised import snowflake_edges
     from tarmac.operators.joins import flatten_snowflake
     tables = {t.name: read_table(t) for t in NORMALISED}
     flat = flatten_snowflake(tables["accident"], snowflake_edges(tables), "left")
     from_tables = flat.select(*domain.PREPARED_COLUMNS, F.col("id").cast("bigint").alias(POSITION))
-    from_file = read_csv(spark, portion_file, domain.PREPARED_DDL, domain.NULL_TOKENS).withColumn(
+    from_file = read_csv(spark, portion_file, domain.PREPARED_DDL, domain.NULL_TOKENS, null_value).withColumn(
         POSITION, -(F.monotonically_increasing_id() + 1))
     return from_tables.unionByName(from_file)
 
 
 def run_etl(spark: SparkSession, folder: str, target: str | None = None, overwrite: bool = False,
             expected_vehicles: int = domain.EXPECTED_VEHICLE_TYPES, source_url: str | None = None,
-            source_properties: dict[str, str] | None = None) -> DataFrame:
+            source_properties: dict[str, str] | None = None, target_url: str | None = None,
+            target_properties: dict[str, str] | None = None) -> DataFrame:
     """Extract the normalised tables and the 20 percent file, build the star, load it parents first.
 
     The sources are first staged from the prepared rows: the sixteen tables of the 80
     percent portion as Parquet (or, with ``source_url``, in that database) and the 20 percent
     portion as a headed CSV file set. The load checks that the vehicle dimension holds at least ``expected_vehicles`` members and
-    that the fact has one row per conformed row, and refuses a non-empty target unless
-    ``overwrite`` is set.
+    that the star is sound, and refuses a target that already has its tables unless
+    ``overwrite`` is set. The target is a folder of Parquet tables or, with ``target_url``, a database.
     """
     staging = scratch_path(spark, "etl-source")
     tables = model_of(spark, folder).tables
@@ -77,23 +86,69 @@ def run_etl(spark: SparkSession, folder: str, target: str | None = None, overwri
         else:
             tables[name].write.mode("errorifexists").parquet(store.table_location(staging, name))
     portion_file = f"{staging}/portion20"
-    write_csv(common.portion(spark, folder, 20).select(*domain.PREPARED_COLUMNS), portion_file)
+    write_csv(common.portion(spark, folder, 20).select(*domain.PREPARED_COLUMNS), portion_file, null_value=STAGED_NULL)
 
     reader = (jdbc_reader(spark, source_url, source_properties) if source_url else parquet_reader(spark, staging))
-    rows = extract_sources(spark, reader, portion_file)
+    rows = extract_sources(spark, reader, portion_file, STAGED_NULL)
     cr = materialise(plan.conform(rows, "reports", 0))
     star = plan.build_star(cr, common.catalog(spark, folder), common.countries(spark, folder))
     vehicles = star.tables["dim_vehicle"].count()
     if vehicles < expected_vehicles:
         raise RuntimeError(f"vehicle dimension has {vehicles} members, expected at least {expected_vehicles}")
-    facts, inputs = star.tables["fact_accident"].count(), cr.count()
-    if facts != inputs:
-        raise RuntimeError(f"fact has {facts} rows for {inputs} conformed rows")
+    plan.verify_star(star, cr)
+    if target_url:
+        written = load_database(star.tables, target_url, target_properties, overwrite)
+        return spark.createDataFrame(written, "load_order int, table_name string, rows_written bigint")
     root = target or scratch_path(spark, "etl-star")
     written = store.load_tables(spark, root, star.tables, plan.STAR_TABLES, overwrite=overwrite)
     return spark.createDataFrame(written, "load_order int, table_name string, rows_written bigint")
 
 
+def load_database(tables: dict[str, DataFrame], url: str, properties: dict[str, str] | None = None,
+                  overwrite: bool = False) -> list[tuple[int, str, int]]:
+    """Write the star's tables to a database, dimensions first; returns (load order, table, rows written).
+
+    Text columns without a declared width get that of their longest value.
+    """
+    model = {t.name: t for t in STAR}
+    written = []
+    for order, name in enumerate(plan.STAR_TABLES, start=1):
+        texts = [replace(c, width=c.width or 1) for c in model[name].columns
+                 if isinstance(tables[name].schema[c.name].dataType, T.StringType)]
+        write_jdbc_table(tables[name], url, name, mode="overwrite" if overwrite else "errorifexists", properties=properties,
+                         column_types=declared_column_types(texts, tables[name]))
+        written.append((order, name, tables[name].count()))
+    return written
+
+
+def content_id(rows: DataFrame) -> str:
+    """A name for what a frame holds, whatever its order: equal rows give equal names."""
+    digest = F.xxhash64(*rows.columns)
+    found = rows.agg(F.count(F.lit(1)), F.bit_xor(digest), F.sum(digest.cast("decimal(38,0)"))).first()
+    return hashlib.sha256(repr(tuple(str(x) for x in found)).encode()).hexdigest()[:24]
+
+
+def _mark(spark: SparkSession, root: str, name: str) -> None:
+    spark.createDataFrame([(name,)], "mark string").write.mode("overwrite").parquet(store.table_location(root, name))
+
+
+def ensure_star(spark: SparkSession, root: str, build: Callable[[], plan.Star]) -> None:
+    """Load the star that ``build`` gives unless ``root`` holds a whole one.
+
+    A first load marks its start and, last, its end. One that stopped in between is done again from
+    the beginning; tables that no such load has begun are never replaced.
+    """
+    marks = store.existing_tables(spark, root, [STARTED, FINISHED])
+    present = store.existing_tables(spark, root, plan.STAR_TABLES)
+    if FINISHED in marks or (STARTED not in marks and len(present) == len(plan.STAR_TABLES)):
+        return
+    if present and STARTED not in marks:
+        raise RuntimeError(f"{root} holds only {present} of a star's tables")
+    _mark(spark, root, STARTED)
+    load_star(spark, root, build(), overwrite=True)
+    _mark(spark, root, FINISHED)
+
+
 def load_star(spark: SparkSession, root: str, star: plan.Star, batch: str = "initial", overwrite: bool = False) -> None:
     """Load a star whose fact is partitioned by the batch that added it."""
     tables = dict(star.tables)
@@ -136,11 +191,15 @@ def append_batch(spark: SparkSession, root: str, batch_cr: DataFrame, countries:
 
 
 def append_extract_to_star(spark: SparkSession, folder: str, root: str | None = None,
-                           batch_id: str = "accident_extract") -> DataFrame:
-    """Load the star of the prepared reports, then merge the extract into it as one batch."""
+                           batch_id: str | None = None) -> DataFrame:
+    """Load the star of the prepared reports, then merge the extract into it as one batch.
+
+    The batch is named by its content unless it gets a ``batch_id``, so the same extract adds its facts once and
+    another adds all of its own.
+    """
     target = root or scratch_path(spark, "star")
-    if not store.existing_tables(spark, target, plan.STAR_TABLES):
-        load_star(spark, target, star_of(spark, folder))
+    ensure_star(spark, target, lambda: star_of(spark, folder))
+    batch_id = batch_id or content_id(common.extract(spark, folder).drop(POSITION))
     batch = materialise(plan.conform(plan.align_types(common.extract(spark, folder)), "extract", 1))
     report = append_batch(spark, target, batch, common.countries(spark, folder), batch_id)
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows_before", T.LongType()),

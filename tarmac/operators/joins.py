@@ -56,18 +56,14 @@ def _value_width(t: T.DataType) -> int:
 def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
     """Hint a broadcast only when the table is checked to hold at most ``max_rows`` rows.
 
-    The row bound is lowered so the estimated size stays under ``BROADCAST_BYTE_LIMIT``. A
-    recorded bound answers the check at once; otherwise it reads at most ``max_rows + 1`` rows. Above the bound the table is returned unhinted, so the planner shuffles it (or
-    adaptive execution broadcasts it if it measures small at run time).
+    The row bound is lowered so the estimated size stays under ``BROADCAST_BYTE_LIMIT``. Only a
+    recorded count (see ``note_row_bound``) proves a table small; any other is returned unhinted, and
+    adaptive execution broadcasts it if it measures small at run time.
     """
     width = max(1, sum(_value_width(f.dataType) for f in df.schema.fields))
     max_rows = min(max_rows, BROADCAST_BYTE_LIMIT // width)
     bound = _ROW_BOUNDS.get(df)
-    if bound is None:
-        bound = df.limit(max_rows + 1).count()
-    if bound <= max_rows:
-        return F.broadcast(df)
-    return df
+    return F.broadcast(df) if bound is not None and bound <= max_rows else df
 
 
 def enrich_lookup(df: DataFrame, lookup: DataFrame, key: str, lookup_key: str | None = None,

@@ -6,14 +6,10 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
 
 from tarmac.operators.joins import broadcast_if_small, note_row_bound
 from tarmac.session import checkpoint_dir, materialise
 
-# Most (partition, group) size rows turned into a literal offset map; beyond it, a join.
-OFFSET_LIMIT = 20_000
-
 # monotonically_increasing_id() keeps the record's index within its partition in the lower
 # 33 bits (and the partition index above them).
 _ROW_BITS = 33
@@ -41,7 +37,7 @@ def with_stored_position(df: DataFrame, name: str = "position") -> DataFrame:
         F.coalesce(F.sum("_n").over(Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)),
                    F.lit(0)).alias("_offset"))
     # One row per input file: bounded by the file listing, which the driver already holds.
-    joined = tagged.join(broadcast_if_small(offsets, max(len(files), 1)), "_file")
+    joined = tagged.join(broadcast_if_small(note_row_bound(offsets, len(files))), "_file")
     return joined.withColumn(name, F.col("_offset") + F.col("_row") + 1).drop("_file", "_row", "_offset")
 
 
@@ -70,47 +66,15 @@ def dense_keys(df: DataFrame, order_by: Sequence[Column | str], key: str = "key"
                          .withColumn("_idx", rid.bitwiseAND(F.lit(_ROW_MASK))), "numbered")
     gkeys = ["_part", *within]
     sizes = tagged.groupBy(*gkeys).agg(F.count(F.lit(1)).alias("_n"), F.min("_idx").alias("_start"))
-    # Range partitions hold contiguous groups, so there are at most partitions + groups
-    # size rows; up to OFFSET_LIMIT of them the offsets become a literal map.
-    listed = sizes.limit(OFFSET_LIMIT + 1).collect()
-    if len(listed) <= OFFSET_LIMIT:
-        running: dict[tuple, int] = {}
-        offsets = {}
-        for row in sorted(listed, key=lambda r: r["_part"]):
-            group = tuple(row[c] for c in within)
-            before = running.get(group, 0)
-            offsets[(row["_part"], *group)] = (before, row["_start"])
-            running[group] = before + row["_n"]
-        key_expr = _offset_lookup(offsets, within, [tagged.schema[c].dataType for c in within])
-        keyed = tagged.withColumn(key, (key_expr + F.col("_idx") + 1).cast("bigint"))
-        out = keyed.drop("_part", "_idx")
-        return note_row_bound(out, sum(running.values()))
     earlier = Window.partitionBy(*within).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets_df = sizes.select(*[F.col(c).alias(f"_g_{c}") for c in gkeys], "_start",
-                              F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off"))
+    # One row per partition and group; written, so that the planner knows its size.
+    offsets_df = materialise(sizes.select(*[F.col(c).alias(f"_g_{c}") for c in gkeys], "_start",
+                                          F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_off")), "offsets")
     cond = [tagged["_part"] == offsets_df["_g__part"]] + [
         tagged[c].eqNullSafe(offsets_df[f"_g_{c}"]) for c in within]
     joined = tagged.join(offsets_df, cond).drop(*[f"_g_{c}" for c in gkeys])
     keyed = joined.withColumn(key, (F.col("_off") + F.col("_idx") - F.col("_start") + 1).cast("bigint"))
-    return keyed.drop("_part", "_idx", "_start", "_off")
-
-
-def _offset_lookup(offsets: dict[tuple, tuple[int, int]], within: Sequence[str],
-                   types: Sequence[DataType] = ()) -> Column:
-    """offset - start for a row's (partition, group), as a lookup in a literal map."""
-    if not within:
-        pairs = []
-        for (part,), (before, start) in offsets.items():
-            pairs += [F.lit(part).cast("bigint"), F.lit(before - start).cast("bigint")]
-        return F.element_at(F.create_map(*pairs), F.col("_part"))
-    pairs = []
-    for (part, *group), (before, start) in offsets.items():
-        key = F.struct(F.lit(part).cast("bigint").alias("p"),
-                       *[F.lit(g).cast(t).alias(f"g{i}") for i, (g, t) in enumerate(zip(group, types))])
-        pairs += [key, F.lit(before - start).cast("bigint")]
-    probe = F.struct(F.col("_part").alias("p"), *[F.col(c).cast(t).alias(f"g{i}")
-                                                  for i, (c, t) in enumerate(zip(within, types))])
-    return F.element_at(F.create_map(*pairs), probe)
+    return note_row_bound(keyed.drop("_part", "_idx", "_start", "_off"), tagged.count())
 
 
 def first_seen_ids(df: DataFrame, value: str, position: str, id_col: str = "id",

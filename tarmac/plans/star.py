@@ -261,6 +261,17 @@ def build_star(cr: DataFrame, catalog: DataFrame, countries: DataFrame) -> Star:
     return Star({**dims, "fact_accident": fact}, keymaps)
 
 
+def verify_star(star: Star, cr: DataFrame) -> None:
+    """Raise unless the fact has a row per conformed row and no dimension repeats a natural key."""
+    facts, inputs = star.tables["fact_accident"].count(), cr.count()
+    if facts != inputs:
+        raise RuntimeError(f"fact has {facts} rows for {inputs} conformed rows")
+    for tk, (cols, keymap) in star.keymaps.items():
+        repeated = keymap.groupBy(*cols).agg(F.count(F.lit(1)).alias("n")).where("n > 1").drop("n").first()
+        if repeated is not None:
+            raise RuntimeError(f"the dimension of {tk} repeats the natural key {tuple(repeated)}")
+
+
 def dimension_hits(cr: DataFrame, keymaps: dict[str, tuple[list[str], DataFrame]]) -> DataFrame:
     """Per dimension: conformed rows whose natural key finds a member, and rows that miss."""
     resolved = resolve_keys(cr, keymaps)

@@ -21,6 +21,9 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.ansi.enabled": "true",
+    # Rows that a stream remembers lie on disk instead of in executor memory.
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
 }
 
 
@@ -78,6 +81,8 @@ def release_scratch(spark: SparkSession) -> list[str]:
 
     Frames read from them (for example memoised prepared rows) must not be used afterwards.
     """
+    if spark.sparkContext._jsc is None:  # a stopped session can't reach its files any more
+        return []
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
     removed = []

@@ -14,30 +14,37 @@ from pyspark.sql import types as T
 
 _COMMON = {"header": "true", "quote": '"', "escape": '"', "sep": ",",
            "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
-           "dateFormat": "yyyy-MM-dd", "multiLine": "true"}
+           "dateFormat": "yyyy-MM-dd"}
 
 
-def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = ()) -> None:
+def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = (),
+              null_value: str = "") -> None:
     """Write a headed file set (one folder per value of ``partition_by``, if given).
 
-    Nulls become empty cells and empty strings a quoted "".
+    Nulls become cells with ``null_value`` and empty strings a quoted "".
     """
-    writer = df.write.mode(mode).options(**_COMMON)
+    writer = df.write.mode(mode).options(**_COMMON, nullValue=null_value)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType | str,
-             null_tokens: Sequence[str] = ("",)) -> DataFrame:
+             null_tokens: Sequence[str] = ("",), null_value: str | None = None, line_breaks: bool = True) -> DataFrame:
     """Read a headed file set with an explicit schema, never inferred.
 
     Every column is read as text first; cells equal to a null token (or empty) become null,
-    and the rest are cast to the declared types, a value that does not convert raising.
+    and the rest are cast to the declared types, a value that does not convert raising. With the
+    ``null_value`` that a file was written with, only its cells are null and any text comes back as
+    it was. Where no value holds a line break, ``line_breaks=False`` lets several tasks read one large file.
     """
     declared = schema if isinstance(schema, T.StructType) else T._parse_datatype_string(schema)
     text = T.StructType([T.StructField(f.name, T.StringType()) for f in declared.fields])
-    raw = spark.read.options(**_COMMON).option("emptyValue", "").schema(text).csv(path)
+    reader = spark.read.options(**_COMMON).option("multiLine", line_breaks).option("emptyValue", "")
+    if null_value is not None:
+        exact = reader.option("nullValue", null_value).schema(text).csv(path)
+        return exact.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+    raw = reader.schema(text).csv(path)
     tokens = list(null_tokens)
     cols = []
     for f in declared.fields:

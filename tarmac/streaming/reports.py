@@ -111,6 +111,13 @@ def _latest_version(spark: SparkSession, path: str, before: int | None = None) -
     return max(versions) if versions else None
 
 
+def _drop_version(spark: SparkSession, state: str, version: int) -> None:
+    jvm = spark.sparkContext._jvm
+    for kind in ("summary", "totals"):
+        path = jvm.org.apache.hadoop.fs.Path(f"{state}/{kind}/{VERSION}={version}")
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def read_summary(spark: SparkSession, state: str, before: int | None = None) -> DataFrame | None:
     """The coordinate summary as of the latest batch (or the latest one before ``before``)."""
     v = _latest_version(spark, f"{state}/summary", before)
@@ -131,17 +138,23 @@ def start_report_stream(spark: SparkSession, source: str, schema: T.StructType,
         reader = reader.option("recursiveFileLookup", "true")
     new_rows = row_local_cleaning(reader.parquet(folder)).dropDuplicates(domain.CLEAN_COLUMNS)
 
+    written: list[int] = []
+
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
         rows = batch.withColumn("local_authority", replace_values("local_authority", domain.AUTHORITY_REPAIRS))
-        (rows.withColumn(BATCH, F.lit(batch_id)).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH).parquet(f"{state}/rows"))
+        # A batch without new rows leaves an empty table of its own, which reads like any other.
+        rows.write.mode("overwrite").parquet(f"{state}/rows/{BATCH}={batch_id}")
         added = coordinate_summary(session.read.parquet(f"{state}/rows/{BATCH}={batch_id}"))
         previous = read_summary(session, state, before=batch_id)
         merged = added if previous is None else merge_summaries(previous, added)
         merged.write.mode("overwrite").parquet(f"{state}/summary/{VERSION}={batch_id}")
         summary = session.read.parquet(f"{state}/summary/{VERSION}={batch_id}")
         totals_from_summary(summary).write.mode("overwrite").parquet(f"{state}/totals/{VERSION}={batch_id}")
+        # The version before stays for a replay of this batch; older ones written by this run go.
+        written.append(batch_id)
+        while len(written) > 2:
+            _drop_version(session, state, written.pop(0))
 
     writer = new_rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{state}/progress")
     writer = writer.trigger(availableNow=True) if until_available else writer.trigger(processingTime="1 second")
