@@ -21,10 +21,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tarmac.llm.bitmaps import hash_bitmap, is_marked
 from tarmac.llm.words import SHINGLE, base_powers, mix, shingle_hashes, text_slices, word_hashes
 from tarmac.session import materialise
 
-_BITMAP_BITS = 24
 _GAP = np.uint64(0)  # stands between passages that don't touch
 
 
@@ -91,17 +91,6 @@ def plain_words(text: Column) -> Column:
     return F.lower(F.regexp_replace(text, r"[^\p{L}\p{M}\p{N}]+", " "))
 
 
-def seed_bitmap(seeds: DataFrame) -> np.ndarray:
-    """Marks for the low bits of all seeds' hashes: 2 MB at any size of the benchmark."""
-    slot = F.col("seed").bitwiseAND(F.lit((1 << _BITMAP_BITS) - 1))
-    words = (seeds.select(slot.alias("slot")).groupBy(F.shiftright("slot", 6).alias("word"))
-             .agg(F.expr("bit_or(shiftleft(1L, cast(slot & 63 as int)))").alias("bits")))
-    marked = np.zeros(1 << (_BITMAP_BITS - 6), dtype=np.uint64)
-    found = words.toArrow()
-    marked[np.asarray(found["word"])] = np.asarray(found["bits"]).view(np.uint64)
-    return marked
-
-
 def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int = 75) -> DataFrame:
     """doc_id, item_id, n_words and n_covered for every document that holds an item of the benchmark.
 
@@ -112,7 +101,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int
     """
     items = benchmark.select("item_id", plain_words(F.col("text")).alias("text")).dropDuplicates()
     seeds = materialise(items.repartition("item_id").mapInArrow(_seeds, f"item_id {items.schema['item_id'].dataType.simpleString()}, seed long").distinct(), "seeds")
-    marked = seed_bitmap(seeds)
+    marks = hash_bitmap(seeds.select("seed"))
 
     def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -120,8 +109,7 @@ def find_benchmark_passages(docs: DataFrame, benchmark: DataFrame, percent: int
                 names, kept, shared = [], [], []
                 offsets, words = word_hashes(part["text"])
                 bounds, runs = shingle_hashes(offsets, words)
-                slots = runs & np.uint64((1 << _BITMAP_BITS) - 1)
-                hits = np.flatnonzero(marked[(slots >> np.uint64(6)).astype(np.int64)] >> (slots & np.uint64(63)) & np.uint64(1))
+                hits = np.flatnonzero(is_marked(marks, runs))
                 rows = np.searchsorted(bounds, hits, side="right") - 1
                 for row in np.unique(rows):
                     own = hits[rows == row]

@@ -146,7 +146,7 @@ def test_secrets_are_found_in_whole_texts(spark, empty):
     assert [got[k].spans for k in range(7)] == ["assign:2:19", "", "access:0:20", "hex:0:24", "random:4:27", "", ""]
     assert (got[0].n_assign, got[2].n_access, got[3].n_hex) == (1, 1, 1)
     assert got[0].base_sha256 == digest("assign:2:19") and got[4].base_sha256 == digest("")
-    assert scan_secrets(empty, b"").collect() == []
+    assert scan_secrets(empty, (VOCABULARIES / "byte_bpe_50k.tiktoken").read_bytes()).collect() == []
 
 
 # Token files
