@@ -117,3 +117,33 @@ SELECT category, accident_severity, CAST(count(*) AS BIGINT) AS accidents,
 FROM prepared GROUP BY 1, 2
 """,
 }
+
+
+def fatal_rate_by_conditions(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of fatal accidents under each combination of weather, road surface and light."""
+    star = star_of(spark, folder)
+    counts = star.tables["fact_accident"].groupBy("conditions_tk").agg(
+        F.count(F.lit(1)).alias("accidents"), F.count_if(F.col("accident_severity") == "Fatal").alias("fatal"))
+    members = star.tables["dim_conditions"].select("conditions_tk", "weather", "road_surface", "light")
+    return members.join(counts, "conditions_tk").select(
+        F.col("conditions_tk").cast("bigint").alias("conditions_tk"), "weather", "road_surface", "light", "accidents", "fatal",
+        (F.col("fatal") / F.col("accidents")).alias("fatal_rate"))
+
+
+def star_summary_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents, casualties, vehicles and places by year, country, category and severity, with subtotals at every level.
+
+    ``level`` names the labels that a row is broken down by; the others are null in it.
+    """
+    star = star_of(spark, folder)
+    labels = ["year", "country", "category", "accident_severity"]
+    rows = (star.tables["fact_accident"]
+            .join(star.tables["dim_time"].select("time_tk", F.year("date").alias("year")), "time_tk", "left")
+            .join(star.tables["dim_location"].select("location_tk", "country"), "location_tk", "left")
+            .join(star.tables["dim_vehicle"].select("vehicle_tk", "category"), "vehicle_tk", "left"))
+    summed = rows.cube(*labels).agg(
+        F.concat_ws(", ", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in labels]).alias("level"),
+        F.count(F.lit(1)).alias("accidents"), F.sum("number_of_casualties").cast("bigint").alias("casualties"),
+        F.sum("number_of_vehicles").cast("bigint").alias("vehicles"), F.count_distinct("location_tk").alias("locations"))
+    return summed.select(F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"), *labels,
+                         "accidents", "casualties", "vehicles", "locations")

@@ -279,6 +279,8 @@ def test_broadcasts_only_under_both_bounds(spark, monkeypatch):
     def hinted(df):
         return "broadcast" in df._jdf.queryExecution().analyzed().toString().lower()
 
+    assert not hinted(joins.broadcast_if_small(small))  # no count proves it small
+    joins.note_row_bound(small, 10)
     assert hinted(joins.broadcast_if_small(small))
     assert not hinted(joins.broadcast_if_small(small, max_rows=5))
     monkeypatch.setattr(joins, "BROADCAST_BYTE_LIMIT", 100)
