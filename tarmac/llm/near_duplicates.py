@@ -8,8 +8,11 @@ everything reachable over links. The steps:
    with equal sets are one class from then on, so thousands of copies cost one row each.
 2. In every bucket of classes that share a band, each class is compared with the bucket's smallest
    one, and the links found are merged into components.
-3. Only where a bucket still holds several components are further pairs compared, and of those only
-   the ones that the triangle inequality of the Jaccard distance doesn't rule out.
+3. Where a bucket still holds several components, each class is compared with the bucket's most
+   typical one, which has the smallest share of shingles of its own.
+4. Last come the remaining pairs of one bucket in different components, except those that can't
+   reach the threshold: shingles found in no other document bound a pair's similarity, and so does the
+   triangle inequality of the Jaccard distance. In a large group of edited copies this leaves few.
 
 A sketch has 128 coordinates in 32 bands of four: a pair at similarity 0.75 shares no band with a
 probability of 5 in a million, and a more similar pair with less.
@@ -31,6 +34,8 @@ from tarmac.session import materialise
 COORDINATES = 128
 BANDS = 32
 _STEP = np.uint64(0x9E3779B97F4A7C15)
+_PARTS = 64
+_PART_SHIFT = np.uint64(58)
 _EMPTY = np.uint64(0xFFFFFFFFFFFFFFFF)
 
 
@@ -95,6 +100,27 @@ def _with_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                              ["doc_id", "elements"])
 
 
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for name, elements in zip(batch["doc_id"], batch["elements"]):
+            values = np.frombuffer(elements.as_buffer(), dtype=np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(values), name.as_py())), pa.array(values)], ["doc_id", "element"])
+
+
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sizes of sets and of their own elements, and how many of the others lie in each part of the hash's range."""
+    for batch in batches:
+        rows = []
+        for elements, own in zip(batch["elements"], batch["own"]):
+            values = np.frombuffer(elements.as_buffer(), dtype=np.uint64)
+            alone = np.asarray(own.values if own.is_valid else [], dtype=np.int64).view(np.uint64)
+            parts = [np.bincount((x >> _PART_SHIFT).astype(np.int64), minlength=_PARTS) for x in (values, alone)]
+            rows.append((len(values), len(alone), parts[0] - parts[1]))
+        n, own, parts = (list(x) for x in zip(*rows)) if rows else ([], [], [])
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(n, pa.int64()), pa.array(own, pa.int64()), pa.array(parts, pa.list_(pa.int32()))],
+                                         ["doc_id", "n", "own", "parts"])
+
+
 def _compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         both = []
@@ -125,39 +151,56 @@ def near_duplicate_groups(docs: DataFrame, percent: int = 75) -> DataFrame:
     sketched = materialise(texts.mapInArrow(
         _sketched, "doc_id long, n_shingles long, digest long, digest2 long, bands array<long>"), "sketches")
     named = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    classes = named.groupBy("digest", "digest2").agg(F.min("doc_id").alias("first"))
-    members = named.select("doc_id", "digest", "digest2").join(classes, ["digest", "digest2"]).select("doc_id", "first")
-    copies = members.where("doc_id != first").select(F.col("doc_id").alias("a"), F.col("first").alias("b"))
-
-    placed = (named.join(classes.select(F.col("first").alias("doc_id")).distinct(), "doc_id", "left_semi")
-              .select("doc_id", F.explode("bands").alias("band")))
+    classes = materialise(named.groupBy("digest", "digest2").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "classes")
+    placed = classes.select("doc_id", F.explode("bands").alias("band"))
     shared = placed.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    buckets = materialise(placed.join(shared.select("band", "hub"), "band").distinct(), "buckets")
-    involved = buckets.select("doc_id").distinct()
-    sets = materialise(texts.join(involved, "doc_id", "left_semi").mapInArrow(_with_sets, "doc_id long, elements binary")
-                       .dropDuplicates(["doc_id"]), "sets")
-    spokes = materialise(_compare(buckets.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b"))
-                                  .distinct(), sets), "compared")
-    close = F.expr(f"100 * shared >= {int(percent)} * joined")
-    links = spokes.where(close).select("a", "b")
-    merged = connected_components(links)
-
-    # What is left: pairs of one bucket in different components, neither of them its hub.
-    within = (buckets.join(merged.select(F.col("node").alias("doc_id"), "component"), "doc_id", "left")
-              .withColumn("component", F.coalesce("component", "doc_id")))
-    mixed = within.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    placed = materialise(
-        within.join(mixed.select("band"), "band").where("doc_id != hub")
-        .join(spokes.select(F.col("a").alias("doc_id"), F.col("b").alias("hub"), (1 - F.col("shared") / F.col("joined")).alias("distance")),
-              ["doc_id", "hub"]), "placed")
-    apart = placed.where(f"distance > {1 - percent / 100}")
-    rest = (apart.alias("x").join(placed.alias("y"), F.expr(
-        "x.band = y.band AND x.component != y.component AND x.doc_id != y.doc_id "
-        f"AND abs(x.distance - y.distance) <= {1 - percent / 100 + 1e-9}"))
-        .select(F.greatest("x.doc_id", "y.doc_id").alias("a"), F.least("x.doc_id", "y.doc_id").alias("b")).distinct())
-    more = _compare(rest, sets).where(close).select("a", "b")
-    groups = connected_components(links.union(more).union(copies))
-    return (sketched.select("doc_id", "n_shingles")
-            .join(groups.select(F.col("node").alias("doc_id"), F.col("component").alias("component_id")), "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+    buckets = materialise(placed.join(shared.select("band", "hub"), "band"), "buckets")
+    sets = materialise(texts.join(buckets.select("doc_id").distinct(), "doc_id", "left_semi")
+                       .mapInArrow(_with_sets, "doc_id long, elements binary").dropDuplicates(["doc_id"]), "sets")
+    spokes = materialise(_compare(buckets.where("doc_id != hub").select(F.col("doc_id").alias("a"), F.col("hub").alias("b")).distinct(), sets)
+                         .withColumn("close", F.expr(f"100 * shared >= {int(percent)} * joined")), "compared")
+    groups = _merge_open_buckets(buckets, spokes, sets, int(percent))
+    firsts = classes.select("digest", "digest2", F.col("doc_id").alias("first"))
+    return (sketched.select("doc_id", "n_shingles", "digest", "digest2").join(firsts, ["digest", "digest2"], "left")
+            .withColumn("first", F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")))
+            .join(groups.withColumnRenamed("node", "first"), "first", "left")
+            .select("doc_id", "n_shingles", F.coalesce("component", "first").alias("component_id"))
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
+
+
+def _merge_open_buckets(buckets: DataFrame, spokes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Components (node, component) over all links, given those between every bucket's members and its hub."""
+    share = percent / 100
+    members = buckets.join(spokes.select(F.col("a").alias("doc_id"), F.col("b").alias("hub"), "close",
+                                         (1 - F.col("shared") / F.col("joined")).alias("distance")), ["doc_id", "hub"])
+    members = materialise(members, "members")
+    unsettled = materialise(members.join(members.where("NOT close").select("band").distinct(), "band"), "unsettled")
+    some = materialise(sets.join(unsettled.select("doc_id").distinct(), "doc_id", "left_semi"), "unsettled-sets")
+    own = (some.mapInArrow(_elements, "doc_id long, element long").groupBy("element")
+           .agg(F.count("*").alias("n"), F.min("doc_id").alias("doc_id")).where("n = 1")
+           .groupBy("doc_id").agg(F.collect_list("element").alias("own")))  # part of one document's set
+    counts = some.join(own, "doc_id", "left").mapInArrow(_counted, "doc_id long, n long, own long, parts array<int>")
+    unsettled = materialise(unsettled.join(counts, "doc_id"), "unsettled")
+    typical = unsettled.groupBy("band").agg(F.min(F.struct(F.expr("own / n"), "doc_id", "close")).alias("typical"))
+    second = (unsettled.join(typical, "band").where("doc_id != typical.doc_id AND NOT (close AND typical.close)")
+              .select(F.col("doc_id").alias("a"), F.col("typical.doc_id").alias("b")).distinct())
+    near = F.expr(f"100 * shared >= {percent} * joined")
+    links = materialise(spokes.where("close").select("a", "b").union(_compare(second, sets).where(near).select("a", "b")), "links")
+    groups = connected_components(links)
+
+    # A pair shares at most the shingles that neither has for itself, and no more of them in any part
+    # of the hash's range than either has there.
+    named = (unsettled.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+             .withColumn("component", F.coalesce("component", "doc_id")))
+    mixed = (named.groupBy("band").agg(F.min("component").alias("low"), F.max("component").alias("high"), F.min("n").alias("least"))
+             .where("low < high"))
+    able = materialise(named.join(mixed.select("band", "least"), "band")
+                       .where(f"n - own >= {share} * (greatest(least, n - own) + own)"), "able")
+    rest = (able.alias("x").join(able.alias("y"), F.expr(
+        "x.band = y.band AND x.component < y.component "
+        f"AND abs(x.distance - y.distance) <= {1 - share + 1e-9} "
+        f"AND least(x.n - x.own, y.n - y.own) >= {share} * (x.n + y.n - least(x.n - x.own, y.n - y.own)) "
+        f"AND aggregate(zip_with(x.parts, y.parts, (a, b) -> least(a, b)), 0, (s, a) -> s + a) * {1 + share} >= {share} * (x.n + y.n)"))
+        .select(F.col("x.doc_id").alias("a"), F.col("y.doc_id").alias("b")).distinct())
+    more = materialise(_compare(rest, sets).where(near).select("a", "b"), "links")
+    return groups if more.isEmpty() else connected_components(links.union(more))
