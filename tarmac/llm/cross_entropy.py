@@ -85,8 +85,9 @@ def train_bigram_models(docs: DataFrame, vocabulary: int = 2046, prior: float =
             for part in text_slices(batch):
                 starts, pairs = word_pairs(part["text"], words)
                 chosen = np.repeat(np.asarray(part["is_target"].fill_null(False).to_numpy(zero_copy_only=False), dtype=bool), np.diff(starts))
-                total[0] += np.bincount(pairs[chosen], minlength=size * size)
-                total[1] += np.bincount(pairs, minlength=size * size)
+                for table, own in zip(total, (pairs[chosen], pairs)):
+                    cells, n = np.unique(own, return_counts=True)
+                    table[cells] += n
         total[:, _END * size + _END] = 0  # texts without words
         seen = np.flatnonzero(total[1])
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(total[0, seen]), pa.array(total[1, seen])], ["pair", "target", "background"])

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 SHINGLE = 5
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 1 << 20
 _GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _BASE = 0xD1342543DE82EF95
 _INVERSE = pow(_BASE, -1, 1 << 64)
@@ -51,7 +51,7 @@ def base_powers(n: int) -> np.ndarray:
 
 
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
-    """The batch in runs of rows with about 4 MB of text each (a longer text comes alone)."""
+    """The batch in runs of rows with about 1 MB of text each (a longer text comes alone)."""
     ends = np.cumsum(np.asarray(pc.fill_null(pc.binary_length(batch[column]), 0), dtype=np.int64))
     at = 0
     while at < batch.num_rows:
