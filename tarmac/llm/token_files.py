@@ -2,9 +2,15 @@
 
 from __future__ import annotations
 
+import json
+import os
 import re
 import zlib
+from array import array
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import islice
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -16,11 +22,12 @@ from tarmac.llm.wavelet import WaveletFile, pack
 from tarmac.llm.words import text_slices
 from tarmac.session import materialise
 
-SHARD_TOKENS = 4_000_000
+SHARD_TOKENS = 2_000_000
 END_ID = 0
-_REMEMBERED = 400_000
+_REMEMBERED = 300_000
+_AT_ONCE = 5_000
 # A space next to other white space, or at an end, may share a token with it.
-_UNSAFE_SPACE = re.compile(r"^ | $| \s|\s ")
+_UNSAFE_SPACE = re.compile(r" (?:\s|$|(?<=\s )|(?<=^ ))")
 
 
 class TextEncoder:
@@ -31,27 +38,65 @@ class TextEncoder:
     """
 
     def __init__(self, definition: str):
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # Spark runs a task per core already
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel
 
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[str, bytes] = {}
+        self._endings: dict[str, bytes] = {}
+        # A byte-level splitter never cuts a space and letters, so such a word can go straight to the model.
+        told = json.loads(definition)
+        splitter = told.get("pre_tokenizer") or {}
+        self._letters_whole = (splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
+                               and not told.get("normalizer"))
+        self._bytes = ByteLevel(add_prefix_space=False, use_regex=False)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, dtype="<u4").tobytes()
-                for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        return [np.array(e.ids, dtype="<u4").tobytes() for at in range(0, len(texts), _AT_ONCE)
+                for e in self._tokenizer.encode_batch_fast(texts[at:at + _AT_ONCE], add_special_tokens=False)]
+
+    def _encode_words(self, words: set[str]) -> Iterator[tuple[str, bytes]]:
+        """Ids of words that follow a space."""
+        space, tokenize = self._bytes.pre_tokenize_str(" ")[0][0], self._tokenizer.model.tokenize
+        rest, stems = [], {}
+        for word in words:
+            stem = word.rstrip(punctuation)  # which is split off letters, too
+            if not (self._letters_whole and stem.isalpha()):
+                rest.append(word)
+                continue
+            ids = self._known.get(stem) or stems.get(stem)
+            if ids is None:
+                plain = space + stem if stem.isascii() else self._bytes.pre_tokenize_str(" " + stem)[0][0]
+                ids = stems[stem] = array("I", [token.id for token in tokenize(plain)]).tobytes()
+            yield word, ids + self._ending(word[len(stem):]) if len(stem) < len(word) else ids
+        yield from zip(rest, self._encode([" " + word for word in rest]))
+
+    def _ending(self, marks: str) -> bytes:
+        if marks not in self._endings:
+            if len(self._endings) > _REMEMBERED:
+                self._endings.clear()
+            self._endings[marks] = self._encode([marks])[0]
+        return self._endings[marks]
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         split = [[text] if _UNSAFE_SPACE.search(text) else text.split(" ") for text in texts]
-        if len(self._known) > _REMEMBERED:
-            self._known.clear()
+        needed = {word for words in split for word in islice(words, 1, None)}
+        if len(self._known) > _REMEMBERED:  # frequent words are among those of any run of texts
+            self._known = {word: self._known[word] for word in needed & self._known.keys()}
         known = self._known
-        new = list({word for words in split for word in words[1:]} - known.keys())
-        known.update(zip(new, self._encode([" " + word for word in new])))
+        known.update(self._encode_words(needed - known.keys()))
         firsts = self._encode([words[0] for words in split])
-        return [np.frombuffer(b"".join([first, *map(known.__getitem__, words[1:])]), dtype="<u4")
+        return [np.frombuffer(b"".join([first, *map(known.__getitem__, islice(words, 1, None))]), dtype="<u4")
                 for first, words in zip(firsts, split)]
 
 
+@lru_cache(maxsize=1)
+def text_encoder(definition: str) -> TextEncoder:
+    """The encoder of this worker, whose words outlive a task."""
+    return TextEncoder(definition)
+
+
 def write_token_files(docs: DataFrame, tokenizer: str, path: str, shard_tokens: int = SHARD_TOKENS) -> None:
     """Write the ids of every text of ``docs`` (columns doc_id and text) to wavelet matrix files below a new ``path``.
 
@@ -61,7 +106,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, shard_tokens:
     behind; it ends each with a line break, which readers skip. An empty table gives no file with content.
     """
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, partition = TextEncoder(tokenizer), TaskContext.get().partitionId()
+        encoder, partition = text_encoder(tokenizer), TaskContext.get().partitionId()
         ids, names, held, number = [], [], 0, 0
 
         def shard() -> pa.RecordBatch:

@@ -32,7 +32,10 @@ def pack(ids: np.ndarray, doc_ids: np.ndarray, doc_lengths: np.ndarray, place: t
         before = 0
         for at in range(0, len(plane), _BLOCK):
             part = plane[at:at + _BLOCK]
-            blocks.append(zlib.compress(np.packbits(part).tobytes(), 1))
+            packed = np.packbits(part).tobytes()
+            if not at:  # planes of low bits hardly shrink; their blocks stay as they are
+                level = 1 if len(zlib.compress(packed, 1)) < 0.9 * len(packed) else 0
+            blocks.append(zlib.compress(packed, level))
             sizes.append(len(blocks[-1]))
             ones.append(before)
             before += int(np.count_nonzero(part))
