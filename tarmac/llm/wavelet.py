@@ -19,6 +19,11 @@ _HEAD = struct.Struct("<4sIQQqq")
 _BLOCK = 1 << 16  # bits
 
 
+def _narrowest(width: int) -> type:
+    """The type that holds ids of so many bits in the least memory."""
+    return np.uint16 if width <= 16 else np.uint32
+
+
 def pack(ids: np.ndarray, doc_ids: np.ndarray, doc_lengths: np.ndarray, place: tuple[int, int] = (0, 0)) -> bytes:
     """The file's bytes for the documents' ids in order; ``place`` orders the file among others.
 
@@ -26,9 +31,10 @@ def pack(ids: np.ndarray, doc_ids: np.ndarray, doc_lengths: np.ndarray, place: t
     """
     width = max(1, int(ids.max()).bit_length()) if len(ids) else 1
     zeros, ones, sizes, blocks = [], [], [], []
-    current = ids.astype(np.uint32)
+    kind = _narrowest(width)
+    current = ids.astype(kind)
     for bit in range(width - 1, -1, -1):
-        plane = ((current >> np.uint32(bit)) & np.uint32(1)).astype(bool)
+        plane = (current & kind(1 << bit)) != 0
         before = 0
         for at in range(0, len(plane), _BLOCK):
             part = plane[at:at + _BLOCK]
@@ -126,12 +132,13 @@ class WaveletFile:
 
     def ids(self) -> np.ndarray:
         """All ids in order."""
-        values = np.zeros(self.n, dtype=np.uint32)
+        kind = _narrowest(self.width)
+        values = np.zeros(self.n, dtype=kind)
         for plane in range(self.width - 1, -1, -1):
             bits = np.concatenate([self._read_bits(plane, b) for b in range(self._per_plane)] or [values]).astype(bool)
             ordered = np.empty_like(values)
             zeros = int(self._zeros[plane])
             ordered[~bits] = values[:zeros]
-            ordered[bits] = values[zeros:] | np.uint32(1 << (self.width - 1 - plane))
+            ordered[bits] = values[zeros:] | kind(1 << (self.width - 1 - plane))
             values = ordered
-        return values
+        return values.astype(np.uint32)
