@@ -18,7 +18,7 @@ from tarmac.llm import common_lines, fingerprints, queries
 from tarmac.llm.cross_entropy import score_documents, train_bigram_models
 from tarmac.llm.decontamination import find_benchmark_passages, greedy_tiles
 from tarmac.llm.language_id import identify_languages, train_language_model
-from tarmac.llm.passages import compact_windows, repeated_passages
+from tarmac.llm.passages import common_passage, compact_windows, repeated_passages
 from tarmac.llm.secrets import scan_secrets
 from tarmac.llm.source_mix import draw_mix, plan_mix, planned_documents, split_quotas, target_words, word_count
 from tarmac.llm.token_files import read_token_files, write_token_files
@@ -115,6 +115,12 @@ def test_repeated_passages_are_found_and_others_not(spark, empty):
     assert repeated_passages(empty).collect() == []
 
 
+def test_a_passage_grows_past_an_edit_in_its_middle():
+    a = np.arange(100, 190)
+    b = np.concatenate((np.arange(20), a[30:50], np.arange(20, 25), a[55:76], np.arange(25, 50)))
+    assert common_passage(a, b, 35, 25, 46, 0.75) == (30, 46, 20, 46, 41 / 51)
+
+
 # Benchmark items
 
 def test_tiles_are_the_longest_matches_first():
