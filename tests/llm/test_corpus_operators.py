@@ -121,6 +121,16 @@ def test_a_passage_grows_past_an_edit_in_its_middle():
     assert common_passage(a, b, 35, 25, 46, 0.75) == (30, 46, 20, 46, 41 / 51)
 
 
+def test_a_passage_is_found_though_the_first_document_quotes_a_part(spark):
+    texts = []
+    for k in range(20):
+        passage = words(50, 100 + k)
+        texts += [" ".join([*words(60, 200 + k), *passage[10:40], *words(60, 300 + k)]),
+                  *(" ".join([*words(20, seed + k), *passage, *words(20, seed + 50 + k)]) for seed in (400, 500))]
+    got = {frozenset((r.doc_id, r.other_id)) for r in repeated_passages(documents(spark, texts), hashes=1).collect()}
+    assert got == {frozenset((3 * k + 1, 3 * k + 2)) for k in range(20)}
+
+
 # Benchmark items
 
 def test_tiles_are_the_longest_matches_first():
