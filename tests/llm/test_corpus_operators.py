@@ -131,6 +131,18 @@ def test_a_passage_is_found_though_the_first_document_quotes_a_part(spark):
     assert got == {frozenset((3 * k + 1, 3 * k + 2)) for k in range(20)}
 
 
+@pytest.mark.parametrize("edit", ["replace", "insert", "delete"])
+def test_short_passages_with_one_edit_are_found(spark, edit):
+    texts = []
+    for k in range(20):
+        passage = words(50 if edit == "replace" else 60, 100 + k)
+        changed = passage[:25] + ["changed"] * (edit != "delete") + passage[25 + (edit != "insert"):]
+        texts += [" ".join([*words(60, 200 + k), *passage, *words(60, 300 + k)]), " ".join([*words(20, 400 + k), *changed, *words(30, 500 + k)])]
+    got = repeated_passages(documents(spark, texts)).collect()
+    assert {(r.doc_id, r.other_id) for r in got} == {(2 * k + 1, 2 * k) for k in range(20)}
+    assert all(r.similarity >= 0.75 and min(r.n_words, r.other_n_words) >= 50 for r in got)
+
+
 # Benchmark items
 
 def test_tiles_are_the_longest_matches_first():
