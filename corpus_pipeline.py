@@ -38,15 +38,15 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, folder: str) -
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents as often as the mix takes them, in shards that are shuffled locally."""
+    """Documents as often as the mix takes them, in shards that are shuffled locally; ``shard`` and ``turn`` keep their order."""
     sized = docs.withColumn("size", word_count(F.col("text")))
     mix = draw_mix(sized, plan_mix(sized.select("doc_id", "source", "size")))
-    return shuffled_locally(mix).select(*docs.columns)
+    return shuffled_locally(mix).select(*docs.columns, "shard", "turn")
 
 
 def write_tokens(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents' token ids in wavelet matrix files, and where each document lies in them."""
-    return encoded_documents(docs)
+    """The documents' token ids in wavelet matrix files, in the order of the mix, and where each document lies in them."""
+    return encoded_documents(docs, order=("shard", "turn"))
 
 
 STAGES = [

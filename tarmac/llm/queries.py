@@ -6,6 +6,7 @@ Every job is a function ``(spark, folder) -> DataFrame`` and reads ``<folder>/do
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -68,10 +69,10 @@ def token_files(spark: SparkSession, folder: str, tokenizers: str | None = None)
     return encoded_documents(read_table(spark, folder, "documents"), tokenizers)
 
 
-def encoded_documents(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
-    """Write token files for ``docs`` to the shared folder and list the documents found in them."""
+def encoded_documents(docs: DataFrame, tokenizers: str | None = None, order: Sequence[str] = ("doc_id",)) -> DataFrame:
+    """Write token files for ``docs``, in the order of some columns, to the shared folder and list the documents found in them."""
     path = scratch_path(docs.sparkSession, "token-files")
-    write_token_files(docs, vocabulary_file("byte_bpe_50k.json", tokenizers).decode(), path)
+    write_token_files(docs, vocabulary_file("byte_bpe_50k.json", tokenizers).decode(), path, order=order)
     return read_token_files(docs.sparkSession, path)
 
 

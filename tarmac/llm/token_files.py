@@ -1,4 +1,4 @@
-"""Token ids of a corpus as wavelet matrix files in document order."""
+"""Token ids of a corpus as wavelet matrix files in the order of given columns."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import os
 import re
 import zlib
 from array import array
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from functools import lru_cache
 from itertools import islice
 from string import punctuation
@@ -97,11 +97,12 @@ def text_encoder(definition: str) -> TextEncoder:
     return TextEncoder(definition)
 
 
-def write_token_files(docs: DataFrame, tokenizer: str, path: str, shard_tokens: int = SHARD_TOKENS) -> None:
+def write_token_files(docs: DataFrame, tokenizer: str, path: str, shard_tokens: int = SHARD_TOKENS,
+                      order: Sequence[str] = ("doc_id",)) -> None:
     """Write the ids of every text of ``docs`` (columns doc_id and text) to wavelet matrix files below a new ``path``.
 
     ``tokenizer`` is a tokenizer definition in JSON. Each document's ids are followed by id 0; documents are in
-    ascending doc_id order, null ids first, over all files, and never cut. A null text is an empty one.
+    ascending order of the columns ``order``, nulls first, over all files, and never cut. A null text is an empty one.
     A file holds about ``shard_tokens`` ids. Spark's writer commits the files, so a lost task leaves none
     behind; it ends each with a line break, which readers skip. An empty table gives no file with content.
     """
@@ -125,8 +126,8 @@ def write_token_files(docs: DataFrame, tokenizer: str, path: str, shard_tokens:
         if ids:
             yield shard()
 
-    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").repartitionByRange("doc_id")
-    packed = ordered.sortWithinPartitions("doc_id", F.xxhash64("text")).mapInArrow(shards, "data binary")
+    ordered = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text", *[c for c in order if c != "doc_id"]).repartitionByRange(*order)
+    packed = ordered.sortWithinPartitions(*order, F.xxhash64("text")).mapInArrow(shards, "data binary")
     packed.select(F.col("data").cast("string")).write.option("maxRecordsPerFile", 1).text(path)
 
 

@@ -14,6 +14,7 @@ import pytest
 from made_up_texts import DDL, ODD_TEXTS, documents, text, words
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from tarmac.llm import common_lines, fingerprints, queries
 from tarmac.llm.cross_entropy import score_documents, train_bigram_models
 from tarmac.llm.decontamination import find_benchmark_passages, greedy_tiles
@@ -23,7 +24,7 @@ from tarmac.llm.secrets import scan_secrets
 from tarmac.llm.source_mix import draw_mix, plan_mix, planned_documents, split_quotas, target_words, word_count
 from tarmac.llm.token_files import read_token_files, write_token_files
 from tarmac.llm.wavelet import WaveletFile, pack
-from tarmac.session import scratch_path
+from tarmac.session import materialise, scratch_path
 
 VOCABULARIES = Path(os.environ.get("TOKENIZER_DIR", "/nonexistent"))
 needs_vocabularies = pytest.mark.skipif(not VOCABULARIES.exists(), reason="TOKENIZER_DIR names no folder")
@@ -210,6 +211,15 @@ def test_token_files_hold_the_ids_of_whole_texts(spark, empty):
     assert read_token_files(spark, none).collect() == []
 
 
+@needs_vocabularies
+def test_token_files_keep_the_order_of_the_mix(spark):
+    docs = documents(spark, [text(30, k) for k in range(60)])
+    mix = materialise(corpus_pipeline.mix_to_target_weights(spark, docs, ""))
+    got = corpus_pipeline.write_tokens(spark, mix, "").orderBy("start").collect()
+    want = [r.doc_id for r in mix.orderBy("shard", "turn").collect()]
+    assert [r.doc_id for r in got] == want != sorted(want)
+
+
 # Languages
 
 def test_languages_are_told_apart_and_odd_texts_rejected(spark, empty):
