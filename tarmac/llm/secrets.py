@@ -1,7 +1,7 @@
 """Finding credentials in texts: known forms, and random strings that a tokenizer encodes badly.
 
 A vocabulary of common pieces covers words and names with few tokens but random strings with many,
-so few characters per token expose keys of unknown form. Digests, UUIDs and plain identifiers, which
+so few characters per token expose keys of unknown form. Digests, UUIDs and plain numbers, which
 look random but are no secrets, are left out first.
 """
 
@@ -24,7 +24,7 @@ _HEX = re.compile(r"[0-9a-f]{24,}")
 _UNBROKEN = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
 _DIGEST = re.compile(r"(?:[0-9a-f]{32}|[0-9a-f]{40}|[0-9a-f]{56}|[0-9a-f]{64}|[0-9a-f]{96}|[0-9a-f]{128})$", re.IGNORECASE)
 _UUID = re.compile(r"[0-9a-f]{8}(?:-[0-9a-f]{4}){3}-[0-9a-f]{12}$", re.IGNORECASE)
-_IDENTIFIER = re.compile(r"[/_=+-]*(?:(?:[A-Z]?[a-z]+|[A-Z]+|[0-9]+)(?:[/_=+-]+|$))+$")
+_NUMBERS = re.compile(r"[0-9/_=+-]+$")
 # How the ranked vocabulary expects texts to be split.
 _PIECES = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
@@ -41,8 +41,8 @@ def known_secrets(text: str) -> list[tuple[int, int, int]]:
 
 
 def looks_named(string: str) -> bool:
-    """Whether an unbroken string is a digest, a UUID or made of whole words and numbers."""
-    return bool(_DIGEST.match(string) or _UUID.match(string) or _IDENTIFIER.match(string))
+    """Whether an unbroken string is a digest, a UUID or made of numbers alone."""
+    return bool(_DIGEST.match(string) or _UUID.match(string) or _NUMBERS.match(string))
 
 
 class RandomStrings:

@@ -20,7 +20,7 @@ from tarmac.llm.cross_entropy import score_documents, train_bigram_models
 from tarmac.llm.decontamination import find_benchmark_passages, greedy_tiles
 from tarmac.llm.language_id import identify_languages, train_language_model
 from tarmac.llm.passages import common_passage, compact_windows, repeated_passages
-from tarmac.llm.secrets import scan_secrets
+from tarmac.llm.secrets import RandomStrings, scan_secrets
 from tarmac.llm.source_mix import draw_mix, plan_mix, planned_documents, split_quotas, target_words, word_count
 from tarmac.llm.token_files import read_token_files, write_token_files
 from tarmac.llm.wavelet import WaveletFile, pack
@@ -178,6 +178,14 @@ def test_secrets_are_found_in_whole_texts(spark, empty):
     assert scan_secrets(empty, (VOCABULARIES / "byte_bpe_50k.tiktoken").read_bytes()).collect() == []
 
 
+@needs_vocabularies
+def test_random_letters_are_secrets_and_identifiers_are_not():
+    find = RandomStrings((VOCABULARIES / "byte_bpe_50k.tiktoken").read_bytes(), 2.0).find
+    assert find("key QZXWK-PLMRT-VBNHJ-KDFGS", []) == [(4, 3, 27)]
+    for name in ("some_long_identifier_with_words", "MAX_CONNECTION_RETRY_COUNT", "src/main/resources/config", "2024-01-02-2025-03-04"):
+        assert find(name, []) == []
+
+
 # Token files
 
 def test_wavelet_files_answer_like_the_ids():
