@@ -20,6 +20,7 @@ from tarmac.llm.language_id import LanguageModel, identify_languages, train_lang
 from tarmac.llm.near_duplicates import near_duplicate_groups
 from tarmac.llm.passages import repeated_passages
 from tarmac.llm.secrets import scan_secrets
+from tarmac.llm.similarity_join import join_similar_documents
 from tarmac.llm.source_mix import draw_mix, plan_mix, planned_documents, word_count
 from tarmac.llm.token_files import read_token_files, write_token_files
 from tarmac.session import materialise, scratch_path
@@ -31,6 +32,11 @@ def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     return near_duplicate_groups(read_table(spark, folder, "documents"))
 
 
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that are linked by having at least 80 percent of their five-word shingles in common."""
+    return join_similar_documents(read_table(spark, folder, "documents"))
+
+
 def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of every document and of an edited version that ends like the next document begins.
 

@@ -17,7 +17,7 @@ def shingles(value: str | None) -> frozenset:
     return frozenset(tuple(found[k:k + 5]) for k in range(max(1, len(found) - 4))) if found else frozenset()
 
 
-def exhaustive_groups(texts: list[str | None]) -> list[int]:
+def exhaustive_groups(texts: list[str | None], percent: int = 75) -> list[int]:
     sets, root = [shingles(t) for t in texts], list(range(len(texts)))
 
     def find(k: int) -> int:
@@ -28,7 +28,7 @@ def exhaustive_groups(texts: list[str | None]) -> list[int]:
     for a in range(len(sets)):
         for b in range(a):
             shared = len(sets[a] & sets[b])
-            if sets[a] and sets[b] and 100 * shared >= 75 * (len(sets[a]) + len(sets[b]) - shared):
+            if sets[a] and sets[b] and 100 * shared >= percent * (len(sets[a]) + len(sets[b]) - shared):
                 low, high = sorted((find(a), find(b)))
                 root[high] = low
     return [find(k) for k in range(len(texts))]
