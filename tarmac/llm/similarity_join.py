@@ -10,8 +10,11 @@ share t of either set in common. If the sets are read in one order, rare shingle
 2. The shingles of the others are counted and sorted by frequency. Each document chooses its own k: a longer
    prefix means more rows to join, but asks for more common shingles and so leaves fewer pairs to compare.
    The frequencies in the prefix give both costs.
-3. Every document is compared with one typical partner, which joins large groups of edited copies into
-   components. Then come the pairs of different components that share enough of their prefixes.
+3. Every document is compared with one typical partner, its hub. That joins large groups of edited copies
+   into components.
+4. Then come the pairs of different components: those with different hubs, if they share enough of their
+   prefixes, and those with one hub, if what either shares with the hub allows it or they share enough of what the
+   hub lacks. Edited copies that are too far apart are hardly ever paired this way.
 """
 
 from __future__ import annotations
@@ -109,23 +112,27 @@ def _prefixes(percent: int):
     return choose
 
 
-def _similar(percent: int):
+def _compared(percent: int):
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            near = []
+            sizes, others = [], []
             for left, right in zip(batch["left"], batch["right"]):
                 x, y = (np.frombuffer(v.as_buffer(), dtype=np.uint64) for v in (left, right))
-                shared = np.intersect1d(x, y, assume_unique=True).size
-                near.append(100 * shared >= percent * (len(x) + len(y) - shared))
-            yield pa.RecordBatch.from_arrays([batch["a"], batch["b"]], ["a", "b"]).filter(pa.array(near, pa.bool_()))
+                others.append(np.setdiff1d(x, y, assume_unique=True))
+                sizes.append((len(x), len(y), len(x) - len(others[-1])))
+            n, n_hub, common = np.array(sizes, dtype=np.int64).reshape(-1, 3).T
+            yield pa.RecordBatch.from_arrays([
+                batch["a"], batch["b"], pa.array(n), pa.array(n_hub), pa.array(common),
+                pa.array(100 * common >= percent * (n + n_hub - common)), _lists(others)], ["a", "b", "n", "n_hub", "common", "near", "others"])
     return compare
 
 
-def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those pairs (a, b) whose whole sets are similar enough, written."""
+def _compare(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) with their whole sets' sizes, what these have in common, and the shingles that only the first has."""
     both = (pairs.join(sets.select(F.col("doc_id").alias("a"), F.col("elements").alias("left")), "a")
             .join(sets.select(F.col("doc_id").alias("b"), F.col("elements").alias("right")), "b"))
-    return materialise(both.select("a", "b", "left", "right").mapInArrow(_similar(percent), "a long, b long"), "links")
+    return both.select("a", "b", "left", "right").mapInArrow(
+        _compared(percent), "a long, b long, n long, n_hub long, common long, near boolean, others array<long>")
 
 
 def _with_frequencies(shingles: DataFrame) -> DataFrame:
@@ -177,24 +184,57 @@ def join_similar_documents(docs: DataFrame, percent: int = 80) -> DataFrame:
 
 def _components(places: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """(node, component) over all links between documents, given their prefixes (doc_id, n, own, asked, shingle)."""
-    typical = places.groupBy("shingle").agg(F.min(F.struct(F.expr("own / n"), "doc_id")).alias("typical")).select("shingle", "typical.doc_id")
-    partner = (places.select("shingle", F.col("doc_id").alias("a")).join(typical.withColumnRenamed("doc_id", "b"), "shingle").where("a != b")
+    typical = places.groupBy("shingle").agg(F.min(F.struct(F.expr("own / n"), "doc_id")).alias("typical")).select("shingle", F.col("typical.doc_id").alias("b"))
+    partner = (places.select("shingle", F.col("doc_id").alias("a")).join(typical, "shingle").where("a != b")
                .groupBy("a", "b").agg(F.count("*").alias("common")).groupBy("a").agg(F.max(F.struct("common", "b")).alias("best")))
-    links = _links(partner.select("a", "best.b"), sets, percent)
-    groups = connected_components(links)
-
-    # Pairs of different components have at least one member outside the component that is most frequent
-    # at a shingle, so those in it needn't be paired with each other.
-    named = materialise(places.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-                        .withColumn("component", F.coalesce("component", "doc_id")), "named")
-    sizes = named.groupBy("shingle", "component").agg(F.count("*").alias("size"))
-    main = sizes.groupBy("shingle").agg(F.max(F.struct("size", "component")).alias("main"), F.count("*").alias("components")).where("components > 1")
-    mixed = materialise(named.join(main.select("shingle", F.col("main.component").alias("main")), "shingle"), "mixed")
-    pairs = mixed.where("component != main").alias("x").join(mixed.alias("y"), F.expr(
-        "x.shingle = y.shingle AND x.component != y.component AND (y.component = y.main OR x.doc_id < y.doc_id) "
+    compared = materialise(_compare(partner.select("a", "best.b"), sets, percent), "compared")
+    links = compared.where("near").select("a", "b")
+    groups = connected_components(links).withColumnRenamed("node", "doc_id")
+
+    members = compared.select(F.col("a").alias("doc_id"), F.col("b").alias("hub"), "n", "common", "others")
+    members = materialise(members.join(groups, "doc_id", "left").withColumn("component", F.coalesce("component", "doc_id")).join(
+        groups.select(F.col("doc_id").alias("hub"), F.col("component").alias("main")), "hub", "left").withColumn("main", F.coalesce("main", "hub")), "members")
+    pairs = _pairs_of_hubs(places, members, percent).union(_pairs_of_one_hub(members, percent)).distinct()
+    more = materialise(_compare(pairs, sets, percent).where("near").select("a", "b"), "links")
+    return connected_components(links if more.isEmpty() else links.union(more))
+
+
+_PAIR = ["least(x.doc_id, y.doc_id) AS a", "greatest(x.doc_id, y.doc_id) AS b"]
+
+
+def _pairs_of_hubs(places: DataFrame, members: DataFrame, percent: int) -> DataFrame:
+    """Pairs with different hubs in different components that share enough of their prefixes.
+
+    One of them has a hub other than the most frequent one at a shingle, so the many documents with that
+    hub are never paired with each other.
+    """
+    named = materialise(places.join(members.select("doc_id", "hub", "component"), "doc_id", "left").withColumns(
+        {c: F.coalesce(c, "doc_id") for c in ("hub", "component")}), "named")
+    sizes = named.groupBy("shingle", "hub").agg(F.count("*").alias("size"))
+    main = sizes.groupBy("shingle").agg(F.max(F.struct("size", "hub")).alias("main"), F.count("*").alias("hubs")).where("hubs > 1")
+    mixed = materialise(named.join(main.select("shingle", F.col("main.hub").alias("main")), "shingle"), "mixed")
+    return (mixed.where("hub != main").alias("x").join(mixed.alias("y"), F.expr(
+        "x.shingle = y.shingle AND x.hub != y.hub AND x.hub != y.doc_id AND x.doc_id != y.hub AND x.component != y.component AND (y.hub = y.main OR x.doc_id < y.doc_id) "
         f"AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n) "
         f"AND {100 + percent} * least(x.n - x.own, y.n - y.own) >= {percent} * (x.n + y.n)"))
-    pairs = (pairs.groupBy(F.expr("least(x.doc_id, y.doc_id)").alias("a"), F.expr("greatest(x.doc_id, y.doc_id)").alias("b"),
-                           F.expr("least(x.asked, y.asked)").alias("asked")).agg(F.count("*").alias("common")).where("common >= asked"))
-    more = _links(pairs.select("a", "b"), sets, percent)
-    return groups if more.isEmpty() else connected_components(links.union(more))
+        .groupBy(*map(F.expr, _PAIR), F.least("x.asked", "y.asked").alias("asked")).agg(F.count("*").alias("common")).where("common >= asked").select("a", "b"))
+
+
+def _pairs_of_one_hub(members: DataFrame, percent: int) -> DataFrame:
+    """Pairs with the same hub in different components that may be similar enough.
+
+    Two sets of x and y shingles need t (x + y) common ones, with t = percent / (100 + percent). They can't share more of
+    the hub's shingles than either has; what is missing must be among the others.
+    """
+    apart = members.where("component != main")
+    least, most = F.expr(f"-((-{percent} * n) div 100)"), F.expr(f"{100 + percent} * common div {percent} - n")
+    sized = apart.where(least <= most).withColumn("size", F.explode(F.sequence(least, most)))
+    by_hub = sized.alias("x").join(members.alias("y"), F.expr(
+        f"x.hub = y.hub AND x.size = y.n AND x.component != y.component AND {100 + percent} * y.common >= {percent} * (x.n + y.n)")).selectExpr(*_PAIR)
+    by_others = (apart.withColumn("shingle", F.explode("others")).alias("x").join(members.withColumn("shingle", F.explode("others")).alias("y"), F.expr(
+        "x.hub = y.hub AND x.shingle = y.shingle AND x.component != y.component "
+        f"AND 100 * least(x.n, y.n) >= {percent} * greatest(x.n, y.n)"))
+        .groupBy(F.col("x.doc_id").alias("_x"), F.col("y.doc_id").alias("_y"), F.expr("x.n + y.n").alias("both"), F.least("x.common", "y.common").alias("common"))
+        .agg(F.count("*").alias("others")).where(f"{100 + percent} * (common + others) >= {percent} * both")
+        .select(F.least("_x", "_y").alias("a"), F.greatest("_x", "_y").alias("b")))
+    return by_hub.union(by_others)
