@@ -23,7 +23,7 @@ from tarmac.streaming import reports as stream
 def folder(data_dir, tmp_path):
     """A copy of the smallest tables that a test may change."""
     for name in common.SOURCES:
-        shutil.copy(data_dir / "sf0.001" / f"{name}.parquet", tmp_path / f"{name}.parquet")
+        shutil.copyfile(data_dir / "sf0.001" / f"{name}.parquet", tmp_path / f"{name}.parquet")
     return tmp_path
 
 
