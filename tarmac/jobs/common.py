@@ -15,7 +15,7 @@ from tarmac.plans.star import conform_sources
 from tarmac.session import materialise, release_scratch
 from tarmac.sources.tables import read_positioned, read_table, table_path
 
-SOURCES = ("accident_reports", "accident_extract", "vehicle_catalog", "country_seed")
+SOURCES = ("accident_reports", "accident_extract", "vehicle_catalog", "country_seed", "location_loads")
 _MEMO: dict[tuple[str, str, str], DataFrame] = {}
 
 
