@@ -10,6 +10,7 @@ from tarmac.jobs import common
 from tarmac.operators import profiling
 from tarmac.operators.columns import normalized_headers
 from tarmac.operators.keys import first_seen_ids as number_first_seen
+from tarmac.operators.similar_names import suggest_repairs
 from tarmac.plans.cleaning import POSITION
 from tarmac.sources.tables import read_table
 
@@ -29,6 +30,12 @@ def normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(pairs, "raw_name string, clean_name string")
 
 
+def suggest_authority_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Authority names one or two characters apart that are filed at the same coordinate; the rarer one may be misspelled."""
+    found = suggest_repairs(_raw(spark, folder), "local_authority_district", ["latitude", "longitude"])
+    return found.toDF("suspect", "suggested", "suspect_reports", "suggested_reports", "shared_coordinates")
+
+
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Null cells per raw column."""
     return profiling.null_counts(_raw(spark, folder))

@@ -12,6 +12,7 @@ from tarmac.jobs.oracle import PREPARED_ROWS_SQL, STAR_TABLES_SQL, duck_date_mdy
 from tarmac.sources.tables import read_table
 from tarmac.jobs.star import star_of
 from tarmac.operators.joins import broadcast_if_small
+from tarmac.plans import black_spots
 
 
 def accidents_by_country_season_severity(spark: SparkSession, folder: str) -> DataFrame:
@@ -29,6 +30,12 @@ def accidents_by_country_season_severity(spark: SparkSession, folder: str) -> Da
             .agg(F.count(F.lit(1)).cast("bigint").alias("accidents"), F.sum("number_of_casualties").cast("bigint").alias("casualties")))
 
 
+def accident_black_spots(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of locations within 50 metres of each other where ten accidents and more lie that near, by casualties."""
+    tables = star_of(spark, folder).tables
+    return black_spots.accident_black_spots(tables["fact_accident"], tables["dim_location"])
+
+
 def casualties_by_part_of_day_and_light(spark: SparkSession, folder: str) -> DataFrame:
     """Accidents and casualties per part of day and (title-cased) light conditions."""
     rows = common.prepared(spark, folder)

@@ -17,10 +17,12 @@ from tarmac.jobs.star import star_of
 from tarmac.plans import star as plan
 from tarmac.plans.cleaning import POSITION
 from tarmac.plans.model import NORMALISED, STAR, load_order
+from tarmac.plans.quarantine import DELIVERED, REASONS, screen_feed
 from tarmac.session import materialise, scratch_path
 from tarmac.sources import warehouse as store
 from tarmac.sources.delimited import read_csv, write_csv
 from tarmac.sources.jdbc import declared_column_types, read_jdbc_table, read_query, write_jdbc_table
+from tarmac.sources.tables import read_table
 
 LOAD_BATCH = "load_batch"
 # Stands for null in files that a run writes for itself, where labels such as 'NA' are values.
@@ -205,3 +207,18 @@ def append_extract_to_star(spark: SparkSession, folder: str, root: str | None =
     schema = T.StructType([T.StructField("table_name", T.StringType()), T.StructField("rows_before", T.LongType()),
                            T.StructField("rows_added", T.LongType()), T.StructField("rows_after", T.LongType())])
     return spark.createDataFrame(report, schema)
+
+
+def quarantine_extract_rows(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Split the extract feed into rows that the star can hold and rows it can't, each written to a table of its own.
+
+    The tables ``accepted`` (conformed) and ``quarantine`` (as delivered, with the reasons) lie in ``root``, by default a new
+    folder. The result is the quarantine.
+    """
+    root = root or scratch_path(spark, "screened")
+    feed = read_table(spark, folder, "accident_extract")
+    screened = screen_feed(feed, common.countries(spark, folder))
+    good = F.col(REASONS) == ""
+    screened.where(good).select(*plan.CONFORMED_COLUMNS).write.mode("errorifexists").parquet(store.table_location(root, "accepted"))
+    screened.where(~good).select(f"{DELIVERED}.*", REASONS).write.mode("errorifexists").parquet(store.table_location(root, "quarantine"))
+    return store.read_warehouse_table(spark, root, "quarantine")

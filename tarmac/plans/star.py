@@ -9,6 +9,7 @@ members 1..N in natural-key order with ``dense_keys``, so no step sorts all rows
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -56,11 +57,11 @@ def _string_columns(df: DataFrame) -> list[str]:
     return [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
 
 
-def align_types(extract: DataFrame) -> DataFrame:
+def align_types(extract: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """An already processed feed brought to the prepared names and types; bad values become null.
 
     Dates are parsed month/day/year or year-month-day, times become 'HH:mm:ss', numbers are
-    cast, and text is kept exactly as given.
+    cast, and text is kept exactly as given. Columns in ``keep`` come along unchanged.
     """
     types = dict(f.split(" ", 1) for f in (p.strip() for p in domain.PREPARED_DDL.split(",")))
     cols = []
@@ -74,18 +75,18 @@ def align_types(extract: DataFrame) -> DataFrame:
             cols.append(c.cast("string").alias(name))
         else:
             cols.append(c.try_cast(types[name]).alias(name))
-    return extract.select(*cols, *([POSITION] if POSITION in extract.columns else []))
+    return extract.select(*cols, *([POSITION] if POSITION in extract.columns else []), *keep)
 
 
-def conform(rows: DataFrame, source: str, rank: int) -> DataFrame:
-    """Prepared-shape rows title-cased and renamed to the conformed names, tagged with a source."""
+def conform(rows: DataFrame, source: str, rank: int, keep: Sequence[str] = ()) -> DataFrame:
+    """Prepared-shape rows title-cased and renamed to the conformed names, tagged with a source; ``keep`` as above."""
     strings = set(_string_columns(rows.select(*domain.PREPARED_COLUMNS)))
     cols = [F.lit(source).alias(SOURCE)]
     for name in domain.PREPARED_COLUMNS:
         c = title_case(name) if name in strings else F.col(name)
         cols.append(c.alias(CONFORMED_RENAMES.get(name, name)))
     pos = F.col(POSITION) if POSITION in rows.columns else F.lit(None).cast("bigint")
-    return rows.select(*cols, F.lit(rank).alias(SOURCE_RANK), pos.cast("bigint").alias(POSITION))
+    return rows.select(*cols, F.lit(rank).alias(SOURCE_RANK), pos.cast("bigint").alias(POSITION), *keep)
 
 
 def conform_sources(prepared: DataFrame, extract: DataFrame | None = None) -> DataFrame:
