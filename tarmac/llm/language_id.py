@@ -29,7 +29,8 @@ _PREDICTED = ("lang_pred", "score", "rejected")
 
 def letters(text: Column) -> Column:
     """Lower-case words of letters alone, between single spaces; a text without letters gives one space."""
-    return F.concat(F.lit(" "), F.btrim(F.lower(F.regexp_replace(F.coalesce(text, F.lit("")), r"[^\p{L}\p{M}]+", " "))), F.lit(" "))
+    words = F.btrim(F.lower(F.regexp_replace(text, r"[^\p{L}\p{M}]+", " ")))
+    return F.when(text.rlike(r"\p{L}"), F.concat(F.lit(" "), words, F.lit(" "))).otherwise(" ")  # marks alone are no letters
 
 
 def subword_buckets(data: np.ndarray) -> Iterator[np.ndarray]:

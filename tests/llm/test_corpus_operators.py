@@ -224,7 +224,7 @@ def test_token_files_keep_the_order_of_the_mix(spark):
     docs = documents(spark, [text(30, k) for k in range(60)])
     mix = materialise(corpus_pipeline.mix_to_target_weights(spark, docs, ""))
     got = corpus_pipeline.write_tokens(spark, mix, "").orderBy("start").collect()
-    want = [r.doc_id for r in mix.orderBy("shard", "turn").collect()]
+    want = [r.doc_id for r in mix.orderBy("_shard", "_turn").collect()]
     assert [r.doc_id for r in got] == want != sorted(want)
 
 
