@@ -83,8 +83,7 @@ def cleaned(spark: SparkSession, folder: str) -> DataFrame:
 def prepared(spark: SparkSession, folder: str) -> DataFrame:
     """The 25 prepared columns plus position and portion (20 or 80), materialised."""
     def build():
-        enriched = materialise(cleaning.enrich(cleaned(spark, folder), catalog(spark, folder)))
-        return materialise(cleaning.split_portions(enriched))
+        return materialise(cleaning.enrich(cleaning.split_portions(cleaned(spark, folder)), catalog(spark, folder)))
     return memo(spark, folder, "prepared", build)
 
 

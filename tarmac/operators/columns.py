@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,8 +30,8 @@ def exclude_values(df: DataFrame, column: str, value: object) -> DataFrame:
 
 
 def drop_incomplete(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """Remove rows with a null in any of the columns (all by default); empty text is a value."""
-    return df.dropna(how="any", subset=list(columns) if columns else None)
+    """Remove rows with a null in any of the columns (all by default); empty text and NaN are values."""
+    return df.filter(reduce(Column.__and__, [F.col(c).isNotNull() for c in columns or df.columns]))
 
 
 def normalize_header_name(name: str, renames: Mapping[str, str] | None = None) -> str:

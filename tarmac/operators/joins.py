@@ -10,6 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tarmac.operators.columns import drop_incomplete
+
 # Largest lookup that is broadcast to every task, in rows and in estimated bytes (rows times
 # the schema's default row width); beyond it the join shuffles both sides and adaptive
 # execution handles skewed keys.
@@ -117,7 +119,7 @@ def conflicting_keys(df: DataFrame, keys: Sequence[str], dependents: Sequence[st
     Only "more than one" matters, so min != max answers it without counting distinct values;
     the aggregate is partial per task, so a hot key costs one row per task in the shuffle.
     """
-    src = df.select(*keys, *dependents).dropna(subset=list(keys))
+    src = drop_incomplete(df.select(*keys, *dependents), keys)
     aggs = []
     for d in dependents:
         aggs += [F.min(d).alias(f"_min_{d}"), F.max(d).alias(f"_max_{d}")]

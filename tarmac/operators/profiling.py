@@ -8,11 +8,15 @@ with partial aggregation, so a frequent value costs one row per task in the shuf
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, DoubleType, FloatType
 
 from tarmac.functions.text import as_text
+from tarmac.operators.columns import drop_incomplete
+from tarmac.session import materialise
 
 # Fewest hash buckets per column for the first round of the top-k search (the default is
 # at least the shuffle partition count, so the first round spreads over every task).
@@ -63,10 +67,27 @@ def unpivot_text(df: DataFrame, columns: Sequence[str] | None = None) -> DataFra
         [], cols, "column_name", "value")
 
 
+def _unpivot_by_type(df: DataFrame, columns: Sequence[str]) -> list[tuple[DataType, DataFrame]]:
+    """(column_name, value) rows of non-null cells, one frame per type of column, values as they are.
+
+    Adding zero makes the two zeros of floating-point numbers one value.
+    """
+    by_type: dict[DataType, list[str]] = {}
+    for c in columns:
+        by_type.setdefault(df.schema[c].dataType, []).append(c)
+    plain = lambda c, t: (F.col(c) + F.lit(0.0).cast(t)).alias(c) if isinstance(t, (DoubleType, FloatType)) else F.col(c)
+    return [(t, df.select(*[plain(c, t) for c in cols]).unpivot([], cols, "column_name", "value").filter(F.col("value").isNotNull()))
+            for t, cols in by_type.items()]
+
+
 def value_frequencies(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """(column_name, value, rows) for every non-null value of the columns."""
-    return (unpivot_text(df, columns).filter(F.col("value").isNotNull())
-            .groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows")))
+    """(column_name, value, rows) for every non-null value of the columns, values as their plain text.
+
+    Values are counted as they are, and only the distinct ones are turned into text.
+    """
+    counted = [cells.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("rows"))
+               .select("column_name", as_text("value", t).alias("value"), "rows") for t, cells in _unpivot_by_type(df, list(columns or df.columns))]
+    return reduce(DataFrame.unionByName, counted)
 
 
 def _all_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -76,7 +97,8 @@ def _all_columns(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Exact distinct non-null values per column, compared exactly; all-null columns give 0."""
     cols = list(columns or df.columns)
-    counted = value_frequencies(df, cols).groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+    counted = reduce(DataFrame.unionByName, [cells.distinct().groupBy("column_name").agg(F.count(F.lit(1)).alias("distinct_values"))
+                                             for _, cells in _unpivot_by_type(df, cols)])
     return (_all_columns(df, cols).join(F.broadcast(counted), "column_name", "left")
             .select("column_name", F.coalesce("distinct_values", F.lit(0)).cast("bigint").alias("distinct_values")))
 
@@ -84,13 +106,13 @@ def distinct_counts(df: DataFrame, columns: Sequence[str] | None = None) -> Data
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.02) -> DataFrame:
     """Estimated distinct non-null values per column from HyperLogLog++ sketches.
 
-    Cells are unpivoted to (column, text) pairs and sketched per column, so each task keeps
-    one small sketch per column and only sketches are shuffled; values compare as their exact
-    text, as in ``distinct_counts``. All-null columns give 0.
+    Cells are unpivoted to (column, value) pairs and sketched per column, so each task keeps
+    one small sketch per column and only sketches are shuffled; values compare exactly, as in
+    ``distinct_counts``. All-null columns give 0.
     """
     cols = list(df.columns)
-    sketched = (unpivot_text(df, cols).groupBy("column_name")
-                .agg(F.approx_count_distinct("value", rsd).alias("estimate")))
+    sketched = reduce(DataFrame.unionByName, [cells.groupBy("column_name").agg(F.approx_count_distinct("value", rsd).alias("estimate"))
+                                              for _, cells in _unpivot_by_type(df, cols)])
     return (_all_columns(df, cols).join(F.broadcast(sketched), "column_name", "left")
             .select("column_name", F.coalesce("estimate", F.lit(0)).cast("bigint").alias("estimate")))
 
@@ -131,7 +153,7 @@ def grouped_distinct_counts(df: DataFrame, keys: Sequence[str], columns: Sequenc
                             names: Sequence[str] | None = None) -> DataFrame:
     """Distinct non-null values of each column per key; rows with a null key part are left out."""
     out_names = list(names or [f"n_{c}" for c in columns])
-    return (df.dropna(subset=list(keys)).groupBy(*keys)
+    return (drop_incomplete(df, keys).groupBy(*keys)
             .agg(*[F.count_distinct(c).alias(n) for c, n in zip(columns, out_names)]))
 
 
@@ -148,15 +170,17 @@ def top_values(df: DataFrame, k: int = 1000, columns: Sequence[str] | None = Non
     """The k most frequent values per column (as text, nulls left out), ties by value.
 
     Ranked in two rounds: first within (column, hash bucket of the value), keeping each
-    bucket's top k, then per column over at most ``buckets`` x k survivors, so a column with
-    many distinct values is never sorted in one task.
+    bucket's top k, then per column. A value rarer than the k-th of any one bucket can't be among the column's
+    top k, so few more than k rows per column are left to rank, however many buckets there are.
     """
     if buckets is None:
         buckets = max(TOP_K_BUCKETS, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     freq = value_frequencies(df, columns).withColumn("_b", F.pmod(F.xxhash64("value"), F.lit(buckets)))
     order = [F.desc("rows"), F.asc("value")]
     first = freq.withColumn("_r", F.row_number().over(Window.partitionBy("column_name", "_b").orderBy(*order)))
-    survivors = first.filter(F.col("_r") <= k).drop("_r", "_b")
+    survivors = materialise(first.filter(F.col("_r") <= k).drop("_b"), "top-values")
+    least = survivors.filter(F.col("_r") == k).groupBy("column_name").agg(F.max("rows").alias("_least"))  # a row per column at most
+    survivors = survivors.join(F.broadcast(least), "column_name", "left").filter(F.col("rows") >= F.coalesce("_least", F.lit(0)))
     ranked = survivors.withColumn("rank", F.row_number().over(Window.partitionBy("column_name").orderBy(*order)))
     return ranked.filter(F.col("rank") <= k).select(
         "column_name", F.col("rank").cast("int").alias("rank"), "value", F.col("rows").cast("bigint").alias("rows"))

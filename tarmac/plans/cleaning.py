@@ -94,8 +94,7 @@ def enrich(cleaned: DataFrame, catalog: DataFrame) -> DataFrame:
     lookup = catalog.select("vehicle_type", F.col("wheels").cast("int"), F.col("capacity").cast("int"),
                             F.col("category").cast("string"))
     joined = enrich_lookup(with_rules, lookup, "vehicle_type")
-    keep = [POSITION] if POSITION in cleaned.columns else []
-    return joined.select(*domain.PREPARED_COLUMNS, *keep)
+    return joined.select(*domain.PREPARED_COLUMNS, *[c for c in cleaned.columns if c not in domain.CLEAN_COLUMNS])
 
 
 def split_portions(prepared: DataFrame, fraction: float = domain.SPLIT_FRACTION,

@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from tarmac import domain
 from tarmac.functions import parse_date_mdy, parse_time_of_day, replace_values
+from tarmac.operators.columns import drop_incomplete
 from tarmac.plans import cleaning
 
 BATCH = "batch_id"
@@ -43,7 +44,7 @@ def row_local_cleaning(rows: DataFrame) -> DataFrame:
         "accident_date": parse_date_mdy("accident_date"),
         "time": parse_time_of_day("time"),
     }).withColumnsRenamed(domain.HEADER_RENAMES)
-    return rows.dropna(subset=domain.CLEAN_COLUMNS).select(*domain.CLEAN_COLUMNS)
+    return drop_incomplete(rows, domain.CLEAN_COLUMNS).select(*domain.CLEAN_COLUMNS)
 
 
 def stream_location(spark: SparkSession, source: str) -> tuple[str, str | None]:
