@@ -9,9 +9,12 @@ from tarmac import domain
 from tarmac.jobs import common
 from tarmac.operators import profiling
 from tarmac.operators.columns import normalized_headers
+from tarmac.operators.dependencies import column_dependencies
 from tarmac.operators.keys import first_seen_ids as number_first_seen
+from tarmac.operators.load_profiles import add_load, load_profiles
 from tarmac.operators.similar_names import suggest_repairs
 from tarmac.plans.cleaning import POSITION
+from tarmac.session import scratch_path
 from tarmac.sources.tables import read_table
 
 
@@ -36,6 +39,26 @@ def suggest_authority_repairs(spark: SparkSession, folder: str) -> DataFrame:
     return found.toDF("suspect", "suggested", "suspect_reports", "suggested_reports", "shared_coordinates")
 
 
+def discover_column_dependencies(spark: SparkSession, folder: str) -> DataFrame:
+    """Which columns of the prepared reports, alone or in pairs, determine others: the lookup tables that the data supports."""
+    return column_dependencies(common.prepared(spark, folder).select(*domain.PREPARED_COLUMNS))
+
+
+def profile_location_loads(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
+    """Rows, nulls and estimated distinct values of every geography load and column, and of all loads up to it.
+
+    Loads are added to the summaries in ``root`` (by default a new folder) one after the other, each from its own rows alone.
+    """
+    root = root or scratch_path(spark, "load-profiles")
+    loads = read_table(spark, folder, "location_loads")
+    before = None
+    for day in sorted(r[0] for r in loads.select("load_date").distinct().collect()):  # the days of loads, not their rows
+        add_load(spark, root, str(day), loads.where(F.col("load_date") == F.lit(day)), before)
+        before = str(day)
+    return load_profiles(spark, root).withColumn("load_date", F.col("load").cast("date")).select(
+        "load_date", "column_name", "rows", "null_cells", "distinct_values", "distinct_so_far")
+
+
 def null_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Null cells per raw column."""
     return profiling.null_counts(_raw(spark, folder))

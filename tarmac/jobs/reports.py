@@ -11,6 +11,7 @@ from tarmac.functions import parse_date_mdy
 from tarmac.jobs.oracle import PREPARED_ROWS_SQL, STAR_TABLES_SQL, duck_date_mdy, duck_title
 from tarmac.sources.tables import read_table
 from tarmac.jobs.star import star_of
+from tarmac.operators.calendar import rolling_sums
 from tarmac.operators.joins import broadcast_if_small
 from tarmac.plans import black_spots
 
@@ -36,6 +37,19 @@ def accident_black_spots(spark: SparkSession, folder: str) -> DataFrame:
     return black_spots.accident_black_spots(tables["fact_accident"], tables["dim_location"])
 
 
+def rolling_casualties_by_force(spark: SparkSession, folder: str) -> DataFrame:
+    """Accidents and casualties per police force and day, with the casualties of the last 7 and 365 days.
+
+    Facts are added up per place and time first, so a busy force is a few thousand days, not all its rows.
+    """
+    tables = star_of(spark, folder).tables
+    sums = tables["fact_accident"].groupBy("location_tk", "time_tk").agg(F.count("*").alias("accidents"), F.sum("number_of_casualties").alias("casualties"))
+    days = (sums.join(tables["dim_location"].select("location_tk", "police_force"), "location_tk").join(tables["dim_time"].select("time_tk", "date"), "time_tk")
+            .groupBy("police_force", "date").agg(F.sum("accidents").alias("accidents"), F.sum("casualties").alias("casualties")))
+    return rolling_sums(days, "police_force", "date", ["accidents", "casualties"],
+                        {"casualties_7_days": ("casualties", 7), "casualties_365_days": ("casualties", 365)})
+
+
 def casualties_by_part_of_day_and_light(spark: SparkSession, folder: str) -> DataFrame:
     """Accidents and casualties per part of day and (title-cased) light conditions."""
     rows = common.prepared(spark, folder)
