@@ -1,9 +1,10 @@
 """Scoring documents by cross-entropy difference: how much more a target domain expects them than the corpus at large.
 
 Two word bigram models are matched: one vocabulary, the same smoothing, and background counts scaled to
-the target's size, so that neither gains from having seen more. The vocabulary is closed, which bounds
-both models' size on any corpus: the most frequent words of all documents, one entry for all others and
-one for the ends of texts. Counts cover every document.
+the target's size, so that neither gains from having seen more. Both have two parts. A table of fixed size tells how
+the most frequent words follow each other; all other words share one entry in it. How likely each of those is among
+them comes from a Spark table with the counts of every single word, which grows with the corpus. A word's
+probability is the product of both. Counts cover every document.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.llm.words import text_slices, word_hashes
+from tarmac.session import materialise
 
 _OTHER, _END = 0, 1
 _HELD_WORDS = 2_000_000
@@ -29,6 +31,7 @@ class BigramModels:
     words: np.ndarray  # sorted hashes; the k-th is entry k + 2
     target: np.ndarray
     background: np.ndarray
+    others: DataFrame  # word, target_loss and background_loss of every other word, given that it is one
 
 
 def word_pairs(texts: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -40,6 +43,34 @@ def word_pairs(texts: pa.Array, words: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return offsets + np.arange(len(offsets)), stream[:-1] * (len(words) + 2) + stream[1:]
 
 
+def other_words(texts: pa.Array, words: np.ndarray) -> list[np.ndarray]:
+    """Per text the hashes of those of its words that aren't among ``words``, repeated ones each."""
+    offsets, hashes = word_hashes(texts)
+    known = np.isin(hashes, words)
+    return [hashes[a:b][~known[a:b]] for a, b in zip(offsets[:-1], offsets[1:])]
+
+
+def other_losses(docs: DataFrame, words: np.ndarray, prior: float) -> DataFrame:
+    """Losses of all words outside ``words`` in both models (columns word, target_loss and background_loss).
+
+    The target's counts are pulled to the words' shares in the whole corpus by ``prior`` pseudo-counts.
+    """
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                found = other_words(part["text"], words)
+                chosen = np.repeat(np.asarray(part["is_target"].fill_null(False).to_numpy(zero_copy_only=False), dtype=np.int64), [len(f) for f in found])
+                distinct, place = np.unique(np.concatenate(found), return_inverse=True)
+                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(np.bincount(place, chosen, len(distinct)).astype(np.int64)),
+                                                  pa.array(np.bincount(place, minlength=len(distinct)).astype(np.int64))], ["word", "target", "background"])
+
+    found = materialise(docs.select("text", "is_target").mapInArrow(counts, "word long, target long, background long")
+                        .groupBy("word").agg(F.sum("target").alias("target"), F.sum("background").alias("background")), "word-counts")
+    target, background = found.agg(F.coalesce(F.sum("target"), F.lit(0)), F.coalesce(F.sum("background"), F.lit(0))).first()
+    share = F.col("background") / F.lit(float(max(background, 1)))
+    return found.select("word", (-F.log((F.col("target") + prior * share) / F.lit(target + prior))).alias("target_loss"), (-F.log(share)).alias("background_loss"))
+
+
 def frequent_words(docs: DataFrame, size: int) -> np.ndarray:
     """Sorted hashes of the most frequent words of all texts; ties go to the smaller hash."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,7 +105,8 @@ def train_bigram_models(docs: DataFrame, vocabulary: int = 2046, prior: float =
     """Models of the rows with a true ``is_target`` and of all rows of ``docs`` (columns text and is_target).
 
     ``vocabulary`` words give tables of (vocabulary + 2)² cells, 17 MB each at the default, whatever the corpus.
-    Each task adds up its own tables and sends the cells it has seen.
+    Each task adds up its own tables and sends the cells it has seen. A null ``is_target`` counts as false. Without a target
+    row the target model is the background's smoothing alone; an empty table gives models without words.
     """
     words = frequent_words(docs, vocabulary)
     size = len(words) + 2
@@ -98,7 +130,8 @@ def train_bigram_models(docs: DataFrame, vocabulary: int = 2046, prior: float =
     for table, name in zip(tables, ("target", "background")):
         table[np.asarray(found["pair"])] = np.asarray(found[name])
     target, background = tables.reshape(2, size, size)
-    return BigramModels(words, _losses(target, 1.0, prior), _losses(background, target.sum() / max(background.sum(), 1), prior))
+    return BigramModels(words, _losses(target, 1.0, prior), _losses(background, target.sum() / max(background.sum(), 1), prior),
+                        other_losses(docs, words, prior))
 
 
 def score_documents(docs: DataFrame, models: BigramModels) -> DataFrame:
@@ -107,16 +140,24 @@ def score_documents(docs: DataFrame, models: BigramModels) -> DataFrame:
     Losses are nats per word, the end of the text included; the lower the difference, the more a text is
     like the target. A text without words, null too, has no losses. Repeated rows each get their score.
     """
+    words, tables = models.words, (models.target, models.background)
+
     def scores(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch):
-                starts, pairs = word_pairs(part["text"], models.words)
-                n = np.diff(starts)
-                target, background = (np.add.reduceat(table.ravel()[pairs], starts[:-1], dtype=np.float64) / n
-                                      for table in (models.target, models.background))
-                yield pa.RecordBatch.from_arrays(
-                    [part["doc_id"], pa.array(n - 1), *(pa.array(x, mask=n == 1) for x in (target, background, target - background))],
-                    ["doc_id", "n_words", "target_loss", "background_loss", "difference"])
-
-    return docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(
-        scores, "doc_id long, n_words long, target_loss double, background_loss double, difference double")
+                starts, pairs = word_pairs(part["text"], words)
+                losses = [pa.array(np.add.reduceat(table.ravel()[pairs], starts[:-1], dtype=np.float64)) for table in tables]
+                found = other_words(part["text"], words)
+                others = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found).view(np.int64)))
+                yield pa.RecordBatch.from_arrays([part["row"], part["doc_id"], pa.array(np.diff(starts) - 1), *losses, others],
+                                                 ["row", "doc_id", "n_words", "target", "background", "others"])
+
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
+    rows = materialise(rows.mapInArrow(scores, "row long, doc_id long, n_words long, target double, background double, others array<long>"), "losses")
+    # A word that the models have never seen is as likely as the rarest they know.
+    unseen = models.others.agg(F.max("target_loss"), F.max("background_loss")).first()
+    added = (rows.select("row", F.explode("others").alias("word")).join(models.others, "word", "left").groupBy("row")
+             .agg(*[F.sum(F.coalesce(c, F.lit(most or 0.0))).alias(c) for c, most in zip(("target_loss", "background_loss"), unseen)]))
+    mean = lambda c: F.when(F.col("n_words") > 0, (F.col(c) + F.coalesce(f"{c}_loss", F.lit(0.0))) / (F.col("n_words") + 1)).alias(f"{c}_loss")
+    return (rows.drop("others").join(added, "row", "left").select("doc_id", "n_words", mean("target"), mean("background"))
+            .withColumn("difference", F.col("target_loss") - F.col("background_loss")))

@@ -129,4 +129,5 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document reads like those labelled as good than like the whole corpus."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct().withColumn("is_target", F.lit(True))
+    good = materialise(good, "targets")  # written, so that the planner knows its size and needn't shuffle texts for a short list
     return score_documents(docs, train_bigram_models(docs.join(good, "doc_id", "left")))

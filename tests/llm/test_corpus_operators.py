@@ -295,6 +295,39 @@ def test_texts_like_the_target_score_lower(spark, empty):
     assert score_documents(empty, train_bigram_models(empty.withColumn("is_target", F.lit(True)))).collect() == []
 
 
+def test_losses_equal_those_of_a_plain_model(spark):
+    texts = ["a b a c", "a b rare", "b a rare odd", "a a b b", "once", "", None]
+    target, prior, frequent = {0, 1}, 50.0, ["a", "b"]
+    streams = [["<end>", *(w if w in frequent else "<other>" for w in (t or "").split()), "<end>"] for t in texts]
+    entries = ["<other>", "<end>", *frequent]
+
+    def bigrams(chosen, scale=1.0):
+        counts = collections.Counter(pair for k in chosen if len(streams[k]) > 2 for pair in zip(streams[k], streams[k][1:]))
+        return {(a, b): counts[a, b] * scale for a in entries for b in entries}
+
+    everything = bigrams(range(len(texts)))
+    chosen = bigrams(target)
+    models = [chosen, bigrams(range(len(texts)), sum(chosen.values()) / sum(everything.values()))]
+    others = [collections.Counter(w for k in part for w in (texts[k] or "").split() if w not in frequent) for part in (target, range(len(texts)))]
+
+    def loss(counts, k, is_target):
+        total, sums = sum(counts.values()), 0.0
+        for a, b in zip(streams[k], streams[k][1:]):
+            single = (sum(counts[x, b] for x in entries) + 0.5) / (total + 0.5 * len(entries))
+            sums -= np.log((counts[a, b] + prior * single) / (sum(counts[a, x] for x in entries) + prior))
+        for w in (texts[k] or "").split():
+            if w not in frequent:
+                share = others[1][w] / others[1].total()
+                sums -= np.log((others[0][w] + prior * share) / (others[0].total() + prior) if is_target else share)
+        return sums / (len(streams[k]) - 1)
+
+    docs = documents(spark, texts)
+    trained = train_bigram_models(docs.withColumn("is_target", F.expr("doc_id < 2")), vocabulary=2)
+    for r in score_documents(docs, trained).collect():
+        if r.n_words:
+            assert np.allclose([r.target_loss, r.background_loss], [loss(models[0], r.doc_id, True), loss(models[1], r.doc_id, False)], atol=1e-5)
+
+
 # Jobs
 
 @needs_vocabularies
