@@ -147,17 +147,19 @@ def score_documents(docs: DataFrame, models: BigramModels) -> DataFrame:
             for part in text_slices(batch):
                 starts, pairs = word_pairs(part["text"], words)
                 losses = [pa.array(np.add.reduceat(table.ravel()[pairs], starts[:-1], dtype=np.float64)) for table in tables]
-                found = other_words(part["text"], words)
-                others = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *map(len, found)]), pa.int32()), pa.array(np.concatenate(found).view(np.int64)))
+                found = [np.unique(w, return_counts=True) for w in other_words(part["text"], words)]
+                counted = [np.concatenate(column).astype(kind) for column, kind in zip(zip(*found), (np.uint64, np.int32))]
+                others = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *(len(w) for w, _ in found)]), pa.int32()), pa.StructArray.from_arrays(
+                    [pa.array(counted[0].view(np.int64)), pa.array(counted[1])], ["word", "times"]))
                 yield pa.RecordBatch.from_arrays([part["row"], part["doc_id"], pa.array(np.diff(starts) - 1), *losses, others],
                                                  ["row", "doc_id", "n_words", "target", "background", "others"])
 
     rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), "text")
-    rows = materialise(rows.mapInArrow(scores, "row long, doc_id long, n_words long, target double, background double, others array<long>"), "losses")
+    rows = materialise(rows.mapInArrow(scores, "row long, doc_id long, n_words long, target double, background double, others array<struct<word:long, times:int>>"), "losses")
     # A word that the models have never seen is as likely as the rarest they know.
     unseen = models.others.agg(F.max("target_loss"), F.max("background_loss")).first()
-    added = (rows.select("row", F.explode("others").alias("word")).join(models.others, "word", "left").groupBy("row")
-             .agg(*[F.sum(F.coalesce(c, F.lit(most or 0.0))).alias(c) for c, most in zip(("target_loss", "background_loss"), unseen)]))
+    added = (rows.select("row", F.inline("others")).join(models.others, "word", "left").groupBy("row")
+             .agg(*[F.sum(F.col("times") * F.coalesce(c, F.lit(most or 0.0))).alias(c) for c, most in zip(("target_loss", "background_loss"), unseen)]))
     mean = lambda c: F.when(F.col("n_words") > 0, (F.col(c) + F.coalesce(f"{c}_loss", F.lit(0.0))) / (F.col("n_words") + 1)).alias(f"{c}_loss")
     return (rows.drop("others").join(added, "row", "left").select("doc_id", "n_words", mean("target"), mean("background"))
             .withColumn("difference", F.col("target_loss") - F.col("background_loss")))

@@ -23,6 +23,7 @@ from tarmac.llm.secrets import scan_secrets
 from tarmac.llm.similarity_join import join_similar_documents
 from tarmac.llm.source_mix import draw_mix, plan_mix, planned_documents, word_count
 from tarmac.llm.token_files import read_token_files, write_token_files
+from tarmac.operators.joins import broadcast_if_small, note_row_bound
 from tarmac.session import materialise, scratch_path
 from tarmac.sources.tables import read_table
 
@@ -129,5 +130,6 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """How much more every document reads like those labelled as good than like the whole corpus."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     good = read_table(spark, folder, "labels").where("quality = 1").select("doc_id").distinct().withColumn("is_target", F.lit(True))
-    good = materialise(good, "targets")  # written, so that the planner knows its size and needn't shuffle texts for a short list
+    good = materialise(good, "targets")
+    good = broadcast_if_small(note_row_bound(good, good.count()))  # a short list needn't shuffle the texts
     return score_documents(docs, train_bigram_models(docs.join(good, "doc_id", "left")))
