@@ -50,48 +50,44 @@ def other_words(texts: pa.Array, words: np.ndarray) -> list[np.ndarray]:
     return [hashes[a:b][~known[a:b]] for a, b in zip(offsets[:-1], offsets[1:])]
 
 
-def other_losses(docs: DataFrame, words: np.ndarray, prior: float) -> DataFrame:
-    """Losses of all words outside ``words`` in both models (columns word, target_loss and background_loss).
-
-    The target's counts are pulled to the words' shares in the whole corpus by ``prior`` pseudo-counts.
-    """
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for part in text_slices(batch):
-                found = other_words(part["text"], words)
-                chosen = np.repeat(np.asarray(part["is_target"].fill_null(False).to_numpy(zero_copy_only=False), dtype=np.int64), [len(f) for f in found])
-                distinct, place = np.unique(np.concatenate(found), return_inverse=True)
-                yield pa.RecordBatch.from_arrays([pa.array(distinct.view(np.int64)), pa.array(np.bincount(place, chosen, len(distinct)).astype(np.int64)),
-                                                  pa.array(np.bincount(place, minlength=len(distinct)).astype(np.int64))], ["word", "target", "background"])
-
-    found = materialise(docs.select("text", "is_target").mapInArrow(counts, "word long, target long, background long")
-                        .groupBy("word").agg(F.sum("target").alias("target"), F.sum("background").alias("background")), "word-counts")
-    target, background = found.agg(F.coalesce(F.sum("target"), F.lit(0)), F.coalesce(F.sum("background"), F.lit(0))).first()
-    share = F.col("background") / F.lit(float(max(background, 1)))
-    return found.select("word", (-F.log((F.col("target") + prior * share) / F.lit(target + prior))).alias("target_loss"), (-F.log(share)).alias("background_loss"))
-
-
-def frequent_words(docs: DataFrame, size: int) -> np.ndarray:
-    """Sorted hashes of the most frequent words of all texts; ties go to the smaller hash."""
+def word_counts(docs: DataFrame) -> DataFrame:
+    """How often every word occurs in the rows with a true ``is_target`` and in all rows (columns word, target and background)."""
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, seen = np.empty(0, dtype=np.uint64), np.empty(0, dtype=np.int64)
+        words, seen = np.empty(0, dtype=np.uint64), np.empty((2, 0))
 
         def rows() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(seen)], ["word", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), *(pa.array(n.astype(np.int64)) for n in seen)], ["word", "target", "background"])
 
         for batch in batches:
             for part in text_slices(batch):
-                new, n = np.unique(word_hashes(part["text"])[1], return_counts=True)
+                offsets, new = word_hashes(part["text"])
+                chosen = np.repeat(np.asarray(part["is_target"].fill_null(False).to_numpy(zero_copy_only=False), dtype=float), np.diff(offsets))
+                new, place = np.unique(new, return_inverse=True)
+                added = np.stack((np.bincount(place, chosen, len(new)), np.bincount(place, minlength=len(new))))
                 words, place = np.unique(np.concatenate((words, new)), return_inverse=True)
-                seen = np.bincount(place, np.concatenate((seen, n)), len(words)).astype(np.int64)
+                seen = np.stack([np.bincount(place, n, len(words)) for n in np.concatenate((seen, added), axis=1)])
                 if len(words) > _HELD_WORDS:
                     yield rows()
-                    words, seen = words[:0], seen[:0]
+                    words, seen = words[:0], seen[:, :0]
         yield rows()
 
-    found = docs.select("text").mapInArrow(counts, "word long, n long").groupBy("word").agg(F.sum("n").alias("n"))
-    top = found.orderBy(F.desc("n"), "word").limit(size).select("word").toArrow()
-    return np.sort(np.asarray(top["word"], dtype=np.int64).view(np.uint64))
+    return materialise(docs.select("text", "is_target").mapInArrow(counts, "word long, target long, background long")
+                       .groupBy("word").agg(F.sum("target").alias("target"), F.sum("background").alias("background")), "word-counts")
+
+
+def frequent_words(counts: DataFrame, size: int) -> DataFrame:
+    """The ``size`` most frequent words of all texts; ties go to the smaller hash."""
+    return counts.orderBy(F.desc("background"), "word").limit(size).select("word")
+
+
+def other_losses(counts: DataFrame, prior: float) -> DataFrame:
+    """Losses of all counted words in both models (columns word, target_loss and background_loss).
+
+    The target's counts are pulled to the words' shares in the whole corpus by ``prior`` pseudo-counts.
+    """
+    target, background = counts.agg(F.coalesce(F.sum("target"), F.lit(0)), F.coalesce(F.sum("background"), F.lit(0))).first()
+    share = F.col("background") / F.lit(float(max(background, 1)))
+    return counts.select("word", (-F.log((F.col("target") + prior * share) / F.lit(target + prior))).alias("target_loss"), (-F.log(share)).alias("background_loss"))
 
 
 def _losses(counts: np.ndarray, scale: float, prior: float) -> np.ndarray:
@@ -108,7 +104,9 @@ def train_bigram_models(docs: DataFrame, vocabulary: int = 2046, prior: float =
     Each task adds up its own tables and sends the cells it has seen. A null ``is_target`` counts as false. Without a target
     row the target model is the background's smoothing alone; an empty table gives models without words.
     """
-    words = frequent_words(docs, vocabulary)
+    counted = word_counts(docs)
+    frequent = materialise(frequent_words(counted, vocabulary), "frequent-words")
+    words = np.sort(np.asarray(frequent.toArrow()["word"], dtype=np.int64).view(np.uint64))
     size = len(words) + 2
 
     def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -131,7 +129,7 @@ def train_bigram_models(docs: DataFrame, vocabulary: int = 2046, prior: float =
         table[np.asarray(found["pair"])] = np.asarray(found[name])
     target, background = tables.reshape(2, size, size)
     return BigramModels(words, _losses(target, 1.0, prior), _losses(background, target.sum() / max(background.sum(), 1), prior),
-                        other_losses(docs, words, prior))
+                        other_losses(counted.join(F.broadcast(frequent), "word", "left_anti"), prior))
 
 
 def score_documents(docs: DataFrame, models: BigramModels) -> DataFrame:
