@@ -5,14 +5,14 @@ Only native DataFrame functions run here.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tarmac.session import materialise
 
 WHITE_SPACE = " \t\n\x0b\x0c\r"
 _UPPER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
-_ROW = ["doc_id", "text_hash"]
+_ROW = ["doc_id", "_text_hash"]
 _KEY = ["key", "key2"]
 
 
@@ -39,6 +39,19 @@ def kept_text(text: Column, bitmap: Column) -> Column:
     return F.when(bitmap.isNull(), whole).otherwise(F.array_join(lines, "\n"))
 
 
+def sorted_lines(texts: DataFrame) -> DataFrame:
+    """The non-empty lines of ``texts`` as hashes, in ranges sorted by line, document and position.
+
+    ``is_first`` marks a line's first occurrence in each document.
+    """
+    lines = (texts.select(*_ROW, F.posexplode(text_lines(F.col("text"))).alias("position", "line"))
+             .withColumn("line", line_key(F.col("line"))).where("line != ''")
+             .select(*_ROW, "position", F.xxhash64("line").alias("key"), F.hash("line").alias("key2")))
+    in_document = Window.partitionBy(*_KEY, *_ROW).orderBy("position")
+    return (lines.repartitionByRange(*_KEY, *_ROW).withColumn("range", F.spark_partition_id())
+            .withColumn("is_first", F.row_number().over(in_document) == 1))
+
+
 def with_keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool = False) -> DataFrame:
     """Add ``n_dropped`` and ``keep_bitmap`` to ``docs`` (columns doc_id and text), dropping lines found in many documents.
 
@@ -47,22 +60,18 @@ def with_keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool
     number of a run of 64 lines to a word with a 1 for each kept line; runs without a dropped line
     are left out, and a document that keeps everything has a null bitmap.
 
-    Hashes of the lines are dealt out in ranges and sorted by document and position. A range holds
-    part of a very common line's documents at most, and leaves one row per line with its number of
-    documents and first occurrence, which are then added up. Rows with the same doc_id and text count as
-    one document; a null doc_id is an id like any other. An empty table gives an empty result.
+    Hashes of the lines are dealt out in ranges and sorted by document and position there, so that each document's first
+    occurrence streams by. A very common line lies in several ranges. Each leaves one row per line with its number of
+    documents and first occurrence; they are added up and go back to the ranges that have the line. Rows with the same
+    doc_id and text count as one document; a null doc_id is an id like any other. An empty table gives an empty result.
     """
-    texts = docs.withColumn("text_hash", F.xxhash64("text"))
-    lines = (texts.select(*_ROW, F.posexplode(text_lines(F.col("text"))).alias("position", "line"))
-             .withColumn("line", line_key(F.col("line"))).where("line != ''")
-             .select(*_ROW, "position", F.xxhash64("line").alias("key"), F.hash("line").alias("key2")))
-    lines = materialise(lines, "lines")
-    ranged = lines.repartitionByRange(*_KEY, *_ROW).sortWithinPartitions(*_KEY, *_ROW, "position")
-    first = ranged.groupBy(*_KEY, *_ROW).agg(F.min("position").alias("position"))
-    common = (first.groupBy(*_KEY)
-              .agg(F.count("*").alias("documents"), F.min(F.struct(*_ROW, "position")).alias("first"))
-              .where(F.col("documents") >= min_documents))
-    dropped = lines.join(common, _KEY)
+    texts = docs.withColumn("_text_hash", F.xxhash64("text"))
+    lines = materialise(sorted_lines(texts), "lines")
+    parts = lines.where("is_first").groupBy("range", *_KEY).agg(
+        F.count("*").alias("documents"), F.min(F.struct(*_ROW, "position")).alias("first"))
+    common = parts.groupBy(*_KEY).agg(F.sum("documents").alias("documents"), F.min("first").alias("first"),
+                                      F.collect_set("range").alias("ranges")).where(F.col("documents") >= min_documents)
+    dropped = lines.join(common.select(*_KEY, "first", F.explode("ranges").alias("range")), ["range", *_KEY])
     if keep_first:
         dropped = dropped.where(~F.struct(*_ROW, "position").eqNullSafe(F.col("first")))
     words = (dropped.groupBy(*_ROW, F.floor(F.col("position") / 64).cast("int").alias("run"))
@@ -70,7 +79,7 @@ def with_keep_bitmaps(docs: DataFrame, min_documents: int = 10, keep_first: bool
     bitmaps = words.groupBy(*_ROW).agg(
         F.sum(F.bit_count("bits")).alias("n_dropped"),
         F.map_from_entries(F.collect_list(F.struct("run", F.bitwise_not("bits")))).alias("keep_bitmap"))
-    found = bitmaps.select(F.col("doc_id").alias("_id"), F.col("text_hash").alias("_hash"), "n_dropped", "keep_bitmap")
+    found = bitmaps.select(F.col("doc_id").alias("_id"), F.col("_text_hash").alias("_hash"), "n_dropped", "keep_bitmap")
     return (texts.drop("n_dropped", "keep_bitmap")
-            .join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("text_hash") == F.col("_hash")), "left")
-            .withColumn("n_dropped", F.coalesce("n_dropped", F.lit(0))).drop("text_hash", "_id", "_hash"))
+            .join(found, F.col("doc_id").eqNullSafe(F.col("_id")) & (F.col("_text_hash") == F.col("_hash")), "left")
+            .withColumn("n_dropped", F.coalesce("n_dropped", F.lit(0))).drop("_text_hash", "_id", "_hash"))

@@ -63,6 +63,22 @@ def test_lines_of_long_documents_and_rows_without_id(spark, empty):
     assert common_lines.with_keep_bitmaps(empty).collect() == []
 
 
+def test_a_common_line_fills_several_sorted_ranges(spark):
+    texts = documents(spark, [f"common\nrare {k}\ncommon" for k in range(4000)]).withColumn("_text_hash", F.xxhash64("text"))
+    lines = common_lines.sorted_lines(texts.repartition(8))
+    plan = lines._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Window") < plan.index("Sort [key") < plan.index("rangepartitioning(key") and plan.count("Exchange range") == 1
+    assert "hashpartitioning(key" not in plan
+    # Small ranges would be joined again, so they are looked at as a bigger table would have them.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        places = lines.groupBy("key").agg(F.count_distinct("range").alias("ranges"), F.count("*").alias("n"), F.count_if("is_first").alias("documents"))
+        top = places.orderBy(F.desc("n")).first()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    assert top.ranges > 1 and (top.n, top.documents) == (8000, 4000)
+
+
 # Fingerprints
 
 def test_fingerprints_ignore_order_and_add_up(spark):
