@@ -195,8 +195,8 @@ STAR_COUNTS_SELECT = " UNION ALL ".join(
 
 def expected_sql() -> dict[str, str]:
     """Query name to DuckDB SQL, for every query whose result SQL can state."""
-    from tarmac.jobs import normalised, preparation, profiling, reports, star
+    from tarmac.jobs import normalised, preparation, profiling, reports, star, streams
     out: dict[str, str] = {}
-    for module in (profiling, preparation, reports, star, normalised):
+    for module in (profiling, preparation, reports, star, normalised, streams):
         out.update(getattr(module, "EXPECTED_SQL", {}))
     return out

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tarmac import domain
@@ -10,6 +12,7 @@ from tarmac.plans import cleaning
 from tarmac.session import scratch_path
 from tarmac.sources.tables import read_table, table_path
 from tarmac.streaming.reports import cleaned_from_state, run_to_end, running_totals
+from tarmac.streaming.sessions import follow_sessions, user_sessions
 
 
 def _consume(spark: SparkSession, folder: str, state: str | None) -> str:
@@ -31,3 +34,13 @@ def stream_casualties_by_force(spark: SparkSession, folder: str, state: str | No
     as of the last micro-batch (kept up to date batch by batch)."""
     root = _consume(spark, folder, state)
     return running_totals(spark, root)
+
+
+def stream_user_sessions(spark: SparkSession, folder: str, state: str | None = None) -> DataFrame:
+    """Sessions of every user's events, read as a stream: a gap of more than six hours starts a new one."""
+    root = state or scratch_path(spark, "session-stream")
+    follow_sessions(spark, table_path(folder, "events"), read_table(spark, folder, "events").schema, root)
+    return user_sessions(spark, root)
+
+
+EXPECTED_SQL = {"stream_user_sessions": Path(__file__).with_name("user_sessions.sql").read_text()}

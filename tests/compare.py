@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["accident_reports", "accident_extract", "vehicle_catalog", "country_seed", "orders", "customer",
+TABLES = ["events", "accident_reports", "accident_extract", "vehicle_catalog", "country_seed", "orders", "customer",
           "nation", "region"]
 
 

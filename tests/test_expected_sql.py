@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from compare import assert_same_rows, duck_rows
-from tarmac.jobs import normalised, preparation, profiling, reports, star
+from tarmac.jobs import normalised, preparation, profiling, reports, star, streams
 from tarmac.jobs.oracle import expected_sql
 
 JOBS = {
@@ -68,6 +68,7 @@ JOBS = {
     "stamp_location_validity": star.stamp_location_validity,
     "merge_members": star.merge_members,
     "order_snowflake_flatten": normalised.order_snowflake_flatten,
+    "stream_user_sessions": streams.stream_user_sessions,
 }
 
 SQL = expected_sql()
