@@ -1,14 +1,14 @@
 """Accident black spots: neighbouring locations where accidents concentrate.
 
-Locations are points on a sphere. They are dealt into cubes with edges as long as the greatest
-distance, so that neighbours lie in the same cube or in one next to it, at any latitude and across the
+Locations are points on a sphere. They are dealt into cubes with edges three times the greatest
+distance, and each looks for neighbours in every cube that lies that near to it, at any latitude and across the
 date line. Accidents are added up per location first: however many a place has, it is one point, and
-since members differ in the fifth decimal of a degree, a cube of 50 metres holds a few thousand at most.
+since members differ in the fifth decimal of a degree, a cube holds a limited number of them.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tarmac.operators.graph import connected_components
@@ -18,25 +18,26 @@ from tarmac.session import materialise
 EARTH_RADIUS = 6_371_000.0
 
 
-def _with_cube(points: DataFrame, metres: float) -> DataFrame:
-    """The points with the numbers of their cube in a grid over space."""
+def _axes() -> dict[str, Column]:
+    """A point's position in space, in metres."""
     lat, lon = F.radians("latitude"), F.radians("longitude")
     axes = {"_x": F.cos(lat) * F.cos(lon), "_y": F.cos(lat) * F.sin(lon), "_z": F.sin(lat)}
-    return points.withColumns({name: F.floor(axis * (EARTH_RADIUS / metres)) for name, axis in axes.items()})
+    return {name: axis * EARTH_RADIUS for name, axis in axes.items()}
 
 
 def neighbours(points: DataFrame, metres: float) -> DataFrame:
     """Pairs (a, b, weight of b) of points (columns id, latitude, longitude, weight) at most ``metres`` apart, each both ways and with itself."""
-    placed = _with_cube(points, metres)
-    step = F.array(*[F.lit(k) for k in (-1, 0, 1)])
-    around = placed.select("id", "latitude", "longitude", "_x", "_y", "_z")
-    for axis in ("_x", "_y", "_z"):
-        around = around.withColumn("_step", F.explode(step)).withColumn(axis, F.col(axis) + F.col("_step")).drop("_step")
+    edge, reach = 3 * metres, metres + 0.001  # a millimetre more than needed, for rounding
+    placed = points.withColumns({name: F.floor(axis / edge) for name, axis in _axes().items()})
+    around = points.select("id", "latitude", "longitude")
+    for name, axis in _axes().items():
+        around = around.withColumn(name, F.explode(F.sequence(F.floor((axis - reach) / edge), F.floor((axis + reach) / edge))))
     lat, lon = (lambda p: F.radians(f"{p}.latitude")), (lambda p: F.radians(f"{p}.longitude"))
     half_chord = F.pow(F.sin((lat("y") - lat("x")) / 2), 2) + F.cos(lat("x")) * F.cos(lat("y")) * F.pow(F.sin((lon("y") - lon("x")) / 2), 2)
     distance = 2 * EARTH_RADIUS * F.asin(F.sqrt(F.least(half_chord, F.lit(1.0))))
     same_cube = F.expr("x._x = y._x AND x._y = y._y AND x._z = y._z")
-    return (around.alias("x").join(placed.alias("y"), same_cube & (distance <= metres))
+    # Both sides grow with the places, and the copies made above are not in the planner's estimate, so neither is broadcast.
+    return (around.alias("x").join(placed.alias("y").hint("merge"), same_cube & (distance <= metres))
             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), F.col("y.weight").alias("weight")))
 
 

@@ -130,3 +130,9 @@ def test_quarantine_and_accepted_rows_are_the_whole_feed(spark, data_dir, tmp_pa
             accepted[tuple(row[c] for c in CONFORMED_COLUMNS)] += 1
     assert want and collections.Counter(map(tuple, rejected.collect())) == want
     assert collections.Counter(map(tuple, spark.read.parquet(f"{root}/accepted").collect())) == accepted
+
+
+def test_places_are_never_broadcast_to_find_neighbours(spark):
+    points = spark.range(100).selectExpr("id", "50.0 + id / 1000 AS latitude", "0.5D AS longitude", "id AS weight")
+    plan = neighbours(points, 50.0)._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan and "SortMergeJoin" in plan
