@@ -31,6 +31,7 @@ from tarmac.plans import cleaning
 
 BATCH = "batch_id"
 VERSION = "version"
+BATCH_BYTES = 1 << 30
 _KEYS = cleaning.LOCATION_KEYS
 _DEPS = cleaning.LOCATION_DEPENDENTS
 
@@ -68,8 +69,9 @@ def coordinate_summary(rows: DataFrame) -> DataFrame:
     aggs = []
     for d in _DEPS:
         aggs += [F.min(d).alias(f"min_{d}"), F.max(d).alias(f"max_{d}")]
-    return rows.groupBy(*_KEYS).agg(*aggs, F.count(F.lit(1)).alias("rows"),
-                                    F.sum("number_of_casualties").cast("bigint").alias("casualties"))
+    # Spark sorts rows to find the least text, so equal ones are added up first, which needs no sort.
+    recorded = rows.groupBy(*_KEYS, *_DEPS).agg(F.count(F.lit(1)).alias("rows"), F.sum("number_of_casualties").alias("casualties"))
+    return recorded.groupBy(*_KEYS).agg(*aggs, F.sum("rows").alias("rows"), F.sum("casualties").cast("bigint").alias("casualties"))
 
 
 def merge_summaries(old: DataFrame, new: DataFrame) -> DataFrame:
@@ -128,9 +130,14 @@ def read_summary(spark: SparkSession, state: str, before: int | None = None) ->
 
 
 def start_report_stream(spark: SparkSession, source: str, schema: T.StructType, state: str,
-                        files_per_batch: int = 1, until_available: bool = True):
-    """Start (or resume) the stream from ``source`` into the state folder; returns the query."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
+                        files_per_batch: int | None = None, until_available: bool = True):
+    """Start (or resume) the stream from ``source`` into the state folder; returns the query.
+
+    Every batch rewrites the summary of all coordinates and opens the state of all earlier rows, so files that wait
+    together are taken together, up to ``BATCH_BYTES``, unless ``files_per_batch`` says how many.
+    """
+    limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
+    reader = spark.readStream.schema(schema).option(*limit)
     folder, pattern = stream_location(spark, source)
     if pattern:
         reader = reader.option("pathGlobFilter", pattern)
@@ -162,7 +169,7 @@ def start_report_stream(spark: SparkSession, source: str, schema: T.StructType,
     return writer.start()
 
 
-def run_to_end(spark: SparkSession, source: str, schema: T.StructType, state: str, files_per_batch: int = 1) -> None:
+def run_to_end(spark: SparkSession, source: str, schema: T.StructType, state: str, files_per_batch: int | None = None) -> None:
     """Consume everything available at ``source``, resuming from the state's saved progress."""
     query = start_report_stream(spark, source, schema, state, files_per_batch, until_available=True)
     query.awaitTermination()
