@@ -13,6 +13,7 @@ from pyspark.sql import types as T
 
 from tarmac import domain
 from tarmac.functions import title_case
+from tarmac.operators.dedupe import dedupe_by_key
 from tarmac.operators.joins import broadcast_if_small
 from tarmac.operators.keys import dense_keys
 from tarmac.plans.model import STAR, table
@@ -33,7 +34,8 @@ def load_geographies(loads: DataFrame, start: str = domain.VALIDITY_START) -> Da
         if isinstance(field.dataType, (T.DoubleType, T.FloatType)):
             complete &= ~F.isnan(field.name)
     rows = with_location_key(loads.where(complete & (F.col("load_date") > F.lit(start).cast("date")))).dropna(subset=_PLACE)
-    return rows.groupBy(*_PLACE, "load_date").agg(F.min(F.struct(*[title_case(c).alias(c) for c in GEOGRAPHY])).alias("geography"))
+    titled = rows.select(*_PLACE, "load_date", *[title_case(c).alias(c) for c in GEOGRAPHY])
+    return dedupe_by_key(titled, [*_PLACE, "load_date"], GEOGRAPHY).select(*_PLACE, "load_date", F.struct(*GEOGRAPHY).alias("geography"))
 
 
 def apply_location_loads(dimension: DataFrame, loads: DataFrame, countries: DataFrame, start: str = domain.VALIDITY_START) -> DataFrame:
