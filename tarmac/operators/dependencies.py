@@ -27,13 +27,20 @@ def _unrefuted(sample: np.ndarray, determinant: list[int]) -> np.ndarray:
     return ~(same[:, None] & (rows[1:] != rows[:-1])).any(axis=0)
 
 
+def _spreads(rows: DataFrame, determinant: tuple[str, ...], dependents: list[str]) -> DataFrame:
+    """Per group of a determinant the least and greatest hash of each dependent; a null is a value.
+
+    Hashes of 64 bits are compared, because Spark would sort all rows to find the least text.
+    """
+    hashes = [F.xxhash64(F.col(f"`{d}`").isNull(), F.col(f"`{d}`")) for d in dependents]
+    return rows.groupBy(*determinant).agg(*[F.min(h).alias(f"_low{k}") for k, h in enumerate(hashes)],
+                                          *[F.max(h).alias(f"_high{k}") for k, h in enumerate(hashes)])
+
+
 def _test(rows: DataFrame, determinant: tuple[str, ...], dependents: list[str]) -> tuple[int, list[str]]:
-    """(distinct values of the determinant, the dependents it determines) over all rows; a null is a value."""
-    spread = [F.min(F.struct(F.col(f"`{d}`"))).alias(f"_low{k}") for k, d in enumerate(dependents)] + [
-        F.max(F.struct(F.col(f"`{d}`"))).alias(f"_high{k}") for k, d in enumerate(dependents)]
-    groups = rows.groupBy(*determinant).agg(*spread)
-    found = groups.agg(F.count("*").alias("n"), *[F.count_if(~F.col(f"_low{k}").eqNullSafe(F.col(f"_high{k}"))).alias(f"_broken{k}")
-                                                  for k in range(len(dependents))]).first()
+    """(distinct values of the determinant, the dependents it determines) over all rows."""
+    found = _spreads(rows, determinant, dependents).agg(
+        F.count("*").alias("n"), *[F.count_if(F.col(f"_low{k}") != F.col(f"_high{k}")).alias(f"_broken{k}") for k in range(len(dependents))]).first()
     return found["n"], [d for k, d in enumerate(dependents) if not found[f"_broken{k}"]]
 
 
