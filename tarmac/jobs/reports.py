@@ -162,9 +162,14 @@ def star_summary_cube(spark: SparkSession, folder: str) -> DataFrame:
             .join(star.tables["dim_time"].select("time_tk", F.year("date").alias("year")), "time_tk", "left")
             .join(star.tables["dim_location"].select("location_tk", "country"), "location_tk", "left")
             .join(star.tables["dim_vehicle"].select("vehicle_tk", "category"), "vehicle_tk", "left"))
-    summed = rows.cube(*labels).agg(
-        F.concat_ws(", ", *[F.when(F.grouping(c) == 0, F.lit(c)) for c in labels]).alias("level"),
-        F.count(F.lit(1)).alias("accidents"), F.sum("number_of_casualties").cast("bigint").alias("casualties"),
-        F.sum("number_of_vehicles").cast("bigint").alias("vehicles"), F.count_distinct("location_tk").alias("locations"))
-    return summed.select(F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"), *labels,
-                         "accidents", "casualties", "vehicles", "locations")
+    sums = ["accidents", "casualties", "vehicles"]
+    places = rows.groupBy("location_tk", *labels).agg(F.count(F.lit(1)).alias("accidents"), F.sum("number_of_casualties").alias("casualties"),
+                                                      F.sum("number_of_vehicles").alias("vehicles"))
+    # Each place's rows lie in one task, which makes them rows of every level, one for each group that the place is in. Then places
+    # need only be counted, and no row is copied before a shuffle.
+    cuts = [[c for k, c in enumerate(labels) if cut >> k & 1] for cut in range(1 << len(labels))]
+    leveled = places.repartition("location_tk").withColumn("_cut", F.explode(F.array(*[F.array(*map(F.lit, cut)).cast("array<string>") for cut in cuts])))
+    leveled = leveled.select("location_tk", F.concat_ws(", ", "_cut").alias("level"), *[F.when(F.array_contains("_cut", c), F.col(c)).alias(c) for c in labels], *sums)
+    once = leveled.groupBy("location_tk", "level", *labels).agg(*[F.sum(c).alias(c) for c in sums])
+    summed = once.groupBy("level", *labels).agg(*[F.sum(c).cast("bigint").alias(c) for c in sums], F.count("location_tk").alias("locations"))
+    return summed.select(F.when(F.col("level") == "", "total").otherwise(F.col("level")).alias("level"), *labels, *sums, "locations")
