@@ -1,11 +1,12 @@
 """Cleaning report files as they arrive, with restartable progress and running totals.
 
 The stream applies the row-local cleaning steps (pruning, vehicle exclusion, severity repair,
-parsing, incomplete-row removal) and drops repeats with Spark's streaming deduplication, whose
-state store remembers every distinct row, so each micro-batch carries only rows never seen
-before, however late they arrive. Each micro-batch then:
+parsing, incomplete-row removal). Each micro-batch then:
 
-- writes its new rows, authority spellings repaired, as its own partition of the row table;
+- drops rows that repeat, in the batch or in what earlier batches wrote, however late they arrive,
+  so no executor has to remember rows in memory;
+- writes its new rows as its own partition of the row table; authority spellings are repaired on reading,
+  because repeats are told by the texts as delivered;
 - merges a fixed-size summary per coordinate: the smallest and largest area, authority and
   force seen there, and the coordinate's rows and casualties. Min and max merge exactly and a
   coordinate whose min and max differ stays in conflict, so the summary never needs the rows;
@@ -27,7 +28,9 @@ from pyspark.sql import types as T
 from tarmac import domain
 from tarmac.functions import parse_date_mdy, parse_time_of_day, replace_values
 from tarmac.operators.columns import drop_incomplete
+from tarmac.operators.dedupe import row_digest
 from tarmac.plans import cleaning
+from tarmac.session import materialise
 
 BATCH = "batch_id"
 VERSION = "version"
@@ -129,11 +132,31 @@ def read_summary(spark: SparkSession, state: str, before: int | None = None) ->
     return spark.read.parquet(f"{state}/summary/{VERSION}={v}")
 
 
+def stored_rows(spark: SparkSession, state: str) -> DataFrame:
+    """The new rows of all batches, authority spellings repaired."""
+    return spark.read.parquet(f"{state}/rows").withColumn("local_authority", replace_values("local_authority", domain.AUTHORITY_REPAIRS))
+
+
+def new_rows(batch: DataFrame, batch_id: int, state: str) -> DataFrame:
+    """The distinct rows of a batch that no earlier batch wrote."""
+    spark, rows = batch.sparkSession, batch.distinct()
+    if batch_id == 0 or not _exists(spark, f"{state}/rows"):
+        return rows
+    rows = materialise(rows, "arrived")
+    first, last = rows.agg(F.min("accident_date"), F.max("accident_date")).first()
+    stored = T.StructType([*rows.schema.fields, T.StructField(BATCH, T.LongType())])
+    earlier = spark.read.schema(stored).parquet(f"{state}/rows").where(
+        (F.col(BATCH) < batch_id) & F.col("accident_date").between(F.lit(first), F.lit(last)))
+    digest = row_digest(domain.CLEAN_COLUMNS)
+    names = ["_digest0", "_digest1"]
+    return rows.select("*", *digest).join(earlier.select(*digest), names, "left_anti").drop(*names)
+
+
 def start_report_stream(spark: SparkSession, source: str, schema: T.StructType, state: str,
                         files_per_batch: int | None = None, until_available: bool = True):
     """Start (or resume) the stream from ``source`` into the state folder; returns the query.
 
-    Every batch rewrites the summary of all coordinates and opens the state of all earlier rows, so files that wait
+    Every batch rewrites the summary of all coordinates and looks for repeats among all earlier rows, so files that wait
     together are taken together, up to ``BATCH_BYTES``, unless ``files_per_batch`` says how many.
     """
     limit = ("maxBytesPerTrigger", BATCH_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
@@ -144,16 +167,15 @@ def start_report_stream(spark: SparkSession, source: str, schema: T.StructType,
     else:
         # Arrivals may be folders of part files (as Spark writes them), so look inside them.
         reader = reader.option("recursiveFileLookup", "true")
-    new_rows = row_local_cleaning(reader.parquet(folder)).dropDuplicates(domain.CLEAN_COLUMNS)
+    arriving = row_local_cleaning(reader.parquet(folder))
 
     written: list[int] = []
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         session = batch.sparkSession
-        rows = batch.withColumn("local_authority", replace_values("local_authority", domain.AUTHORITY_REPAIRS))
         # A batch without new rows leaves an empty table of its own, which reads like any other.
-        rows.write.mode("overwrite").parquet(f"{state}/rows/{BATCH}={batch_id}")
-        added = coordinate_summary(session.read.parquet(f"{state}/rows/{BATCH}={batch_id}"))
+        new_rows(batch, batch_id, state).write.mode("overwrite").parquet(f"{state}/rows/{BATCH}={batch_id}")
+        added = coordinate_summary(stored_rows(session, state).where(F.col(BATCH) == batch_id))
         previous = read_summary(session, state, before=batch_id)
         merged = added if previous is None else merge_summaries(previous, added)
         merged.write.mode("overwrite").parquet(f"{state}/summary/{VERSION}={batch_id}")
@@ -164,7 +186,7 @@ def start_report_stream(spark: SparkSession, source: str, schema: T.StructType,
         while len(written) > 2:
             _drop_version(session, state, written.pop(0))
 
-    writer = new_rows.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{state}/progress")
+    writer = arriving.writeStream.foreachBatch(write_batch).option("checkpointLocation", f"{state}/progress")
     writer = writer.trigger(availableNow=True) if until_available else writer.trigger(processingTime="1 second")
     return writer.start()
 
@@ -179,7 +201,7 @@ def run_to_end(spark: SparkSession, source: str, schema: T.StructType, state: st
 
 def cleaned_from_state(spark: SparkSession, state: str) -> DataFrame:
     """The 18 cleaned columns as of the latest batch: every new row, minus conflicting coordinates."""
-    rows = spark.read.parquet(f"{state}/rows").drop(BATCH)
+    rows = stored_rows(spark, state).drop(BATCH)
     summary = read_summary(spark, state)
     if summary is None:
         return rows.select(*domain.CLEAN_COLUMNS)

@@ -8,7 +8,7 @@ from tarmac.operators.dependencies import _spreads
 from tarmac.operators.joins import conflicting_keys
 from tarmac.sources import delimited
 from tarmac.sources.tables import read_table
-from tarmac.streaming.reports import coordinate_summary, run_to_end
+from tarmac.streaming.reports import coordinate_summary, run_to_end, start_report_stream
 
 
 def plan_of(df) -> str:
@@ -61,5 +61,13 @@ def test_waiting_files_are_taken_together(spark, data_dir, tmp_path):
     assert len(list((tmp_path / "state" / "rows").glob("batch_id=*"))) == 1
 
 
+def test_the_report_stream_keeps_no_rows_in_executor_memory(spark, data_dir, tmp_path):
+    raw = read_table(spark, str(data_dir / "sf0.001"), "accident_reports")
+    raw.write.parquet(str(tmp_path / "reports"))
+    query = start_report_stream(spark, str(tmp_path / "reports"), raw.schema, str(tmp_path / "state"))
+    query.awaitTermination()
+    assert query.exception() is None and not any(p.stateOperators for p in query.recentProgress)
+
+
 def test_subtotals_copy_no_row_before_a_shuffle(spark, data_dir):
     assert "Expand" not in plan_of(reports.star_summary_cube(spark, str(data_dir / "sf0.001")))
