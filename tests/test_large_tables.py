@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from tarmac.jobs import reports
+from tarmac.jobs import common, reports
 from tarmac.operators.dedupe import dedupe_by_key
 from tarmac.operators.dependencies import _spreads
-from tarmac.operators.joins import conflicting_keys
+from tarmac.operators.joins import conflicting_keys, drop_conflicts
+from tarmac.operators.validation import surplus_counts
+from tarmac.plans import normalised
 from tarmac.sources import delimited
 from tarmac.sources.tables import read_table
 from tarmac.streaming.reports import coordinate_summary, run_to_end, start_report_stream
@@ -23,6 +25,25 @@ def test_conflicts_are_found_without_sorting(spark):
     assert "Sort" not in plan_of(conflicting_keys(rows_with_texts(spark), ["k"], ["a", "b"]))
 
 
+def test_few_conflicts_leave_the_other_rows_where_they_are(spark):
+    assert "SortMergeJoin" not in plan_of(drop_conflicts(rows_with_texts(spark), ["k"], ["a", "b"]))
+
+
+def test_lookup_ids_reach_the_accidents_without_a_shuffle(spark, data_dir):
+    rows = common.portion(spark, str(data_dir / "sf0.001"), 80)
+    plan = plan_of(normalised.encode_accidents(rows, normalised.flat_lookups(rows), normalised.child_lookups(rows)))
+    assert plan.count("BroadcastHashJoin") >= 9 and "ShuffledHashJoin" not in plan
+
+
+def test_only_rows_that_differ_are_compared_as_a_whole(spark):
+    ddl = "a string, b string, x double"
+    left = spark.createDataFrame([("p", None, 0.0), (None, "p", 1.0), ("q", "q", 2.0), ("q", "q", 2.0)], ddl)
+    right = spark.createDataFrame([("p", None, -0.0), ("p", None, 1.0), ("q", "q", 2.0)], ddl)
+    assert surplus_counts(left, left).isEmpty()
+    assert {tuple(r) for r in surplus_counts(left, right).collect()} == {(None, "p", 1.0, 1), ("p", None, 1.0, -1), ("q", "q", 2.0, 1)}
+    assert "LeftSemi" in plan_of(surplus_counts(left, right))
+
+
 def test_a_text_and_a_null_are_no_conflict(spark):
     rows = spark.createDataFrame([(1, "x"), (1, None), (2, "x"), (2, "y"), (3, None)], "k int, a string")
     assert [r.k for r in conflicting_keys(rows, ["k"], ["a"]).collect()] == [2]
