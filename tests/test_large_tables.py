@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from tarmac.jobs import common, reports
-from tarmac.operators.dedupe import dedupe_by_key
+from tarmac.operators.dedupe import dedupe_by_key, distinct_rows
 from tarmac.operators.dependencies import _spreads
 from tarmac.operators.joins import conflicting_keys, drop_conflicts
 from tarmac.operators.validation import surplus_counts
@@ -29,6 +29,15 @@ def test_few_conflicts_leave_the_other_rows_where_they_are(spark):
     assert "SortMergeJoin" not in plan_of(drop_conflicts(rows_with_texts(spark), ["k"], ["a", "b"]))
 
 
+def test_repeats_are_removed_without_moving_whole_rows(spark):
+    rows = spark.createDataFrame([(3, "a", None), (1, "a", None), (2, None, "a"), (4, "b", "b"), (5, "a", None)], "pos long, x string, y string")
+    kept = distinct_rows(rows, ["x", "y"], keep_first="pos")
+    assert "Exchange hashpartitioning" not in plan_of(kept) and "BroadcastHashJoin" in plan_of(kept)
+    many = distinct_rows(rows, ["x", "y"], keep_first="pos", max_groups=0)
+    for found in (kept, many):
+        assert sorted(tuple(r) for r in found.select("pos").collect()) == [(1,), (2,), (4,)]
+
+
 def test_lookup_ids_reach_the_accidents_without_a_shuffle(spark, data_dir):
     rows = common.portion(spark, str(data_dir / "sf0.001"), 80)
     plan = plan_of(normalised.encode_accidents(rows, normalised.flat_lookups(rows), normalised.child_lookups(rows)))
