@@ -5,7 +5,7 @@ from __future__ import annotations
 from tarmac.jobs import common, reports
 from tarmac.operators.dedupe import dedupe_by_key, distinct_rows
 from tarmac.operators.dependencies import _spreads
-from tarmac.operators.joins import conflicting_keys, drop_conflicts
+from tarmac.operators.joins import conflict_details, conflicting_keys, drop_conflicts
 from tarmac.operators.validation import surplus_counts
 from tarmac.plans import normalised
 from tarmac.sources import delimited
@@ -29,6 +29,18 @@ def test_few_conflicts_leave_the_other_rows_where_they_are(spark):
     assert "SortMergeJoin" not in plan_of(drop_conflicts(rows_with_texts(spark), ["k"], ["a", "b"]))
 
 
+def test_details_of_few_conflicts_leave_the_other_rows_where_they_are(spark):
+    threshold = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")  # as for a table that the planner takes for large
+    try:
+        details = conflict_details(rows_with_texts(spark), ["k"], ["a", "b"])
+        assert "BroadcastHashJoin" in plan_of(details)
+        assert details.count() == 42
+    finally:
+        spark.conf.set(threshold, before)
+
+
 def test_repeats_are_removed_without_moving_whole_rows(spark):
     rows = spark.createDataFrame([(3, "a", None), (1, "a", None), (2, None, "a"), (4, "b", "b"), (5, "a", None)], "pos long, x string, y string")
     kept = distinct_rows(rows, ["x", "y"], keep_first="pos")
