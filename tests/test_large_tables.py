@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
-from tarmac.jobs import common, reports
+import datetime
+import shutil
+
+from tarmac.jobs import common, reports, star
+from tarmac.jobs.normalised import model_of
 from tarmac.operators.dedupe import dedupe_by_key, distinct_rows
 from tarmac.operators.dependencies import _spreads
-from tarmac.operators.joins import conflict_details, conflicting_keys, drop_conflicts
+from tarmac.operators.joins import conflict_details, conflicting_keys, drop_conflicts, note_row_bound
 from tarmac.operators.validation import surplus_counts
-from tarmac.plans import normalised
+from tarmac.plans import history, normalised
+from tarmac.plans.star import resolve_keys
 from tarmac.sources import delimited
 from tarmac.sources.tables import read_table
 from tarmac.streaming.reports import coordinate_summary, run_to_end, start_report_stream
@@ -113,3 +118,18 @@ def test_the_report_stream_keeps_no_rows_in_executor_memory(spark, data_dir, tmp
 
 def test_subtotals_copy_no_row_before_a_shuffle(spark, data_dir):
     assert "Expand" not in plan_of(reports.star_summary_cube(spark, str(data_dir / "sf0.001")))
+
+
+def test_rows_that_move_to_meet_places_hold_keys_for_texts(spark, data_dir):
+    folder, threshold = str(data_dir / "sf0.001"), "spark.sql.autoBroadcastJoinThreshold"
+    keymaps = dict(star.star_of(spark, folder).keymaps)
+    keys, places = keymaps["location_tk"]
+    keymaps["location_tk"] = keys, note_row_bound(places.select("*"), 10**9)  # as on a large table
+    before = spark.conf.get(threshold)
+    spark.conf.set(threshold, "-1")
+    try:
+        plan = plan_of(resolve_keys(common.conformed(spark, folder), keymaps).select(*keymaps))
+    finally:
+        spark.conf.set(threshold, before)
+    moved = plan[plan.index("Exchange hashpartitioning(_lat"):].split("\n")[1]
+    assert "road_tk" in moved and "junction_detail" not in moved
