@@ -133,3 +133,10 @@ def test_rows_that_move_to_meet_places_hold_keys_for_texts(spark, data_dir):
         spark.conf.set(threshold, before)
     moved = plan[plan.index("Exchange hashpartitioning(_lat"):].split("\n")[1]
     assert "road_tk" in moved and "junction_detail" not in moved
+
+
+def test_prepared_rows_are_written_once(spark, data_dir, tmp_path, monkeypatch):
+    written, write = [], common.materialise
+    monkeypatch.setattr(common, "materialise", lambda df, *name: written.append(df.columns) or write(df, *name))
+    folder = str(shutil.copytree(data_dir / "sf0.001", tmp_path / "tables"))
+    assert common.prepared(spark, folder).count() > 0 and len(written) == 1
