@@ -140,3 +140,8 @@ def test_prepared_rows_are_written_once(spark, data_dir, tmp_path, monkeypatch):
     monkeypatch.setattr(common, "materialise", lambda df, *name: written.append(df.columns) or write(df, *name))
     folder = str(shutil.copytree(data_dir / "sf0.001", tmp_path / "tables"))
     assert common.prepared(spark, folder).count() > 0 and len(written) == 1
+
+
+def test_numbered_accidents_are_written_once(spark, data_dir):
+    files = model_of(spark, str(data_dir / "sf0.001")).tables["accident"].inputFiles()
+    assert any("/numbered-" in file for file in files)
