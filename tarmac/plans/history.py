@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from tarmac import domain
 from tarmac.functions import title_case
 from tarmac.operators.dedupe import dedupe_by_key
-from tarmac.operators.joins import broadcast_if_small
+from tarmac.operators.joins import broadcast_if_small, derive_row_bound
 from tarmac.operators.keys import dense_keys
 from tarmac.plans.model import STAR, table
 from tarmac.plans.star import LAT_KEY, LON_KEY, country_ids, with_location_key
@@ -22,6 +22,9 @@ from tarmac.plans.star import LAT_KEY, LON_KEY, country_ids, with_location_key
 GEOGRAPHY = ["urban_or_rural_area", "local_authority", "police_force", "country"]
 _PLACE = [LAT_KEY, LON_KEY]
 
+# Most members of the time dimension whose dates every task gets, at 12 bytes each.
+TIME_LIMIT = 4_000_000
+
 
 def load_geographies(loads: DataFrame, start: str = domain.VALIDITY_START) -> DataFrame:
     """One geography per coordinate and load: the smallest of those that complete rows of the load give.
@@ -80,13 +83,14 @@ def changed_locations(dimension: DataFrame) -> DataFrame:
 def authorities_then_and_now(facts: DataFrame, times: DataFrame, locations: DataFrame) -> DataFrame:
     """Accidents and casualties per local authority: as it was on the day of the accident, and as it is now.
 
-    Facts are first added up per location and day, so a place's rows stay few however many accidents it has.
+    Facts are first added up per location and day, so a place's rows stay few however many accidents it has. The days
+    are looked up in every task, if they are no more than ``TIME_LIMIT``, so that facts move only once for this.
     Each of them then meets exactly one member of its coordinate: the one valid on that day, or the
     first one if the day lies before all.
     """
-    days = (facts.groupBy("location_tk", "time_tk").agg(F.count("*").alias("accidents"), F.sum("number_of_casualties").alias("casualties"))
-            .join(times.select("time_tk", "date"), "time_tk", "left")
-            .groupBy("location_tk", "date").agg(F.sum("accidents").alias("accidents"), F.sum("casualties").alias("casualties")))
+    dates = broadcast_if_small(derive_row_bound(times.select("time_tk", "date"), times), TIME_LIMIT)
+    days = (facts.join(dates, "time_tk", "left").groupBy("location_tk", "date")
+            .agg(F.count("*").alias("accidents"), F.sum("number_of_casualties").alias("casualties")))
     place = Window.partitionBy("latitude", "longitude")
     members = locations.select("latitude", "longitude", F.col("location_tk").alias("member"), "local_authority",
                                F.when(F.row_number().over(place.orderBy("date_from")) > 1, F.col("date_from")).alias("valid_from"), "date_to",

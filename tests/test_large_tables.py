@@ -145,3 +145,14 @@ def test_prepared_rows_are_written_once(spark, data_dir, tmp_path, monkeypatch):
 def test_numbered_accidents_are_written_once(spark, data_dir):
     files = model_of(spark, str(data_dir / "sf0.001")).tables["accident"].inputFiles()
     assert any("/numbered-" in file for file in files)
+
+
+def test_accidents_find_their_day_without_moving(spark):
+    facts = spark.createDataFrame([(1, 1, 2)], "location_tk long, time_tk long, number_of_casualties int")
+    times = note_row_bound(spark.createDataFrame([(1, datetime.date(2021, 5, 1))], "time_tk long, date date"), 2_000_000)
+    places = spark.sql("SELECT 1L AS location_tk, 1.0D AS latitude, 2.0D AS longitude, 'x' AS local_authority, TIMESTAMP_NTZ'2000-01-01' AS date_from, "
+                       "CAST(NULL AS TIMESTAMP_NTZ) AS date_to, true AS is_current")
+    found = history.authorities_then_and_now(facts, times, places)
+    assert "hashpartitioning(location_tk" in plan_of(found) and "time_tk" not in "".join(
+        line for line in plan_of(found).split("\n") if "hashpartitioning" in line)
+    assert [tuple(r) for r in found.collect()] == [("x", 1, 1, 2, 2)]
