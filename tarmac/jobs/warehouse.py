@@ -88,7 +88,8 @@ def run_etl(spark: SparkSession, folder: str, target: str | None = None, overwri
         else:
             tables[name].write.mode("errorifexists").parquet(store.table_location(staging, name))
     portion_file = f"{staging}/portion20"
-    write_csv(common.portion(spark, folder, 20).select(*domain.PREPARED_COLUMNS), portion_file, null_value=STAGED_NULL)
+    write_csv(common.portion(spark, folder, 20).select(*domain.PREPARED_COLUMNS), portion_file, null_value=STAGED_NULL,
+              compression="gzip")
 
     reader = (jdbc_reader(spark, source_url, source_properties) if source_url else parquet_reader(spark, staging))
     rows = extract_sources(spark, reader, portion_file, STAGED_NULL)

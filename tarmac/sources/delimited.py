@@ -20,13 +20,13 @@ FILE_ROWS = 500_000
 
 
 def write_csv(df: DataFrame, path: str, mode: str = "overwrite", partition_by: Sequence[str] = (),
-              null_value: str = "") -> None:
+              null_value: str = "", compression: str = "none") -> None:
     """Write a headed file set (one folder per value of ``partition_by``, if given).
 
     Nulls become cells with ``null_value`` and empty strings a quoted "". A file that may hold line breaks is read by one
     task, so no file gets more than ``FILE_ROWS`` rows.
     """
-    writer = df.write.mode(mode).options(**_COMMON, nullValue=null_value, maxRecordsPerFile=FILE_ROWS)
+    writer = df.write.mode(mode).options(**_COMMON, nullValue=null_value, maxRecordsPerFile=FILE_ROWS, compression=compression)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.csv(path)

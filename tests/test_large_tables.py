@@ -156,3 +156,9 @@ def test_accidents_find_their_day_without_moving(spark):
     assert "hashpartitioning(location_tk" in plan_of(found) and "time_tk" not in "".join(
         line for line in plan_of(found).split("\n") if "hashpartitioning" in line)
     assert [tuple(r) for r in found.collect()] == [("x", 1, 1, 2, 2)]
+
+
+def test_staged_files_can_be_compressed(spark, tmp_path):
+    delimited.write_csv(spark.range(25), str(tmp_path / "out"), compression="gzip")
+    assert all(file.name.endswith(".csv.gz") for file in (tmp_path / "out").glob("part-*"))
+    assert delimited.read_csv(spark, str(tmp_path / "out"), "id long").count() == 25
